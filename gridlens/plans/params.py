@@ -17,3 +17,6 @@ PERIOD_END = dt.datetime(2025, 7, 1)
 # report window of the rolling price
 ROLLING_FIRST = dt.date(2025, 6, 1)
 ROLLING_LAST = dt.date(2025, 6, 30)
+# end of the outage-history window (midnight) and its look-back in days
+HISTORY_END = dt.datetime(2025, 6, 30)
+HISTORY_LOOKBACK_DAYS = 15
