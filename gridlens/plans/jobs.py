@@ -158,12 +158,13 @@ def outage_history(spark: SparkSession, base_dir: str, end: dt.datetime = HISTOR
          .join(at_first.select("duid", F.col("settlementdate").alias("outage_from"), "initialmw"), ["duid", "outage_from"], "left")
          .join(prev.select("duid", F.col("settlementdate").alias("outage_from"), F.col("prev_target").alias("targetmw")),
                ["duid", "outage_from"], "left")
-         .join(context.withColumnRenamed("interval_datetime", "outage_from"), ["duid", "outage_from"])
+         .join(context.withColumnRenamed("interval_datetime", "outage_from"), ["duid", "outage_from"], "left")
+         .withColumn("_day", F.to_date("outage_from"))
          .join(forecast.select("duid", F.col("day").alias("_day"), F.col("pasaavailability").alias("mtpasa_avail"),
                                "pasaunitstate", F.col("age").alias("mtpasa_age"),
                                F.col("publish_datetime").alias("mtpasa_offerdate")),
-               ["duid"], "inner")
-         .where(F.col("_day") == F.to_date("outage_from")).drop("_day"))
+               ["duid", "_day"], "left")
+         .drop("_day"))
     return j.select(
         "duid", "stationid", "regionid", "outage_from", "outage_to", "start_year", "end_year", "length_dis",
         "length_days", "initialmw", "targetmw", "maxavail", "pasaavailability", "offerdate", "reason",

@@ -134,3 +134,80 @@ def summary_from_series(spark: SparkSession, series: DataFrame, as_of: dt.date)
 def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
     """The daily report's table of period prices per region and market."""
     return summary_from_series(spark, load_series(spark, base_dir), to_date_value(as_of))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the raw tables (views named like the
+# tables), at the default report parameters.  Tests run them with DuckDB and
+# compare the rows with the Spark queries above.
+
+# clean price and demand series: price of the non-intervention run, demand of the binding run
+PRICE_SERIES_SQL = """
+SELECT rd.settlementdate,
+       regexp_replace(rd.regionid, '1$', '') AS region,
+       max(CASE WHEN rd.intervention = 0 THEN rd.rrp END) AS price,
+       max(CASE WHEN rd.intervention = coalesce(c.intervention, 0) THEN rd.totaldemand END) AS demand
+FROM (SELECT DISTINCT * FROM region_dispatch) rd
+LEFT JOIN dispatch_cases c ON c.settlementdate = rd.settlementdate
+GROUP BY 1, 2
+"""
+
+
+def _vwa_sql(where: str, keys: str) -> str:
+    """Demand-weighted price per ``keys`` (a leading list, may be empty) over rows matching ``where``."""
+    group = f"GROUP BY {keys.rstrip(', ')}" if keys else ""
+    return f"""
+WITH p AS ({PRICE_SERIES_SQL}),
+w AS (SELECT * FROM p WHERE {where} AND demand IS NOT NULL)
+SELECT {keys} region, round_even(sum(price * demand) / nullif(sum(demand), 0), 2) AS vwa
+FROM w GROUP BY {keys} region
+UNION ALL
+SELECT {keys} 'NEM', round_even(sum(price * demand) / nullif(sum(demand), 0), 2)
+FROM w {group}
+"""
+
+
+# demand-weighted price over June 2025
+WEIGHTED_PRICE_SQL = _vwa_sql(
+    "settlementdate > TIMESTAMP '2025-06-01 00:00:00' AND settlementdate <= TIMESTAMP '2025-07-01 00:00:00'", "")
+
+# demand-weighted price of 30 June 2025, the last full day before the report date
+LATEST_DAY_PRICE_SQL = _vwa_sql(
+    "settlementdate > TIMESTAMP '2025-06-30 00:00:00' AND settlementdate <= TIMESTAMP '2025-07-01 00:00:00'", "")
+
+# demand-weighted price per day for the seven days before 1 July 2025
+DAILY_PRICES_SQL = f"""
+WITH p AS (SELECT CAST(settlementdate - INTERVAL 5 MINUTE AS DATE) AS day, * EXCLUDE (settlementdate)
+           FROM ({PRICE_SERIES_SQL}))
+SELECT day, region, vwa FROM ({_vwa_sql("1 = 1", "day,").replace(f"({PRICE_SERIES_SQL})", "(SELECT * FROM p)")})
+WHERE day BETWEEN DATE '2025-06-24' AND DATE '2025-06-30'
+"""
+
+# highest regional demand and the market's peak of summed demand over June 2025
+PEAK_DEMAND_SQL = f"""
+WITH p AS ({PRICE_SERIES_SQL}),
+w AS (SELECT * FROM p WHERE settlementdate > TIMESTAMP '2025-06-01 00:00:00'
+                        AND settlementdate <= TIMESTAMP '2025-07-01 00:00:00')
+SELECT region, max(demand) AS peak FROM w GROUP BY region
+UNION ALL
+SELECT 'NEM', max(total) FROM (SELECT settlementdate, sum(demand) AS total FROM w
+                               WHERE demand IS NOT NULL GROUP BY settlementdate)
+"""
+
+# month to date at 1 July 2025 (the whole of June) and the same span a year earlier
+MONTH_TO_DATE_PRICE_SQL = f"""
+WITH p AS ({PRICE_SERIES_SQL}),
+periods AS (SELECT * FROM (VALUES (0, DATE '2025-06-01', DATE '2025-07-01'),
+                                  (1, DATE '2024-06-01', DATE '2024-07-01')) t(years_back, period_start, period_end)),
+w AS (SELECT k.years_back, k.period_start, k.period_end, p.region, p.price, p.demand
+      FROM p JOIN periods k ON p.settlementdate > CAST(k.period_start AS TIMESTAMP)
+                           AND p.settlementdate <= CAST(k.period_end AS TIMESTAMP)
+      WHERE p.demand IS NOT NULL)
+SELECT CAST(years_back AS INTEGER) AS years_back, period_start, period_end, region,
+       round_even(sum(price * demand) / nullif(sum(demand), 0), 2) AS vwa
+FROM w GROUP BY ALL
+UNION ALL
+SELECT CAST(years_back AS INTEGER), period_start, period_end, 'NEM',
+       round_even(sum(price * demand) / nullif(sum(demand), 0), 2)
+FROM w GROUP BY ALL
+"""
