@@ -122,3 +122,25 @@ def trading_timestamp(file_date: Column | str, minutes_after_midnight: Column |
     day = F.when(minutes < rollover_minutes, F.date_add(col_of(file_date), 1)).otherwise(col_of(file_date))
     base = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0))
     return base + F.make_dt_interval(F.lit(0), F.lit(0), minutes.cast("int"))
+
+
+def time_of_day_seconds(text: Column | str) -> Column:
+    """Seconds after midnight of a ``HH:MM`` or ``HH:MM:SS`` text; null when it does not parse."""
+    parts = F.split(F.trim(col_of(text)), ":")
+    h, m = parts.getItem(0).try_cast("int"), parts.getItem(1).try_cast("int")
+    s = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    ok = (F.size(parts).between(2, 3) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59))
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
+def trading_timestamp_text(file_date: Column | str, time_text: Column | str, rollover: str = "04:30") -> Column:
+    """File date plus a ``HH:MM[:SS]`` time; times before ``rollover`` belong to the next calendar day.
+
+    A daily trading file runs from 04:30 to 04:30, so its early-morning rows are
+    the morning after the date in its name.
+    """
+    rh, rm = (int(x) for x in rollover.split(":"))
+    secs = time_of_day_seconds(time_text)
+    day = F.when(secs < rh * 3600 + rm * 60, F.date_add(col_of(file_date), 1)).otherwise(col_of(file_date))
+    base = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0))
+    return base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

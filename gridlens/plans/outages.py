@@ -292,3 +292,13 @@ def outage_timeline(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAG
     past = recent_finished_outages(spark, base_dir, history_end, lookback_days).select(
         F.lit("past").alias("source"), *cols[1:])
     return cur.unionByName(planned).unionByName(past)
+
+
+def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW,
+                   history_end: dt.datetime = HISTORY_END,
+                   lookback_days: int = HISTORY_LOOKBACK_DAYS) -> DataFrame:
+    """The outage timeline laid out in chart lanes, bars cut sixteen days after today."""
+    from gridlens.operators.timeline import timeline_lanes as lanes
+
+    now = to_datetime_value(now)
+    return lanes(outage_timeline(spark, base_dir, now, history_end, lookback_days), now.date())

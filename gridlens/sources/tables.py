@@ -9,6 +9,7 @@ Timestamps are zone-less (``timestamp_ntz``) and label the *end* of an interval.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -90,3 +91,27 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read market table ``name`` from ``base_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def read_market_table(spark: SparkSession, base_dir: str, name: str, units=None, start=None, end=None,
+                      time_col: str = "settlementdate", unit_col: str = "duid") -> DataFrame:
+    """Scan market table ``name`` restricted to some units and a time range ``(start, end]``.
+
+    ``units`` is either a Python list (pushed into the Parquet scan as an ``IN``
+    filter, so row groups without those units are skipped) or a DataFrame with a
+    ``unit_col`` column (a semi join; adaptive execution broadcasts it when its
+    measured size is small).  ``start`` and ``end`` bound ``time_col`` and are
+    pushed to the scan either way.
+    """
+    from gridlens.functions.calendar import ts_lit
+
+    df = read_table(spark, base_dir, name)
+    if start is not None:
+        df = df.where(F.col(time_col) > ts_lit(start))
+    if end is not None:
+        df = df.where(F.col(time_col) <= ts_lit(end))
+    if units is None:
+        return df
+    if isinstance(units, DataFrame):
+        return df.join(units.select(unit_col).distinct(), unit_col, "left_semi")
+    return df.where(F.col(unit_col).isin(list(units)))
