@@ -302,3 +302,13 @@ def write_report_tables(spark: SparkSession, base_dir: str, as_of: dt.date = PRI
     }
     rows = [(name, publish(df, root, name, day).count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, n_rows long")
+
+
+# reference SQL of missing_intervals: 5-minute grid points between each region's first and last
+# non-intervention reading that have no such reading
+MISSING_INTERVALS_SQL = """
+WITH r AS (SELECT DISTINCT regionid, settlementdate FROM region_dispatch WHERE intervention = 0),
+b AS (SELECT regionid, min(settlementdate) AS lo, max(settlementdate) AS hi FROM r GROUP BY 1),
+g AS (SELECT regionid, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS settlementdate FROM b)
+SELECT g.regionid, g.settlementdate FROM g ANTI JOIN r USING (regionid, settlementdate)
+"""

@@ -194,20 +194,74 @@ SELECT 'NEM', max(total) FROM (SELECT settlementdate, sum(demand) AS total FROM
                                WHERE demand IS NOT NULL GROUP BY settlementdate)
 """
 
-# month to date at 1 July 2025 (the whole of June) and the same span a year earlier
-MONTH_TO_DATE_PRICE_SQL = f"""
+def _periods_sql(key: str, key_type: str, periods: list[tuple[str, str, str]]) -> str:
+    """Demand-weighted price per period of ``periods`` (key, start date, end date), per region and market."""
+    values = ", ".join(f"({k}, DATE '{a}', DATE '{b}')" for k, a, b in periods)
+    return f"""
 WITH p AS ({PRICE_SERIES_SQL}),
-periods AS (SELECT * FROM (VALUES (0, DATE '2025-06-01', DATE '2025-07-01'),
-                                  (1, DATE '2024-06-01', DATE '2024-07-01')) t(years_back, period_start, period_end)),
-w AS (SELECT k.years_back, k.period_start, k.period_end, p.region, p.price, p.demand
+periods AS (SELECT * FROM (VALUES {values}) t(k, period_start, period_end)),
+w AS (SELECT k.k, k.period_start, k.period_end, p.region, p.price, p.demand
       FROM p JOIN periods k ON p.settlementdate > CAST(k.period_start AS TIMESTAMP)
                            AND p.settlementdate <= CAST(k.period_end AS TIMESTAMP)
       WHERE p.demand IS NOT NULL)
-SELECT CAST(years_back AS INTEGER) AS years_back, period_start, period_end, region,
+SELECT CAST(k AS {key_type}) AS {key}, period_start, period_end, region,
        round_even(sum(price * demand) / nullif(sum(demand), 0), 2) AS vwa
 FROM w GROUP BY ALL
 UNION ALL
-SELECT CAST(years_back AS INTEGER), period_start, period_end, 'NEM',
+SELECT CAST(k AS {key_type}), period_start, period_end, 'NEM',
        round_even(sum(price * demand) / nullif(sum(demand), 0), 2)
 FROM w GROUP BY ALL
 """
+
+
+# month to date at 1 July 2025 (the whole of June) and the same span a year earlier
+MONTH_TO_DATE_PRICE_SQL = _periods_sql("years_back", "INTEGER", [
+    ("0", "2025-06-01", "2025-07-01"), ("1", "2024-06-01", "2024-07-01")])
+
+# the calendar month before 1 July 2025 (June), this year and last
+FULL_MONTH_PRICE_SQL = MONTH_TO_DATE_PRICE_SQL
+
+# quarter to date at 1 July 2025 (the whole second quarter) and a year earlier
+QUARTER_TO_DATE_PRICE_SQL = _periods_sql("years_back", "INTEGER", [
+    ("0", "2025-04-01", "2025-07-01"), ("1", "2024-04-01", "2024-07-01")])
+
+# the second quarter of 2025, the two quarters before it, and the same quarter of 2024
+FULL_QUARTER_PRICE_SQL = _periods_sql("quarters_back", "INTEGER", [
+    ("0", "2025-04-01", "2025-07-01"), ("1", "2025-01-01", "2025-04-01"), ("2", "2024-10-01", "2025-01-01"),
+    ("4", "2024-04-01", "2024-07-01")])
+
+# 2025 to date, 2024 to the same date, and the whole of 2024
+YEAR_TO_DATE_PRICE_SQL = _periods_sql("period", "VARCHAR", [
+    ("'ytd'", "2025-01-01", "2025-07-01"), ("'ytd_last_year'", "2024-01-01", "2024-07-01"),
+    ("'previous_year'", "2024-01-01", "2025-01-01")])
+
+# trailing 28-day demand-weighted price for each day of June 2025
+ROLLING_PRICE_SQL = f"""
+WITH p AS ({PRICE_SERIES_SQL}),
+d AS (SELECT CAST(settlementdate - INTERVAL 5 MINUTE AS DATE) AS day, region,
+             sum(price * demand) AS num, sum(demand) AS den, count(*) AS n
+      FROM p WHERE demand IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT CAST(x AS DATE) AS day FROM generate_series(DATE '2025-06-01', DATE '2025-06-30', INTERVAL 1 DAY) t(x)),
+w AS (SELECT days.day, d.region, d.num, d.den FROM days JOIN d ON d.day BETWEEN days.day - 27 AND days.day)
+SELECT day, region, round_even(sum(num) / nullif(sum(den), 0), 2) AS vwa FROM w GROUP BY 1, 2
+UNION ALL
+SELECT day, 'NEM', round_even(sum(num) / nullif(sum(den), 0), 2) FROM w GROUP BY 1
+"""
+
+# each reading's demand averaged with the region's reading five minutes earlier
+SMOOTH_DEMAND_SQL = f"""
+WITH p AS ({PRICE_SERIES_SQL})
+SELECT a.settlementdate, a.region, a.price, a.demand, avg(b.demand) AS smoothed_demand
+FROM p a LEFT JOIN p b ON b.region = a.region AND b.settlementdate > a.settlementdate - INTERVAL 10 MINUTE
+                       AND b.settlementdate <= a.settlementdate
+GROUP BY ALL
+"""
+
+# time by region matrix of price and demand
+PRICE_MATRIX_SQL = f"""
+WITH p AS ({PRICE_SERIES_SQL})
+SELECT settlementdate,
+       {", ".join(f"max(CASE WHEN region = '{r}' THEN price END) AS price_{r}" for r in ("NSW", "QLD", "VIC", "SA", "TAS"))},
+       {", ".join(f"max(CASE WHEN region = '{r}' THEN demand END) AS demand_{r}" for r in ("NSW", "QLD", "VIC", "SA", "TAS"))}
+FROM p GROUP BY settlementdate
+"""
