@@ -302,3 +302,82 @@ def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE
 
     now = to_datetime_value(now)
     return lanes(outage_timeline(spark, base_dir, now, history_end, lookback_days), now.date())
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables at the default report moment (2025-06-30 10:00);
+# tests run it with DuckDB and compare rows with the queries above.
+
+_NOW_SQL = "TIMESTAMP '2025-06-30 10:00:00'"
+
+# current register row per unit, restricted to coal units
+CURRENT_UNIT_DETAILS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM unit_registry WHERE effectivedate <= {_NOW_SQL}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duid ORDER BY effectivedate DESC, versionno DESC) AS rn
+                       FROM r) WHERE rn = 1)
+SELECT duid, regexp_replace(regionid, '1$', '') AS region, stationid,
+       regexp_replace(trim(site_name), ' (Power Station|Power Plant)$', '') || ' ' || right(duid, 1) AS name,
+       registeredcapacity AS capacity, maxrateofchangedown AS max_ramp_rate
+FROM cur WHERE fuel_type = 'Coal'
+"""
+
+# fleet units with a reading under 5 MW from midnight a day before the report day up to the report moment
+RECENTLY_OFFLINE_UNITS_SQL = f"""
+SELECT DISTINCT s.duid FROM unit_scada s
+WHERE s.duid IN (SELECT duid FROM ({CURRENT_UNIT_DETAILS_SQL}))
+  AND s.settlementdate > TIMESTAMP '2025-06-29 00:00:00' AND s.settlementdate <= {_NOW_SQL}
+  AND s.scadavalue < 5 AND NOT isnan(s.scadavalue)
+"""
+
+# runs of consecutive readings under 5 MW per fleet unit over the 1,000 days before the report moment
+OFFLINE_ISLANDS_SQL = f"""
+WITH s AS (SELECT duid, settlementdate, CASE WHEN isnan(scadavalue) THEN NULL ELSE scadavalue END AS v
+           FROM unit_scada
+           WHERE duid IN (SELECT duid FROM ({CURRENT_UNIT_DETAILS_SQL}))
+             AND settlementdate > {_NOW_SQL} - INTERVAL 1000 DAY AND settlementdate <= {_NOW_SQL}),
+g AS (SELECT *, coalesce(v < 5, false) AS off,
+             sum(CASE WHEN coalesce(v < 5, false) THEN 0 ELSE 1 END)
+               OVER (PARTITION BY duid ORDER BY settlementdate, v NULLS LAST ROWS UNBOUNDED PRECEDING) AS grp
+      FROM s)
+SELECT duid, min(settlementdate) AS first_offline, max(settlementdate) AS last_offline, count(*) AS n_rows
+FROM g WHERE off GROUP BY duid, grp
+"""
+
+# each recently offline unit's latest island, ongoing when it reaches the report hour
+LATEST_OUTAGE_STATUS_SQL = f"""
+WITH i AS ({OFFLINE_ISLANDS_SQL}),
+li AS (SELECT duid, max(first_offline) AS f FROM i WHERE duid IN (SELECT duid FROM ({RECENTLY_OFFLINE_UNITS_SQL}))
+       GROUP BY duid)
+SELECT i.duid, i.first_offline - INTERVAL 5 MINUTE AS outage_start,
+       CASE WHEN date_trunc('hour', i.last_offline) = date_trunc('hour', {_NOW_SQL}) THEN NULL
+            ELSE i.last_offline END AS outage_end,
+       CASE WHEN date_trunc('hour', i.last_offline) = date_trunc('hour', {_NOW_SQL}) THEN 'ONGOING'
+            ELSE 'RETURNING' END AS status
+FROM i JOIN li ON li.duid = i.duid AND li.f = i.first_offline
+"""
+
+# output at the interval before and the interval after each outage's first offline reading
+OUTAGE_BOUNDARY_READINGS_SQL = f"""
+WITH o AS ({LATEST_OUTAGE_STATUS_SQL}),
+s AS (SELECT duid, settlementdate, max(CASE WHEN isnan(scadavalue) THEN NULL ELSE scadavalue END) AS v,
+             count(*) AS n
+      FROM unit_scada WHERE settlementdate <= {_NOW_SQL} GROUP BY 1, 2)
+SELECT o.duid, o.outage_start, a.v AS mw_5min_prev, b.v AS actual_mw
+FROM o JOIN s a ON a.duid = o.duid AND a.settlementdate = o.outage_start
+       JOIN s b ON b.duid = o.duid AND b.settlementdate = o.outage_start + INTERVAL 10 MINUTE
+"""
+
+# dispatch rows of the binding run: the highest intervention number present at each interval
+EFFECTIVE_DISPATCH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dispatch_load),
+b AS (SELECT settlementdate, max(intervention) AS iv FROM d GROUP BY 1)
+SELECT d.* FROM d JOIN b ON b.settlementdate = d.settlementdate AND d.intervention = b.iv
+"""
+
+# binding-run dispatch target of each outage unit at its outage start
+TARGET_AT_OUTAGE_SQL = f"""
+WITH o AS ({LATEST_OUTAGE_STATUS_SQL}), e AS ({EFFECTIVE_DISPATCH_SQL})
+SELECT o.duid, o.outage_start, max(CASE WHEN isnan(e.totalcleared) THEN NULL ELSE e.totalcleared END) AS target_mw
+FROM o LEFT JOIN e ON e.duid = o.duid AND e.settlementdate = o.outage_start
+GROUP BY 1, 2
+"""
