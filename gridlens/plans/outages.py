@@ -381,3 +381,96 @@ SELECT o.duid, o.outage_start, max(CASE WHEN isnan(e.totalcleared) THEN NULL ELS
 FROM o LEFT JOIN e ON e.duid = o.duid AND e.settlementdate = o.outage_start
 GROUP BY 1, 2
 """
+
+_TRADING_DAY_SQL = "CAST(o.outage_start - INTERVAL 4 HOUR AS DATE)"
+
+# day offer in force at each outage start: the latest ENERGY offer of its trading day made by then
+BID_AT_OUTAGE_SQL = f"""
+WITH o AS ({LATEST_OUTAGE_STATUS_SQL}),
+b AS (SELECT o.duid, d.offerdate, d.settlementdate, d.rebidexplanation, d.rebid_category,
+             row_number() OVER (PARTITION BY o.duid ORDER BY d.offerdate DESC) AS rn
+      FROM o JOIN day_offers d ON d.duid = o.duid AND d.bidtype = 'ENERGY'
+                              AND d.settlementdate = {_TRADING_DAY_SQL} AND d.offerdate <= o.outage_start)
+SELECT o.duid, b.offerdate AS bidofferdate, b.settlementdate AS bidsettlementdate, b.rebidexplanation, b.rebid_category
+FROM o LEFT JOIN b ON b.duid = o.duid AND b.rn = 1
+"""
+
+
+def _newest_forecast_sql(day: str, lookback_days: int) -> str:
+    """Newest publication per outage unit for forecast day ``day`` within the look-back before the report moment."""
+    return f"""
+WITH o AS ({LATEST_OUTAGE_STATUS_SQL}),
+p AS (SELECT o.duid, a.pasaavailability, a.pasaunitstate, a.latest_offer_datetime,
+             row_number() OVER (PARTITION BY o.duid ORDER BY a.publish_datetime DESC, a.latest_offer_datetime DESC,
+                                a.pasaavailability ASC) AS rn
+      FROM o JOIN pasa_availability a ON a.duid = o.duid AND a.day = {day}
+                                    AND a.publish_datetime > {_NOW_SQL} - INTERVAL {lookback_days} DAY
+                                    AND a.publish_datetime <= {_NOW_SQL})
+"""
+
+
+# forecast availability and state for each outage's trading day, newest publication of 1,000 days
+FORECAST_AT_OUTAGE_SQL = _newest_forecast_sql(_TRADING_DAY_SQL, 1000) + """
+SELECT duid, pasaavailability AS os_pasaavail, pasaunitstate AS os_pasaunitstate FROM p WHERE rn = 1
+"""
+
+# today's forecast availability and state for each outage unit, newest publication of 12 days
+FORECAST_TODAY_SQL = _newest_forecast_sql("DATE '2025-06-30'", 12) + """
+SELECT duid, pasaavailability AS latest_pasaavail, pasaunitstate AS latest_pasaunitstate, latest_offer_datetime
+FROM p WHERE rn = 1
+"""
+
+# first future day the newest forecast shows each ongoing unit available again
+EXPECTED_RETURN_SQL = f"""
+WITH o AS (SELECT * FROM ({LATEST_OUTAGE_STATUS_SQL}) WHERE status = 'ONGOING'),
+a AS (SELECT o.duid, a.day, a.publish_datetime, a.pasaavailability,
+             max(a.publish_datetime) OVER (PARTITION BY o.duid, a.day) AS newest
+      FROM o JOIN pasa_availability a ON a.duid = o.duid
+      WHERE a.publish_datetime > {_NOW_SQL} - INTERVAL 12 DAY AND a.publish_datetime <= {_NOW_SQL}
+        AND a.day >= DATE '2025-06-30' AND a.day >= {_TRADING_DAY_SQL}),
+pos AS (SELECT *, max(publish_datetime) OVER (PARTITION BY duid) AS top
+        FROM a WHERE publish_datetime = newest AND pasaavailability > 0)
+SELECT o.duid, min(pos.day) AS expected_return
+FROM o LEFT JOIN pos ON pos.duid = o.duid AND pos.publish_datetime = pos.top
+GROUP BY o.duid
+"""
+
+# forecast unit states mapped to outage types
+CLASSIFY_UNIT_STATE_SQL = """
+SELECT pasaunitstate,
+       CASE WHEN pasaunitstate IN ('OUTAGEUNPLANFORCED', 'OUTAGEUNPLANMAINT', 'DERATINGUNPLANFORCED',
+                                   'DERATINGUNPLANMAINT') THEN 'Unplanned'
+            WHEN pasaunitstate IN ('OUTAGEPLANBASIC', 'OUTAGEPLANEXTEND', 'DERATINGPLANBASIC', 'DERATINGPLANEXTEND',
+                                   'NODERATINGS') THEN 'Planned'
+            WHEN pasaunitstate IN ('MOTHBALLED', 'INACTIVERESERVE') THEN 'Unclear'
+            WHEN pasaunitstate = 'RETIRED' THEN 'Retired' END AS outage_type,
+       count(*) AS n_rows
+FROM pasa_availability WHERE pasaunitstate IS NOT NULL GROUP BY 1
+"""
+
+# ordered classification rules over each outage's evidence
+CLASSIFY_OUTAGE_SQL = f"""
+WITH fa AS ({FORECAST_AT_OUTAGE_SQL}), ft AS ({FORECAST_TODAY_SQL}), br AS ({OUTAGE_BOUNDARY_READINGS_SQL}),
+tg AS ({TARGET_AT_OUTAGE_SQL}), bd AS ({BID_AT_OUTAGE_SQL}), ud AS ({CURRENT_UNIT_DETAILS_SQL}),
+e AS (SELECT fa.duid, fa.os_pasaunitstate AS s, fa.os_pasaavail AS a, ft.latest_pasaunitstate AS ls,
+             br.mw_5min_prev AS prev, br.actual_mw AS act, tg.target_mw AS tgt, ud.max_ramp_rate AS ramp,
+             bd.bidofferdate AS bid, lower(bd.rebidexplanation) AS why
+      FROM fa JOIN ft USING (duid) JOIN br USING (duid) LEFT JOIN tg USING (duid) LEFT JOIN bd USING (duid)
+      LEFT JOIN ud USING (duid)),
+r AS (SELECT duid,
+             CASE WHEN s LIKE '%UNPLAN%' OR s LIKE '%FORCE%' THEN 1
+                  WHEN s = 'INACTIVERESERVE' THEN 2
+                  WHEN (prev - act) / 5 > ramp THEN 3
+                  WHEN a < 5 THEN 4
+                  WHEN tgt - act > ramp THEN 5
+                  WHEN bid IS NOT NULL AND (why LIKE '%trip%' OR why LIKE '%leak%' OR why LIKE '%fault%'
+                                            OR why LIKE '%fail%' OR why LIKE '%unexpect%') THEN 6
+                  WHEN bid IS NOT NULL AND (ls LIKE '%UNPLAN%' OR ls LIKE '%FORCE%') THEN 7
+                  WHEN bid IS NOT NULL AND ls LIKE '%PLAN%' THEN 8
+                  WHEN tgt < 15 THEN 9
+                  ELSE 10 END AS rule
+      FROM e)
+SELECT duid, CASE WHEN rule IN (2, 4, 8, 9) THEN 'Planned' WHEN rule = 10 THEN 'Unclear' ELSE 'Unplanned' END
+             AS outage_type, CAST(rule AS INTEGER) AS rule
+FROM r
+"""
