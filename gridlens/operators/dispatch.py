@@ -63,12 +63,19 @@ def window_rows(dispatch: DataFrame, units: DataFrame, start: dt.datetime, end:
     return effective_dispatch(scoped).join(units.select("duid"), "duid", "left_semi")
 
 
+# total row order of a unit's dispatch rows: time, then the measures (nulls first), so that
+# revised rows sharing an interval always come in the same order
+def dispatch_order() -> list:
+    return [F.col("settlementdate"), F.col("initialmw").asc_nulls_first(),
+            F.col("totalcleared").asc_nulls_first(), F.col("availability").asc_nulls_first()]
+
+
 def flag_offline(rows: DataFrame, low_mw: float = 4.0, idle_mw: float = 20.0, lookback_rows: int = 2) -> DataFrame:
     """Offline when output < ``low_mw``, or output < ``idle_mw`` while availability + target
     summed over this and the ``lookback_rows`` preceding rows is 0 (a NULL term makes the sum NULL)."""
     lags = list(range(1, lookback_rows + 1))
     x = rows.withColumn("_at", F.col("availability") + F.col("totalcleared")).withColumn("_one", F.lit(1))
-    ctx = sequence_context(x, ["duid"], ["settlementdate"], F.to_date("settlementdate"),
+    ctx = sequence_context(x, ["duid"], dispatch_order(), F.to_date("settlementdate"),
                            columns=["_at", "_one"], lags=lags)
     total = F.col("_at")
     for o in lags:
@@ -80,7 +87,7 @@ def flag_offline(rows: DataFrame, low_mw: float = 4.0, idle_mw: float = 20.0, lo
 
 def previous_target(rows: DataFrame) -> DataFrame:
     """The preceding row's target per unit; a unit's first row takes its own output."""
-    ctx = sequence_context(rows, ["duid"], ["settlementdate"], F.to_date("settlementdate"),
+    ctx = sequence_context(rows, ["duid"], dispatch_order(), F.to_date("settlementdate"),
                            columns=["totalcleared"], lags=[1])
     return ctx.select("duid", "settlementdate", F.when(F.col("_is_first"), F.col("initialmw")).otherwise(
         F.col("totalcleared__lag1")).alias("prev_target"))
@@ -88,7 +95,7 @@ def previous_target(rows: DataFrame) -> DataFrame:
 
 def outage_spells(flags: DataFrame, interval_minutes: int = 5, per_day: int = 288) -> DataFrame:
     """Maximal runs of offline rows per unit with their length and window-edge markers."""
-    runs = islands(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"),
+    runs = islands(flags, ["duid"], dispatch_order(), F.to_date("settlementdate"),
                    F.col("offline"), "settlementdate")
     span = flags.groupBy("duid").agg(F.min("settlementdate").alias("min_sd"), F.max("settlementdate").alias("max_sd"),
                                      F.count(F.lit(1)).alias("total_dis"))

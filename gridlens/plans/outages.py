@@ -474,3 +474,94 @@ SELECT duid, CASE WHEN rule IN (2, 4, 8, 9) THEN 'Planned' WHEN rule = 10 THEN '
              AS outage_type, CAST(rule AS INTEGER) AS rule
 FROM r
 """
+
+# ongoing classified outages with unit details, newness and expected return
+CURRENT_OUTAGES_SQL = f"""
+WITH c AS ({CLASSIFY_OUTAGE_SQL}), s AS ({LATEST_OUTAGE_STATUS_SQL}), d AS ({CURRENT_UNIT_DETAILS_SQL}),
+x AS ({EXPECTED_RETURN_SQL})
+SELECT c.duid, d.name, d.capacity, c.outage_type, CAST(s.outage_start AS DATE) AS outage_date,
+       s.outage_start < TIMESTAMP '2025-06-29 10:00:00' AS existing, x.expected_return, d.region
+FROM c JOIN s USING (duid) LEFT JOIN d USING (duid) LEFT JOIN x USING (duid)
+WHERE s.status = 'ONGOING'
+"""
+
+# units back from outage with whole elapsed days out
+RETURN_TO_SERVICE_SQL = f"""
+WITH s AS ({LATEST_OUTAGE_STATUS_SQL}), d AS ({CURRENT_UNIT_DETAILS_SQL})
+SELECT s.duid, d.name, d.capacity, d.region, s.outage_start, s.outage_end,
+       CAST(floor(date_diff('second', s.outage_start, s.outage_end) / 86400) AS BIGINT) + 1 AS days_out
+FROM s LEFT JOIN d USING (duid) WHERE s.status = 'RETURNING'
+"""
+
+# report lines of current outages: days out and days to return as text
+OUTAGE_REPORT_ROWS_SQL = f"""
+WITH c AS ({CURRENT_OUTAGES_SQL})
+SELECT duid, name, outage_type,
+       CASE WHEN DATE '2025-06-30' - outage_date = 0 THEN 'New outage'
+            ELSE CAST(DATE '2025-06-30' - outage_date AS VARCHAR) END AS days_out,
+       CASE WHEN expected_return IS NULL OR expected_return < DATE '2025-06-30'
+                 OR (expected_return = DATE '2025-06-30' AND NOT existing) THEN 'Unknown'
+            ELSE CAST(expected_return - DATE '2025-06-30' AS VARCHAR) END AS return_text
+FROM c
+"""
+
+# offline megawatts by type and in total, and counts of ongoing, new and returning units
+OUTAGE_TOTALS_SQL = f"""
+WITH c AS ({CURRENT_OUTAGES_SQL}), r AS ({RETURN_TO_SERVICE_SQL}),
+m AS (SELECT * FROM (VALUES ('Planned'), ('Unplanned'), ('Unclear')) t(measure))
+SELECT m.measure, coalesce((SELECT sum(capacity) FROM c WHERE c.outage_type = m.measure), 0.0) AS value FROM m
+UNION ALL SELECT 'Total', coalesce((SELECT sum(capacity) FROM c WHERE outage_type IN ('Planned', 'Unplanned', 'Unclear')), 0.0)
+UNION ALL SELECT 'ongoing', CAST((SELECT count(*) FROM c) AS DOUBLE)
+UNION ALL SELECT 'new', CAST((SELECT count(*) FROM c WHERE NOT existing) AS DOUBLE)
+UNION ALL SELECT 'returning', CAST((SELECT count(*) FROM r) AS DOUBLE)
+"""
+
+# binding-run dispatch rows of the coal fleet (register as of 2025-06-30 00:00) over the history window
+_HISTORY_ROWS_SQL = f"""
+SELECT e.duid, e.settlementdate, e.initialmw, e.totalcleared, e.availability
+FROM ({EFFECTIVE_DISPATCH_SQL}) e
+WHERE e.duid IN (SELECT duid FROM ({CURRENT_UNIT_DETAILS_SQL.replace(_NOW_SQL, "TIMESTAMP '2025-06-30 00:00:00'")}))
+  AND e.settlementdate > TIMESTAMP '2025-06-14 00:00:00' AND e.settlementdate <= TIMESTAMP '2025-06-30 00:00:00'
+"""
+
+# offline flag per dispatch row: output under 4 MW, or under 20 MW with no availability or target over three rows
+FLAG_OFFLINE_SQL = f"""
+WITH r AS ({_HISTORY_ROWS_SQL})
+SELECT duid, settlementdate, initialmw, totalcleared, availability,
+       coalesce(initialmw < 4 OR (initialmw < 20 AND
+         CASE WHEN count(*) OVER w = count(availability + totalcleared) OVER w
+              THEN sum(availability + totalcleared) OVER w END = 0), false) AS offline
+FROM r
+WINDOW w AS (PARTITION BY duid ORDER BY settlementdate, initialmw NULLS FIRST, totalcleared NULLS FIRST, availability NULLS FIRST
+             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+# previous row's target, or the row's own output for a unit's first row
+PREVIOUS_TARGET_SQL = f"""
+WITH r AS ({_HISTORY_ROWS_SQL})
+SELECT duid, settlementdate,
+       CASE WHEN row_number() OVER w = 1 THEN initialmw ELSE lag(totalcleared) OVER w END AS prev_target
+FROM r WINDOW w AS (PARTITION BY duid ORDER BY settlementdate, initialmw NULLS FIRST, totalcleared NULLS FIRST, availability NULLS FIRST)
+"""
+
+# offline dispatch rows collapsed into spells
+OUTAGE_SPELLS_SQL = f"""
+WITH f AS ({FLAG_OFFLINE_SQL}),
+g AS (SELECT *, sum(CASE WHEN offline THEN 0 ELSE 1 END) OVER (PARTITION BY duid ORDER BY settlementdate, initialmw NULLS FIRST, totalcleared NULLS FIRST, availability NULLS FIRST
+                                                               ROWS UNBOUNDED PRECEDING) AS grp,
+             row_number() OVER (PARTITION BY duid ORDER BY settlementdate, initialmw NULLS FIRST, totalcleared NULLS FIRST, availability NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY duid) AS cnt,
+             min(settlementdate) OVER (PARTITION BY duid) AS min_sd,
+             max(settlementdate) OVER (PARTITION BY duid) AS max_sd
+      FROM f),
+s AS (SELECT duid, min(settlementdate) AS outage_from, count(*) AS n, min(rn) AS first_rn, max(rn) AS last_rn,
+             any_value(cnt) AS cnt, any_value(min_sd) AS min_sd, any_value(max_sd) AS max_sd
+      FROM g WHERE offline GROUP BY duid, grp),
+t AS (SELECT *, outage_from + INTERVAL 5 MINUTE * (n - 1) AS outage_to FROM s)
+SELECT duid, outage_from, outage_to, n AS length_dis, n / 288.0 AS length_days,
+       CAST(year(outage_from - INTERVAL 1 MINUTE) AS INTEGER) AS start_year,
+       CAST(year(outage_to - INTERVAL 1 MINUTE) AS INTEGER) AS end_year,
+       min_sd, max_sd, cnt AS total_dis, CAST(first_rn = 1 AS INTEGER) AS continuation,
+       CAST(last_rn = cnt AS INTEGER) AS unfinished
+FROM t
+"""
