@@ -565,3 +565,96 @@ SELECT duid, outage_from, outage_to, n AS length_dis, n / 288.0 AS length_days,
        CAST(last_rn = cnt AS INTEGER) AS unfinished
 FROM t
 """
+
+# per-interval ENERGY offers joined to their day offer, with the reason for the offer: the day offer of an
+# interval offer is the latest one of its unit and trading day made at or before the interval offer's time
+INTERVAL_BIDS_SQL = """
+WITH i AS (SELECT * FROM interval_offers WHERE bidtype = 'ENERGY'),
+d AS (SELECT DISTINCT * FROM day_offers WHERE bidtype = 'ENERGY'),
+o AS (SELECT DISTINCT duid, bidtype, settlementdate, offerdate FROM i),
+m AS (SELECT o.*, d.rebidexplanation, d.entrytype, d.rebid_category, d.rebid_event_time, d.rebid_aware_time,
+             d.rebid_decision_time,
+             row_number() OVER (PARTITION BY o.duid, o.bidtype, o.settlementdate, o.offerdate
+                                ORDER BY d.offerdate DESC) AS rn
+      FROM o JOIN d ON d.duid = o.duid AND d.bidtype = o.bidtype AND d.settlementdate = o.settlementdate
+                   AND d.offerdate <= o.offerdate)
+SELECT i.duid, i.interval_datetime, i.offerdate, i.maxavail, i.pasaavailability,
+       coalesce(m.rebidexplanation, m.entrytype) AS reason, m.rebid_category, m.rebid_event_time,
+       m.rebid_aware_time, m.rebid_decision_time
+FROM i JOIN m ON m.duid = i.duid AND m.bidtype = i.bidtype AND m.settlementdate = i.settlementdate
+             AND m.offerdate = i.offerdate AND m.rn = 1
+"""
+
+# offer values half an hour back, half an hour forward and an hour forward (6 and 12 rows)
+BID_CONTEXT_SQL = f"""
+WITH b AS ({INTERVAL_BIDS_SQL})
+SELECT duid, interval_datetime,
+       lag(maxavail, 6) OVER w AS maxavail_hhback, lag(pasaavailability, 6) OVER w AS pasaavail_hhback,
+       lag(reason, 6) OVER w AS reason_hhback,
+       lead(maxavail, 6) OVER w AS maxavail_hhfwd, lead(pasaavailability, 6) OVER w AS pasaavail_hhfwd,
+       lead(reason, 6) OVER w AS reason_hhfwd, lead(offerdate, 6) OVER w AS offertime_hhfwd,
+       lead(maxavail, 12) OVER w AS maxavail_1hfwd, lead(pasaavailability, 12) OVER w AS pasaavail_1hfwd,
+       lead(reason, 12) OVER w AS reason_1hfwd, lead(offerdate, 12) OVER w AS offertime_1hfwd
+FROM b WINDOW w AS (PARTITION BY duid ORDER BY interval_datetime)
+"""
+
+# the market-wide newest publication of each forecast day from 14 to 30 June 2025, with its age in days
+LATEST_FORECAST_RUN_SQL = """
+WITH a AS (SELECT * FROM pasa_availability WHERE day BETWEEN DATE '2025-06-14' AND DATE '2025-06-30'),
+n AS (SELECT day, max(publish_datetime) AS p FROM a GROUP BY day)
+SELECT a.duid, a.day, a.publish_datetime, a.pasaavailability, a.pasaunitstate,
+       CAST(1 + floor(date_diff('hour', date_trunc('hour', a.publish_datetime), CAST(a.day AS TIMESTAMP)) / 24)
+            AS BIGINT) AS age
+FROM a JOIN n ON n.day = a.day AND n.p = a.publish_datetime
+"""
+
+_STATE_TYPE_SQL = CLASSIFY_UNIT_STATE_SQL.split("AS outage_type")[0].split("SELECT pasaunitstate,")[1]
+
+# spells that ended in the 15 days before 30 June 2025, typed from that day's newest forecast state
+RECENT_FINISHED_OUTAGES_SQL = f"""
+WITH s AS ({OUTAGE_SPELLS_SQL}), d AS ({CURRENT_UNIT_DETAILS_SQL}), f AS ({LATEST_FORECAST_RUN_SQL})
+SELECT s.duid, d.region, s.outage_from AS outage_date, s.outage_to AS expected_return,
+       {_STATE_TYPE_SQL.replace("pasaunitstate", "f.pasaunitstate")} AS outage_type
+FROM s LEFT JOIN d USING (duid)
+LEFT JOIN f ON f.duid = s.duid AND f.day = CAST(s.outage_from AS DATE)
+WHERE s.outage_to > TIMESTAMP '2025-06-15 00:00:00' AND s.outage_to < TIMESTAMP '2025-06-30 00:00:00'
+"""
+
+# newest offered availability per fleet unit for each of the 15 days after 30 June 2025
+LATEST_AVAILABILITY_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY duid, day ORDER BY latest_offer_datetime DESC,
+                                         publish_datetime DESC, pasaavailability ASC) AS rn
+           FROM pasa_availability
+           WHERE duid IN (SELECT duid FROM ({CURRENT_UNIT_DETAILS_SQL}))
+             AND day BETWEEN DATE '2025-07-01' AND DATE '2025-07-15')
+SELECT duid, day, pasaavailability, pasaunitstate FROM a WHERE rn = 1
+"""
+
+# consecutive zero-availability forecast days per unit as planned outages
+PLANNED_OUTAGE_RUNS_SQL = f"""
+WITH l AS ({LATEST_AVAILABILITY_SQL}), d AS ({CURRENT_UNIT_DETAILS_SQL}),
+z AS (SELECT duid, day, day - CAST(row_number() OVER (PARTITION BY duid ORDER BY day) AS INTEGER) AS g
+      FROM l WHERE pasaavailability = 0)
+SELECT z.duid, any_value(d.region) AS region, min(z.day) AS outage_date, max(z.day) AS expected_return,
+       'Planned' AS outage_type
+FROM z LEFT JOIN d USING (duid) GROUP BY z.duid, z.g
+"""
+
+# registered megawatts of fleet units forecast fully unavailable, per day ahead
+OFFLINE_CAPACITY_BY_DAY_SQL = f"""
+WITH l AS ({LATEST_AVAILABILITY_SQL}), d AS ({CURRENT_UNIT_DETAILS_SQL})
+SELECT l.day, coalesce(sum(CASE WHEN l.pasaavailability = 0 THEN d.capacity END), 0.0) AS offline_mw,
+       count(CASE WHEN l.pasaavailability = 0 THEN 1 END) AS n_units
+FROM l LEFT JOIN d USING (duid) GROUP BY l.day
+"""
+
+# current, planned and recently finished outages in one table
+OUTAGE_TIMELINE_SQL = f"""
+SELECT 'current' AS source, duid, region, CAST(outage_date AS TIMESTAMP) AS outage_date,
+       CAST(expected_return AS TIMESTAMP) AS expected_return, outage_type FROM ({CURRENT_OUTAGES_SQL})
+UNION ALL
+SELECT 'planned', duid, region, CAST(outage_date AS TIMESTAMP), CAST(expected_return AS TIMESTAMP), outage_type
+FROM ({PLANNED_OUTAGE_RUNS_SQL})
+UNION ALL
+SELECT 'past', duid, region, outage_date, expected_return, outage_type FROM ({RECENT_FINISHED_OUTAGES_SQL})
+"""
