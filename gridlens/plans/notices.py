@@ -58,3 +58,74 @@ def located_notice_counts(spark: SparkSession, base_dir: str, start: dt.date = L
 def stacked_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative level bounds within each quarter, for stacked charts."""
     return N.stacked(quarterly_notice_counts(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw market_notices table; tests run it with DuckDB and compare rows.
+
+
+def _first_rule_sql(text: str, rules: list[tuple[str, list[str]]], default: str | None) -> str:
+    """CASE expression giving the label of the first rule whose substrings occur in ``text`` (lower-cased)."""
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({text}, '{p}')" for p in pats) + f" THEN '{label}'" for label, pats in rules)
+    tail = f" ELSE '{default}'" if default is not None else ""
+    return f"CASE {whens}{tail} END"
+
+
+_REGION_RULES_SQL = [(r, [f"{r.lower()} region", f"{r.lower()}1", full]) for r, full in (
+    ("NSW", "new south wales"), ("QLD", "queensland"), ("SA", "south australia"), ("VIC", "victoria"),
+    ("TAS", "tasmania"))]
+_LEVEL_RULES_SQL = [("LRC", ["lrc", "low reserve condition"]),
+                    *[(f"LOR{k}", [f"lor{k}", f"lor {k}"]) for k in (1, 2, 3)]]
+
+
+def _reserve_notices_sql(where: str) -> str:
+    return f"""
+WITH n AS (SELECT DISTINCT *, lower(externalreference) AS l FROM market_notices WHERE typeid = 'RESERVE NOTICE')
+SELECT noticeid, effectivedate, {_first_rule_sql("l", _REGION_RULES_SQL, None)} AS region,
+       {_first_rule_sql("l", _LEVEL_RULES_SQL, None)} AS level, externalreference
+FROM n WHERE {where}
+"""
+
+
+# reserve notices declaring an actual shortfall
+ACTUAL_LOR_NOTICES_SQL = _reserve_notices_sql(
+    "starts_with(ltrim(l), 'actual') AND NOT contains(l, 'cancellation') AND NOT contains(l, 'correction')")
+
+# reserve notices forecasting a shortfall, without cancellations, corrections, updates, revisions or amendments
+FORECAST_LOR_NOTICES_SQL = _reserve_notices_sql(
+    "contains(l, 'forecast') AND " + " AND ".join(
+        f"NOT contains(l, '{w}')" for w in ("cancellation", "correction", "update", "upadte", "revis", "amend")))
+
+# action and reserve level of every notice headline
+TAG_LOR_SQL = f"""
+WITH n AS (SELECT DISTINCT noticeid, lower(externalreference) AS l FROM market_notices)
+SELECT noticeid,
+       {_first_rule_sql("l", [("Amendment", ["amend"]), ("Revision", ["revis"]), ("Update", ["upadte", "update"]),
+                              ("Correction", ["correction"]), ("Cancellation", ["cancellation"]),
+                              ("Actual", ["actual"]), ("Forecast", ["forecast"])], "N/A")} AS action,
+       {_first_rule_sql("l", [("LRC", ["lrc", "lack of reserve condition"]),
+                              *[(f"LOR{k}", [f"lor{k}", f"lor {k}"]) for k in (1, 2, 3)]], "N/A")} AS level
+FROM n
+"""
+
+# intervention wording of every notice headline
+TAG_DIRECTION_SQL = f"""
+WITH n AS (SELECT DISTINCT noticeid, lower(externalreference) AS l FROM market_notices)
+SELECT noticeid,
+       {_first_rule_sql("l", [("Cancellation", ["cancellation"]), ("Update", ["update"]),
+                              ("Possible Intervention", ["possible intervention"]), ("Direction", ["direction"])],
+                        "N/A")} AS direction_tag
+FROM n
+"""
+
+# first region named in every notice body
+TAG_REGION_SQL = f"""
+WITH n AS (SELECT DISTINCT noticeid, lower(reason) AS l FROM market_notices)
+SELECT noticeid,
+       coalesce({_first_rule_sql("l", [("Inter-regional", ["inter regional", "inter-regional"]),
+                                       ("SA", ["sa", "south australia"]), ("VIC", ["vic", "victoria"]),
+                                       ("NSW", ["nsw", "new south wales"]), ("QLD", ["qld", "queensland"]),
+                                       ("TAS", ["tas", "tasmania"])], "N/A")}, 'N/A') AS region_tag
+FROM n
+"""
