@@ -129,3 +129,39 @@ SELECT noticeid,
                                        ("TAS", ["tas", "tasmania"])], "N/A")}, 'N/A') AS region_tag
 FROM n
 """
+
+# actual reserve notices per quarter and level, zero-filled over the quarters they span
+QUARTERLY_NOTICE_COUNTS_SQL = f"""
+WITH a AS ({ACTUAL_LOR_NOTICES_SQL}),
+q AS (SELECT CAST(date_trunc('quarter', effectivedate) AS DATE) AS quarter, level FROM a WHERE level IS NOT NULL),
+b AS (SELECT min(quarter) AS lo, max(quarter) AS hi FROM q),
+spine AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 3 MONTH)) AS DATE)
+                 AS quarter FROM b),
+lv AS (SELECT * FROM (VALUES ('LRC'), ('LOR1'), ('LOR2'), ('LOR3')) t(level))
+SELECT s.quarter, lv.level, count(q.level) AS n
+FROM spine s CROSS JOIN lv LEFT JOIN q ON q.quarter = s.quarter AND q.level = lv.level
+GROUP BY 1, 2
+"""
+
+# actual and forecast reserve notices naming a region, per quarter from July 2023 to June 2025
+LOCATED_NOTICE_COUNTS_SQL = f"""
+WITH a AS (SELECT 'actual' AS kind, effectivedate, region FROM ({ACTUAL_LOR_NOTICES_SQL})
+           UNION ALL SELECT 'forecast', effectivedate, region FROM ({FORECAST_LOR_NOTICES_SQL})),
+k AS (SELECT kind, CAST(date_trunc('quarter', effectivedate) AS DATE) AS quarter FROM a
+      WHERE region IS NOT NULL AND effectivedate >= TIMESTAMP '2023-07-01 00:00:00'
+        AND effectivedate < TIMESTAMP '2025-07-01 00:00:00'),
+spine AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2023-07-01', TIMESTAMP '2025-04-01', INTERVAL 3 MONTH)) AS DATE)
+                 AS quarter),
+kinds AS (SELECT * FROM (VALUES ('actual'), ('forecast')) t(kind))
+SELECT s.quarter, kinds.kind, count(k.kind) AS n
+FROM spine s CROSS JOIN kinds LEFT JOIN k ON k.quarter = s.quarter AND k.kind = kinds.kind
+GROUP BY 1, 2
+"""
+
+# cumulative level bounds within each quarter, for stacking
+STACKED_COUNTS_SQL = f"""
+WITH q AS ({QUARTERLY_NOTICE_COUNTS_SQL}),
+o AS (SELECT *, CASE level WHEN 'LRC' THEN 0 WHEN 'LOR1' THEN 1 WHEN 'LOR2' THEN 2 ELSE 3 END AS ord FROM q)
+SELECT quarter, level, sum(n) OVER w - n AS floor, sum(n) OVER w AS ceiling
+FROM o WINDOW w AS (PARTITION BY quarter ORDER BY ord ROWS UNBOUNDED PRECEDING)
+"""
