@@ -88,3 +88,67 @@ def order_plan_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     plans = _plans(spark, base_dir)
     flat = R.plan_outlines(plans).drop("distributors").join(R.flatten_tariff(plans), "plan_id")
     return R.order_columns(flat, ["plan_id", "brand", "brand_name", "display_name"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw plan_responses and dmo_prices tables; tests run it with DuckDB and compare rows.
+
+# plans of each retailer's pages, read in page order up to the first empty, failed or missing page
+EXPLODED_PLANS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM plan_responses),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY retailer, page ORDER BY fetched_at DESC,
+                                                  response_id DESC) AS rn FROM d)
+      WHERE rn = 1 AND page >= 1),
+p AS (SELECT retailer, page, status,
+             CASE WHEN json_valid(body) THEN json_extract(body, '$.data.plans') END AS plans FROM u),
+f AS (SELECT *, NOT (status = 200 AND coalesce(json_array_length(plans) > 0, false))
+                OR page <> row_number() OVER (PARTITION BY retailer ORDER BY page) AS bad FROM p),
+s AS (SELECT retailer, min(CASE WHEN bad THEN page END) AS stop FROM f GROUP BY retailer),
+r AS (SELECT f.* FROM f JOIN s USING (retailer) WHERE s.stop IS NULL OR f.page < s.stop),
+e AS (SELECT retailer, page, unnest(generate_series(0, CAST(json_array_length(plans) AS BIGINT) - 1)) AS i, plans
+      FROM r)
+SELECT retailer, page, CAST(i + 1 AS INTEGER) AS pos, json_extract(plans, '$[' || i || ']') AS plan FROM e
+"""
+
+# one row per plan of the landed pages with its id and brand
+EXPLODE_PLAN_PAGES_SQL = f"""
+SELECT retailer, page, pos, json_extract_string(plan, '$.planId') AS plan_id,
+       json_extract_string(plan, '$.brand') AS brand
+FROM ({EXPLODED_PLANS_SQL})
+"""
+
+# outline fields of residential electricity plans, first occurrence per plan id
+PLAN_OUTLINES_SQL = f"""
+WITH x AS (SELECT *, json_extract_string(plan, '$.planId') AS plan_id FROM ({EXPLODED_PLANS_SQL})
+           WHERE json_extract_string(plan, '$.fuelType') = 'ELECTRICITY'
+             AND json_extract_string(plan, '$.customerType') = 'RESIDENTIAL'),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY retailer, page, pos) AS rn FROM x
+                     WHERE plan_id IS NOT NULL) WHERE rn = 1)
+SELECT plan_id, json_extract_string(plan, '$.brand') AS brand, json_extract_string(plan, '$.brandName') AS brand_name,
+       json_extract_string(plan, '$.fuelType') AS fuel_type, json_extract_string(plan, '$.type') AS plan_type,
+       json_extract_string(plan, '$.customerType') AS customer_type,
+       json_extract_string(plan, '$.displayName') AS display_name,
+       json_extract_string(plan, '$.effectiveFrom') AS effective_from,
+       coalesce(CAST(json_extract(plan, '$.geography.distributors') AS VARCHAR[]), []) AS distributors
+FROM f
+"""
+
+
+def _money_sql(c: str) -> str:
+    return f"TRY_CAST(nullif(trim(replace(replace({c}, '$', ''), ',', '')), '') AS DOUBLE) AS {c}"
+
+
+# benchmark money and usage text parsed to numbers
+READ_BENCHMARK_PRICES_SQL = f"""
+SELECT distribution_zone, controlled_load,
+       {", ".join(_money_sql(c) for c in ("dmo_price", "dmo_kw", "cl_kw", "cl1_usage", "cl2_usage"))}
+FROM dmo_prices
+"""
+
+# first benchmark zone, in ascending order, among each plan's distributors
+ASSIGN_PLAN_ZONE_SQL = f"""
+WITH o AS ({PLAN_OUTLINES_SQL}), z AS (SELECT DISTINCT distribution_zone AS zone FROM dmo_prices
+                                       WHERE distribution_zone IS NOT NULL)
+SELECT plan_id, min(zone) AS zone FROM (SELECT plan_id, unnest(distributors) AS zone FROM o) JOIN z USING (zone)
+GROUP BY plan_id
+"""
