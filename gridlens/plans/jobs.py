@@ -26,7 +26,7 @@ from gridlens.plans import outages as outage_plans
 from gridlens.plans import prices as price_plans
 from gridlens.plans.buildout import INSTALLS_CUTOFF, RATES_FROM, RATES_TO
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW, PRICE_AS_OF
-from gridlens.session import work_root
+from gridlens.session import materialize, work_root
 from gridlens.sources.sinks import path_exists, publish, replace_partitions
 from gridlens.sources.tables import read_table
 
@@ -138,14 +138,14 @@ def outage_history(spark: SparkSession, base_dir: str, end: dt.datetime = HISTOR
     start = end - dt.timedelta(days=lookback_days + 1)
     registry = read_table(spark, base_dir, "unit_registry")
     fleet = unit_details(registry, end)
-    rows = D.window_rows(read_table(spark, base_dir, "dispatch_load"), fleet, start, end)
-    spells = D.outage_spells(D.flag_offline(rows))
+    rows = materialize(D.window_rows(read_table(spark, base_dir, "dispatch_load"), fleet, start, end))
+    spells = materialize(D.outage_spells(D.flag_offline(rows)))
     first = spells.select("duid", F.col("outage_from").alias("settlementdate"))
     at_first = rows.join(first, ["duid", "settlementdate"], "left_semi")
     prev = D.previous_target(rows).join(first, ["duid", "settlementdate"], "left_semi")
-    bids = D.interval_bids(read_table(spark, base_dir, "interval_offers"),
-                           read_table(spark, base_dir, "day_offers")).where(
-        (F.col("interval_datetime") > ts_lit(start - ONE_DAY)) & (F.col("interval_datetime") <= ts_lit(end + ONE_DAY)))
+    bids = materialize(D.interval_bids(read_table(spark, base_dir, "interval_offers"),
+                                       read_table(spark, base_dir, "day_offers")).where(
+        (F.col("interval_datetime") > ts_lit(start - ONE_DAY)) & (F.col("interval_datetime") <= ts_lit(end + ONE_DAY))))
     context = D.bid_context(bids).join(bids.select("duid", "interval_datetime", "maxavail", "pasaavailability",
                                                    "offerdate", "reason", "rebid_category", "rebid_event_time",
                                                    "rebid_aware_time", "rebid_decision_time"),

@@ -23,6 +23,7 @@ from gridlens.operators import dispatch as D
 from gridlens.operators import outages as O
 from gridlens.operators.fleet import unit_details
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW
+from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
@@ -40,10 +41,15 @@ class Outages:
     at_outage: DataFrame
     today_forecast: DataFrame
     expected_return: DataFrame
+    _evidence: DataFrame | None = None
 
     def evidence(self) -> DataFrame:
-        return O.diagnostics(self.status, self.readings, self.target, self.bid, self.at_outage,
-                             self.today_forecast, self.expected_return, self.details)
+        """The evidence row per outage unit, computed once per report (one row per unit in outage)."""
+        if self._evidence is None:
+            self._evidence = materialize(O.diagnostics(
+                self.status, self.readings, self.target, self.bid, self.at_outage, self.today_forecast,
+                self.expected_return, self.details))
+        return self._evidence
 
 
 def build(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) -> Outages:
@@ -54,10 +60,12 @@ def build(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) ->
     dispatch = read_table(spark, base_dir, "dispatch_load").where(F.col("settlementdate") <= ts_lit(now))
     offers = read_table(spark, base_dir, "day_offers")
     pasa = read_table(spark, base_dir, "pasa_availability")
-    details = unit_details(registry, now)
+    # the fleet and the outage set are small and feed every lookup below: compute each once
+    details = materialize(unit_details(registry, now))
     recent = O.recently_offline(scada, details, today, now)
     runs = O.offline_islands(scada, details, now)
-    status = O.latest_outage_status(runs, recent, now)
+    status = materialize(O.latest_outage_status(runs, recent, now))
+    expected = materialize(O.expected_return(status, pasa, now, today))
     return Outages(
         details=details, recent=recent, islands=runs, status=status,
         readings=O.boundary_readings(status, scada, now),
@@ -65,7 +73,7 @@ def build(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) ->
         bid=O.bid_at_start(status, offers),
         at_outage=O.forecast_on_trading_day(status, pasa, now),
         today_forecast=O.forecast_for_today(status, pasa, now, today),
-        expected_return=O.expected_return(status, pasa, now, today),
+        expected_return=expected,
     )
 
 
@@ -166,7 +174,8 @@ def _history_rows(spark: SparkSession, base_dir: str, end: dt.datetime, lookback
     end = to_datetime_value(end)
     start = end - dt.timedelta(days=lookback_days + 1)
     fleet = unit_details(read_table(spark, base_dir, "unit_registry"), end)
-    return D.window_rows(read_table(spark, base_dir, "dispatch_load"), fleet, start, end)
+    # bounded by fleet size times the window; read by several row-order passes, so computed once
+    return materialize(D.window_rows(read_table(spark, base_dir, "dispatch_load"), fleet, start, end))
 
 
 def effective_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +198,7 @@ def previous_target(spark: SparkSession, base_dir: str, end: dt.datetime = HISTO
 def outage_spells(spark: SparkSession, base_dir: str, end: dt.datetime = HISTORY_END,
                   lookback_days: int = HISTORY_LOOKBACK_DAYS) -> DataFrame:
     """Offline intervals collapsed into spells with length and window-edge markers."""
-    return D.outage_spells(flag_offline(spark, base_dir, end, lookback_days))
+    return materialize(D.outage_spells(flag_offline(spark, base_dir, end, lookback_days)))
 
 
 def interval_bids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,7 +310,8 @@ def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE
     from gridlens.operators.timeline import timeline_lanes as lanes
 
     now = to_datetime_value(now)
-    return lanes(outage_timeline(spark, base_dir, now, history_end, lookback_days), now.date())
+    timeline = materialize(outage_timeline(spark, base_dir, now, history_end, lookback_days))
+    return lanes(timeline, now.date())
 
 
 # ---------------------------------------------------------------- reference SQL

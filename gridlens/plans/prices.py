@@ -11,6 +11,7 @@ from gridlens.functions.calendar import to_date_value, ts_lit
 from gridlens.functions.numeric import round2
 from gridlens.operators import periods as P
 from gridlens.operators import prices as ops
+from gridlens.session import materialize
 from gridlens.plans.params import PERIOD_END, PERIOD_START, PRICE_AS_OF, ROLLING_FIRST, ROLLING_LAST
 from gridlens.sources.tables import read_table
 
@@ -120,7 +121,8 @@ def summary_from_series(spark: SparkSession, series: DataFrame, as_of: dt.date)
     """Long-form daily report: ``measure, period_start, period_end, region, value``."""
     periods = P.summary_periods(as_of)
     scoped = _covering(series, periods)
-    daily = ops.daily_sums(scoped)
+    # one row per day and region, read by every period of the summary: computed once
+    daily = materialize(ops.daily_sums(scoped))
     table = ops.period_table(spark, periods)
     prices = ops.period_prices(daily, table).select(
         "measure", "period_start", "period_end", "region", F.col("vwa").alias("value"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import retail as R
+from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
 def _exploded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
+    # every retail query starts from the parsed pages: parse the JSON bodies once
+    return materialize(R.explode_plan_pages(read_table(spark, base_dir, "plan_responses")))
 
 
 def _plans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.residential_electricity(_exploded(spark, base_dir))
+    return materialize(R.residential_electricity(_exploded(spark, base_dir)))
 
 
 def _bench(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -65,3 +65,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work root for one run of ``name``."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared work folder.
+
+    Used for small tables keyed by unit (the fleet, the outages of a report) that
+    many later lookups read: without it each lookup would re-run the scans and
+    row-order passes over the large telemetry tables that produced them.  The
+    checkpoint lives in the folder named by ``spark.checkpoint.dir``, so losing
+    an executor later does not force the recomputation either.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
