@@ -13,7 +13,7 @@ replayed by passing another ``now``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,54 +27,76 @@ from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
-@dataclass
 class Outages:
-    """Lazy DataFrames of one outage report; nothing runs until an action."""
-
-    details: DataFrame
-    recent: DataFrame
-    islands: DataFrame
-    status: DataFrame
-    readings: DataFrame
-    target: DataFrame
-    bid: DataFrame
-    at_outage: DataFrame
-    today_forecast: DataFrame
-    expected_return: DataFrame
-    _evidence: DataFrame | None = None
+    """The tables of one outage report, each built on first use.
+
+    The fleet, the outage set, the expected returns and the evidence are small
+    (one row per unit) and feed several later lookups, so each is computed once
+    and checkpointed; everything else stays a lazy DataFrame.  A query that needs
+    only the islands never computes the evidence.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, now: dt.datetime):
+        self.now = to_datetime_value(now)
+        self.today = self.now.date()
+        self._registry = read_table(spark, base_dir, "unit_registry")
+        self._scada = read_table(spark, base_dir, "unit_scada")
+        self._dispatch = read_table(spark, base_dir, "dispatch_load").where(F.col("settlementdate") <= ts_lit(self.now))
+        self._offers = read_table(spark, base_dir, "day_offers")
+        self._pasa = read_table(spark, base_dir, "pasa_availability")
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return materialize(unit_details(self._registry, self.now))
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        return O.recently_offline(self._scada, self.details, self.today, self.now)
+
+    @cached_property
+    def islands(self) -> DataFrame:
+        return O.offline_islands(self._scada, self.details, self.now)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return materialize(O.latest_outage_status(self.islands, self.recent, self.now))
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return O.boundary_readings(self.status, self._scada, self.now)
+
+    @cached_property
+    def target(self) -> DataFrame:
+        return O.target_at_start(self.status, self._dispatch)
+
+    @cached_property
+    def bid(self) -> DataFrame:
+        return O.bid_at_start(self.status, self._offers)
+
+    @cached_property
+    def at_outage(self) -> DataFrame:
+        return O.forecast_on_trading_day(self.status, self._pasa, self.now)
+
+    @cached_property
+    def today_forecast(self) -> DataFrame:
+        return O.forecast_for_today(self.status, self._pasa, self.now, self.today)
+
+    @cached_property
+    def expected_return(self) -> DataFrame:
+        return materialize(O.expected_return(self.status, self._pasa, self.now, self.today))
+
+    @cached_property
+    def _evidence(self) -> DataFrame:
+        return materialize(O.diagnostics(self.status, self.readings, self.target, self.bid, self.at_outage,
+                                         self.today_forecast, self.expected_return, self.details))
 
     def evidence(self) -> DataFrame:
-        """The evidence row per outage unit, computed once per report (one row per unit in outage)."""
-        if self._evidence is None:
-            self._evidence = materialize(O.diagnostics(
-                self.status, self.readings, self.target, self.bid, self.at_outage, self.today_forecast,
-                self.expected_return, self.details))
+        """The evidence row per outage unit, computed once per report."""
         return self._evidence
 
 
 def build(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) -> Outages:
-    now = to_datetime_value(now)
-    today = now.date()
-    registry = read_table(spark, base_dir, "unit_registry")
-    scada = read_table(spark, base_dir, "unit_scada")
-    dispatch = read_table(spark, base_dir, "dispatch_load").where(F.col("settlementdate") <= ts_lit(now))
-    offers = read_table(spark, base_dir, "day_offers")
-    pasa = read_table(spark, base_dir, "pasa_availability")
-    # the fleet and the outage set are small and feed every lookup below: compute each once
-    details = materialize(unit_details(registry, now))
-    recent = O.recently_offline(scada, details, today, now)
-    runs = O.offline_islands(scada, details, now)
-    status = materialize(O.latest_outage_status(runs, recent, now))
-    expected = materialize(O.expected_return(status, pasa, now, today))
-    return Outages(
-        details=details, recent=recent, islands=runs, status=status,
-        readings=O.boundary_readings(status, scada, now),
-        target=O.target_at_start(status, dispatch),
-        bid=O.bid_at_start(status, offers),
-        at_outage=O.forecast_on_trading_day(status, pasa, now),
-        today_forecast=O.forecast_for_today(status, pasa, now, today),
-        expected_return=expected,
-    )
+    return Outages(spark, base_dir, now)
 
 
 def current_unit_details(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) -> DataFrame:
