@@ -154,3 +154,69 @@ WITH o AS ({PLAN_OUTLINES_SQL}), z AS (SELECT DISTINCT distribution_zone AS zone
 SELECT plan_id, min(zone) AS zone FROM (SELECT plan_id, unnest(distributors) AS zone FROM o) JOIN z USING (zone)
 GROUP BY plan_id
 """
+
+# residential electricity plans, first occurrence per plan id, with the plan JSON
+_RESIDENTIAL_PLANS_SQL = PLAN_OUTLINES_SQL.split("\nSELECT plan_id, json_extract_string(plan, '$.brand')")[0] + """
+SELECT plan_id, json_extract(plan, '$.electricityContract') AS c FROM f
+"""
+
+# pricing model, tariff-period count and which optional contract parts are present
+PLAN_FEATURES_SQL = f"""
+WITH p AS ({_RESIDENTIAL_PLANS_SQL})
+SELECT plan_id, json_extract_string(c, '$.pricingModel') AS pricing_model,
+       CAST(coalesce(json_array_length(json_extract(c, '$.tariffPeriod')), 0) AS INTEGER) AS n_periods,
+       {", ".join(f"coalesce(list_contains(json_keys(c), '{k}'), false) AS {f}" for f, k in (
+           ("has_controlled_load", "controlledLoad"), ("has_discounts", "discounts"), ("has_incentives", "incentives"),
+           ("has_eligibility", "eligibility"), ("has_green_power", "greenPowerCharges"),
+           ("has_solar", "solarFeedInTariff")))}
+FROM p
+"""
+
+# single-rate plans with one tariff period, no demand charge and one rate
+SIMPLE_TARIFF_PLANS_SQL = f"""
+WITH p AS ({_RESIDENTIAL_PLANS_SQL}), t AS (SELECT plan_id, c, json_extract(c, '$.tariffPeriod') AS tp FROM p)
+SELECT plan_id, CAST(json_extract(tp, '$[0].dailySupplyCharges') AS DOUBLE) AS daily_supply,
+       CAST(json_extract(tp, '$[0].singleRate.rates[0].unitPrice') AS DOUBLE) AS unit_price
+FROM t
+WHERE json_extract_string(c, '$.pricingModel') = 'SINGLE_RATE' AND json_array_length(tp) = 1
+  AND coalesce(json_array_length(json_extract(tp, '$[0].demandCharges')), 0) = 0
+  AND json_array_length(json_extract(tp, '$[0].singleRate.rates')) = 1
+"""
+
+# benchmark price and usage per plan by zone and controlled-load flag
+ATTACH_BENCHMARK_SQL = f"""
+WITH z AS ({ASSIGN_PLAN_ZONE_SQL}), f AS ({PLAN_FEATURES_SQL}), b AS (SELECT DISTINCT * FROM ({READ_BENCHMARK_PRICES_SQL}))
+SELECT z.plan_id, z.zone, f.has_controlled_load AS controlled_load, b.dmo_price, b.dmo_kw, b.cl_kw
+FROM z JOIN f USING (plan_id)
+LEFT JOIN b ON b.distribution_zone = z.zone AND b.controlled_load = f.has_controlled_load
+"""
+
+# annual bill of each simple plan at benchmark usage, and its gap to the benchmark
+ESTIMATE_ANNUAL_BILL_SQL = f"""
+WITH s AS ({SIMPLE_TARIFF_PLANS_SQL}), z AS ({ASSIGN_PLAN_ZONE_SQL}),
+b AS (SELECT DISTINCT * FROM ({READ_BENCHMARK_PRICES_SQL}) WHERE NOT controlled_load),
+x AS (SELECT s.plan_id, z.zone, s.daily_supply * 366 / 100 + b.dmo_kw * s.unit_price / 100 AS bill, b.dmo_price
+      FROM s JOIN z USING (plan_id) LEFT JOIN b ON b.distribution_zone = z.zone)
+SELECT plan_id, zone, bill, dmo_price, bill - dmo_price AS gap FROM x
+"""
+
+# plans billed at or above the benchmark, with the count per zone
+PLANS_ABOVE_BENCHMARK_SQL = f"""
+WITH e AS ({ESTIMATE_ANNUAL_BILL_SQL})
+SELECT plan_id, zone, bill, gap AS excess, count(*) OVER (PARTITION BY zone) AS n_in_zone
+FROM e WHERE bill >= dmo_price
+"""
+
+# bills per zone in ten equal bins between the zone's lowest and highest bill
+BILL_HISTOGRAM_SQL = f"""
+WITH e AS (SELECT * FROM ({ESTIMATE_ANNUAL_BILL_SQL}) WHERE bill IS NOT NULL),
+s AS (SELECT zone, min(bill) AS lo, max(bill) AS hi, max(dmo_price) AS dmo FROM e GROUP BY zone),
+bins AS (SELECT zone, b, lo + (b - 1) * ((hi - lo) / 10) AS bin_low, lo + b * ((hi - lo) / 10) AS bin_high, dmo
+         FROM s, range(1, 11) t(b)),
+a AS (SELECT e.zone, CASE WHEN s.hi = s.lo THEN 1
+                          ELSE least(CAST(floor((e.bill - s.lo) / ((s.hi - s.lo) / 10)) AS INTEGER) + 1, 10) END AS b
+      FROM e JOIN s USING (zone))
+SELECT bins.zone, CAST(bins.b AS INTEGER) AS bin, bins.bin_low, bins.bin_high, count(a.b) AS n, bins.dmo AS dmo_price
+FROM bins LEFT JOIN a ON a.zone = bins.zone AND a.b = bins.b
+GROUP BY ALL
+"""
