@@ -11,7 +11,8 @@ from gridlens.functions.calendar import to_date_value, ts_lit
 from gridlens.functions.numeric import round2
 from gridlens.operators import periods as P
 from gridlens.operators import prices as ops
-from gridlens.session import materialize
+from gridlens.session import materialize, work_root
+from gridlens.sources.sinks import publish
 from gridlens.plans.params import PERIOD_END, PERIOD_START, PRICE_AS_OF, ROLLING_FIRST, ROLLING_LAST
 from gridlens.sources.tables import read_table
 
@@ -133,9 +134,16 @@ def summary_from_series(spark: SparkSession, series: DataFrame, as_of: dt.date)
     return prices.unionByName(peaks)
 
 
-def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
-    """The daily report's table of period prices per region and market."""
-    return summary_from_series(spark, load_series(spark, base_dir), to_date_value(as_of))
+def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF, root: str | None = None) -> DataFrame:
+    """The daily report's table of period prices per region and market.
+
+    The summary is published as report table ``price_summary`` for the report
+    date (the day before ``as_of``), replacing an earlier run of that date, and
+    the published rows are returned.
+    """
+    as_of = to_date_value(as_of)
+    summary = summary_from_series(spark, load_series(spark, base_dir), as_of)
+    return publish(summary, (root or work_root(spark)).rstrip("/"), "price_summary", as_of - dt.timedelta(days=1))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -267,3 +275,32 @@ SELECT settlementdate,
        {", ".join(f"max(CASE WHEN region = '{r}' THEN demand END) AS demand_{r}" for r in ("NSW", "QLD", "VIC", "SA", "TAS"))}
 FROM p GROUP BY settlementdate
 """
+
+
+def _summary_periods_sql() -> list[tuple[str, str, str]]:
+    """The summary's measures at 1 July 2025 as (quoted name, start date, end date), periods (start, end]."""
+    fixed = [
+        ("latest_day", "2025-06-30", "2025-07-01"),
+        ("mtd_0", "2025-06-01", "2025-07-01"), ("mtd_1", "2024-06-01", "2024-07-01"),
+        ("month_0", "2025-06-01", "2025-07-01"), ("month_1", "2024-06-01", "2024-07-01"),
+        ("prev_month_0", "2025-05-01", "2025-06-01"), ("prev_month_1", "2024-05-01", "2024-06-01"),
+        ("qtd_0", "2025-04-01", "2025-07-01"), ("qtd_1", "2024-04-01", "2024-07-01"),
+        ("quarter_0", "2025-04-01", "2025-07-01"), ("quarter_1", "2025-01-01", "2025-04-01"),
+        ("quarter_2", "2024-10-01", "2025-01-01"), ("quarter_4", "2024-04-01", "2024-07-01"),
+        ("ytd", "2025-01-01", "2025-07-01"), ("ytd_last_year", "2024-01-01", "2024-07-01"),
+        ("previous_year", "2024-01-01", "2025-01-01"),
+        ("rolling_28", "2025-06-03", "2025-07-01"), ("rolling_28_364", "2024-06-04", "2024-07-02"),
+    ]
+    days = [(f"day_{k}", str(dt.date(2025, 7, 1) - dt.timedelta(days=k)),
+             str(dt.date(2025, 7, 1) - dt.timedelta(days=k - 1))) for k in range(1, 8)]
+    return [(f"'{m}'", a, b) for m, a, b in fixed + days]
+
+
+# the daily report's summary at 1 July 2025: every period price, and the peaks of the year to date
+PRICE_SUMMARY_SQL = f"""
+SELECT measure, period_start, period_end, region, vwa AS value
+FROM ({_periods_sql("measure", "VARCHAR", _summary_periods_sql())})
+UNION ALL
+SELECT 'peak', DATE '2025-01-01', DATE '2025-07-01', region, round_even(peak, 2)
+FROM ({PEAK_DEMAND_SQL.replace("2025-06-01 00:00:00", "2025-01-01 00:00:00")})
+"""

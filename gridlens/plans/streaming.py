@@ -19,3 +19,7 @@ def ingest_price_increments(spark: SparkSession, base_dir: str, archive_path: st
     return ingest_increments(
         spark, base_dir, archive_path or f"{run}/archive", checkpoint_path or f"{run}/checkpoint",
         SCHEMAS["region_dispatch"], glob="region_dispatch*.parquet")
+
+
+# the archive after folding every file: each distinct row of region_dispatch once
+INGESTED_ARCHIVE_SQL = "SELECT DISTINCT settlementdate, regionid, intervention, rrp, totaldemand FROM region_dispatch"
