@@ -22,19 +22,23 @@ from gridlens.operators import flexibility as X
 from gridlens.operators import notices as N
 from gridlens.operators import outages as O
 from gridlens.operators import retail as R
+from gridlens.plans import buildout as buildout_plans
+from gridlens.plans import flexibility as flexibility_plans
+from gridlens.plans import notices as notice_plans
 from gridlens.plans import outages as outage_plans
 from gridlens.plans import prices as price_plans
+from gridlens.plans import retail as retail_plans
 from gridlens.plans.buildout import INSTALLS_CUTOFF, RATES_FROM, RATES_TO
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW, PRICE_AS_OF
-from gridlens.session import materialize, work_root
+from gridlens.session import materialize, source_root
 from gridlens.sources.sinks import path_exists, publish, replace_partitions
 from gridlens.sources.tables import read_table
 
 ONE_DAY = dt.timedelta(days=1)
 
 
-def _root(spark: SparkSession, root: str | None) -> str:
-    return (root or work_root(spark)).rstrip("/")
+def _root(spark: SparkSession, root: str | None, base_dir: str) -> str:
+    return (root or source_root(spark, base_dir)).rstrip("/")
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -84,7 +88,7 @@ def daily_price_report(spark: SparkSession, base_dir: str, as_of: dt.date = PRIC
     Publishes ``price_archive``, ``missing_intervals`` and ``price_summary`` for
     the report date (the day before ``as_of``) and returns the summary.
     """
-    return _price_job(spark, base_dir, to_date_value(as_of), _root(spark, root))["price_summary"]
+    return _price_job(spark, base_dir, to_date_value(as_of), _root(spark, root, base_dir))["price_summary"]
 
 
 # ------------------------------------------------------------------ outages
@@ -125,7 +129,7 @@ def current_outage_report(spark: SparkSession, base_dir: str, now: dt.datetime =
     ``outage_totals`` and ``return_to_service`` for the report day; returns the
     current outages.
     """
-    return _outage_job(spark, base_dir, to_datetime_value(now), _root(spark, root))["current_outages"]
+    return _outage_job(spark, base_dir, to_datetime_value(now), _root(spark, root, base_dir))["current_outages"]
 
 
 def outage_history(spark: SparkSession, base_dir: str, end: dt.datetime = HISTORY_END,
@@ -180,7 +184,7 @@ def outage_history(spark: SparkSession, base_dir: str, end: dt.datetime = HISTOR
 
 def lor_notice_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Select actual reserve notices, save them ordered by time and region, and write quarterly counts."""
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     actual = N.actual_notices(read_table(spark, base_dir, "market_notices"))
     actual.orderBy("effectivedate", "region", "noticeid").write.mode("overwrite").parquet(f"{root}/lor_notices")
     saved = spark.read.parquet(f"{root}/lor_notices")
@@ -195,7 +199,7 @@ def notice_tag_table(spark: SparkSession, base_dir: str, root: str | None = None
     An existing tag table is treated as an earlier batch, so rerunning with the
     same notices leaves it unchanged.
     """
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     path = f"{root}/notice_tags"
     incoming = read_table(spark, base_dir, "market_notices")
     cols = incoming.columns
@@ -214,7 +218,7 @@ def notice_tag_table(spark: SparkSession, base_dir: str, root: str | None = None
 
 def unit_flexibility_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Compute ramps and hourly and monthly output, write them, and return the per-unit ramp profile."""
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     readings = X.latest_readings(read_table(spark, base_dir, "unit_scada"))
     ramps = _written(spark, X.ramp_rates(readings), f"{root}/flexibility/ramp_rates")
     hourly = _written(spark, X.hourly_output(readings), f"{root}/flexibility/resample_output")
@@ -230,7 +234,7 @@ def export_unit_history(spark: SparkSession, base_dir: str, since: dt.date = dt.
     Rows are spread by (unit, day) before the write, so a unit with a large share
     of the rows is written by many tasks into its one folder.
     """
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     path = f"{root}/unit_history"
     rows = read_table(spark, base_dir, "unit_scada").where(F.col("settlementdate") >= F.lit(since).cast("timestamp_ntz"))
     (rows.repartition("duid", F.to_date("settlementdate")).write.mode("overwrite")
@@ -241,7 +245,7 @@ def export_unit_history(spark: SparkSession, base_dir: str, since: dt.date = dt.
 
 def buildout_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Keep operating solar and wind, write installs by period and annual capacity, return build-out rates."""
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     operating = _written(spark, B.operating_projects(read_table(spark, base_dir, "generation_projects")),
                          f"{root}/buildout/operating_projects")
     B.installs_by_period(operating, INSTALLS_CUTOFF).write.mode("overwrite").parquet(f"{root}/buildout/installs_by_period")
@@ -251,7 +255,7 @@ def buildout_report(spark: SparkSession, base_dir: str, root: str | None = None)
 
 def plan_comparison_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Collect landed plans, write the plan collection as JSON, and compare simple plans with the benchmark."""
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     exploded = R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
     plans = _written(spark, R.residential_electricity(exploded), f"{root}/retail/plans")
     R.plan_outlines(plans).write.mode("overwrite").json(f"{root}/retail/plan_outlines")
@@ -272,7 +276,7 @@ OUTAGE_TABLES = ("current_outages", "outage_report_rows", "outage_totals", "retu
 def daily_run(spark: SparkSession, base_dir: str, reports: tuple[str, ...] = ("prices", "outages"),
               as_of: dt.date = PRICE_AS_OF, now: dt.datetime = OUTAGE_NOW, root: str | None = None) -> DataFrame:
     """Run the price report, the outage report or both, and list the tables written with their row counts."""
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     tables: dict[str, DataFrame] = {}
     if "prices" in reports:
         tables.update(_price_job(spark, base_dir, to_date_value(as_of), root))
@@ -291,7 +295,7 @@ def write_report_tables(spark: SparkSession, base_dir: str, as_of: dt.date = PRI
                         now: dt.datetime = OUTAGE_NOW, root: str | None = None) -> DataFrame:
     """Publish the five headline report tables (price summary, daily prices, gaps, current outages, totals)."""
     as_of, now = to_date_value(as_of), to_datetime_value(now)
-    root = _root(spark, root)
+    root = _root(spark, root, base_dir)
     day = as_of - ONE_DAY
     tables = {
         "price_summary": price_plans.price_summary(spark, base_dir, as_of),
@@ -312,3 +316,39 @@ b AS (SELECT regionid, min(settlementdate) AS lo, max(settlementdate) AS hi FROM
 g AS (SELECT regionid, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS settlementdate FROM b)
 SELECT g.regionid, g.settlementdate FROM g ANTI JOIN r USING (regionid, settlementdate)
 """
+
+
+# ---------------------------------------------------------------- reference SQL of the jobs' results
+# Each job returns the rows of one query and writes others; its result is stated by that query's SQL.
+
+DAILY_PRICE_REPORT_SQL = price_plans.PRICE_SUMMARY_SQL
+CURRENT_OUTAGE_REPORT_SQL = outage_plans.CURRENT_OUTAGES_SQL
+LOR_NOTICE_REPORT_SQL = notice_plans.QUARTERLY_NOTICE_COUNTS_SQL
+UNIT_FLEXIBILITY_REPORT_SQL = flexibility_plans.UNIT_RAMP_PROFILE_SQL
+BUILDOUT_REPORT_SQL = buildout_plans.BUILDOUT_RATES_SQL
+PLAN_COMPARISON_REPORT_SQL = retail_plans.ESTIMATE_ANNUAL_BILL_SQL
+
+# every telemetry row since 2000, repeats kept
+EXPORT_UNIT_HISTORY_SQL = """
+SELECT duid, settlementdate, scadavalue FROM unit_scada WHERE settlementdate >= TIMESTAMP '2000-01-01 00:00:00'
+"""
+
+# distinct complete notices with their four tags
+NOTICE_TAG_TABLE_SQL = f"""
+WITH n AS (SELECT DISTINCT * FROM market_notices
+           WHERE noticeid IS NOT NULL AND effectivedate IS NOT NULL AND typeid IS NOT NULL
+             AND externalreference IS NOT NULL AND reason IS NOT NULL)
+SELECT n.noticeid, n.effectivedate, n.typeid, n.externalreference, n.reason, t.action, t.level, d.direction_tag,
+       r.region_tag
+FROM n JOIN ({notice_plans.TAG_LOR_SQL}) t USING (noticeid) JOIN ({notice_plans.TAG_DIRECTION_SQL}) d USING (noticeid)
+JOIN ({notice_plans.TAG_REGION_SQL}) r USING (noticeid)
+"""
+
+# the tables of a daily run with both reports and their row counts
+DAILY_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in (
+        ("price_summary", price_plans.PRICE_SUMMARY_SQL), ("price_archive", price_plans.PRICE_SERIES_SQL),
+        ("missing_intervals", MISSING_INTERVALS_SQL), ("current_outages", outage_plans.CURRENT_OUTAGES_SQL),
+        ("outage_report_rows", outage_plans.OUTAGE_REPORT_ROWS_SQL),
+        ("outage_totals", outage_plans.OUTAGE_TOTALS_SQL), ("return_to_service", outage_plans.RETURN_TO_SERVICE_SQL),
+        ("outage_timeline", outage_plans.OUTAGE_TIMELINE_SQL)))

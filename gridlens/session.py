@@ -9,6 +9,7 @@ create a fresh scratch folder and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *[p.strip("/") for p in parts]])
 
 
+def source_root(spark: SparkSession, base_dir: str) -> str:
+    """Default output folder of the jobs run over the tables in ``base_dir``.
+
+    Jobs accumulate (archives merge new rows, tag tables merge new batches,
+    report tables keep one partition per report date), so each source folder
+    gets its own output folder under the work root: running the same job over
+    another market's tables never merges into this one's tables.
+    """
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    name = base_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    return work_path(spark, "jobs", f"{name}-{key}")
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work root for one run of ``name``."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex}")
