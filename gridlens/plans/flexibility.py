@@ -44,8 +44,9 @@ def seasonal_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fractional hour-to-hour change, kept where below the unit's largest seasonal change."""
-    readings = _readings(spark, base_dir)
-    return X.hourly_change(X.hourly_output(readings), X.seasonal_change(X.monthly_mean(readings)))
+    hourly = X.hourly_output(_readings(spark, base_dir), with_rows=True)
+    seasonal = X.seasonal_change(X.monthly_mean_from_hourly(hourly))
+    return X.hourly_change(hourly.drop("n_rows"), seasonal)
 
 
 def missing_unit_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

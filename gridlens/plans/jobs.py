@@ -221,8 +221,12 @@ def unit_flexibility_report(spark: SparkSession, base_dir: str, root: str | None
     root = _root(spark, root, base_dir)
     readings = X.latest_readings(read_table(spark, base_dir, "unit_scada"))
     ramps = _written(spark, X.ramp_rates(readings), f"{root}/flexibility/ramp_rates")
-    hourly = _written(spark, X.hourly_output(readings), f"{root}/flexibility/resample_output")
-    seasonal = _written(spark, X.seasonal_change(X.monthly_mean(readings)), f"{root}/flexibility/seasonal_change")
+    # monthly means roll up from the hourly table, so the telemetry is aggregated twice, not three times
+    hourly_rows = _written(spark, X.hourly_output(readings, with_rows=True), f"{root}/flexibility/hourly_rows")
+    hourly = hourly_rows.drop("n_rows")
+    hourly.write.mode("overwrite").parquet(f"{root}/flexibility/resample_output")
+    seasonal = _written(spark, X.seasonal_change(X.monthly_mean_from_hourly(hourly_rows)),
+                        f"{root}/flexibility/seasonal_change")
     X.hourly_change(hourly, seasonal).write.mode("overwrite").parquet(f"{root}/flexibility/hourly_change")
     return X.ramp_profile(ramps)
 
