@@ -40,3 +40,21 @@ def missing_intervals(region_dispatch: DataFrame, step_minutes: int = 5) -> Data
     bounds = present.groupBy("regionid").agg(F.min("settlementdate").alias("lo"), F.max("settlementdate").alias("hi"))
     grid = time_grid(bounds, ["regionid"], "lo", "hi", step_minutes, out="settlementdate")
     return grid.join(present, ["regionid", "settlementdate"], "left_anti")
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Rows without any null column."""
+    return df.na.drop(how="any")
+
+
+def complete_batches(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
+    """Keep only the batches (rows sharing ``batch_cols``) in which no row has a null column.
+
+    Used where a partial table is worse than none, such as a quote table with a
+    missing quote.  The test is a per-batch aggregate joined back (a semi join),
+    so each batch is judged in parallel.
+    """
+    cols = [c for c in df.columns if c not in batch_cols]
+    any_null = F.max(F.greatest(F.lit(0), *[F.col(c).isNull().cast("int") for c in cols]))
+    bad = df.groupBy(*batch_cols).agg(any_null.alias("_bad")).where(F.col("_bad") == 1)
+    return df.join(bad.select(*batch_cols), list(batch_cols), "left_anti")

@@ -45,3 +45,15 @@ def unit_details(registry: DataFrame, as_of: dt.datetime, fuel_type: str | None
         F.col("registeredcapacity").alias("capacity"),
         F.col("maxrateofchangedown").alias("max_ramp_rate"),
     )
+
+
+def attach_region(df: DataFrame, unit_map: DataFrame, order_col: str, unit_col: str = "duid",
+                  region_col: str = "region") -> DataFrame:
+    """Add each unit's region from a unit map in which units may repeat; the last entry wins.
+
+    ``order_col`` orders the map's rows (its line number or load time).  The map
+    is reduced to one row per unit first (``max_by``), so a repeated unit never
+    fans out the rows it is joined to; units missing from the map get null.
+    """
+    last = unit_map.groupBy(unit_col).agg(F.max_by(region_col, order_col).alias(f"_{region_col}"))
+    return df.join(last, unit_col, "left").withColumnRenamed(f"_{region_col}", region_col)

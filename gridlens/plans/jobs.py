@@ -22,6 +22,7 @@ from gridlens.operators import flexibility as X
 from gridlens.operators import notices as N
 from gridlens.operators import outages as O
 from gridlens.operators import retail as R
+from gridlens.operators.report import order_notices, order_outages
 from gridlens.plans import buildout as buildout_plans
 from gridlens.plans import flexibility as flexibility_plans
 from gridlens.plans import notices as notice_plans
@@ -32,6 +33,7 @@ from gridlens.plans.buildout import INSTALLS_CUTOFF, RATES_FROM, RATES_TO
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW, PRICE_AS_OF
 from gridlens.session import materialize, source_root
 from gridlens.sources.sinks import path_exists, publish, replace_partitions
+from gridlens.sources.files import write_plan_collection
 from gridlens.sources.tables import read_table
 
 ONE_DAY = dt.timedelta(days=1)
@@ -113,7 +115,8 @@ def _outage_job(spark: SparkSession, base_dir: str, now: dt.datetime, root: str)
     ret = evidence.select("duid", "expected_return")
     out = {"outage_evidence": evidence}
     current = out["current_outages"] = publish(
-        O.current_outages(status, O.classify(evidence), ret, o.details, now), root, "current_outages", day)
+        order_outages(O.current_outages(status, O.classify(evidence), ret, o.details, now)), root, "current_outages",
+        day)
     returning = out["return_to_service"] = publish(O.return_to_service(status, o.details), root,
                                                    "return_to_service", day)
     out["outage_report_rows"] = publish(O.report_rows(current, day), root, "outage_report_rows", day)
@@ -186,7 +189,7 @@ def lor_notice_report(spark: SparkSession, base_dir: str, root: str | None = Non
     """Select actual reserve notices, save them ordered by time and region, and write quarterly counts."""
     root = _root(spark, root, base_dir)
     actual = N.actual_notices(read_table(spark, base_dir, "market_notices"))
-    actual.orderBy("effectivedate", "region", "noticeid").write.mode("overwrite").parquet(f"{root}/lor_notices")
+    order_notices(actual).write.mode("overwrite").parquet(f"{root}/lor_notices")
     saved = spark.read.parquet(f"{root}/lor_notices")
     counts = N.quarterly_counts(saved)
     counts.write.mode("overwrite").parquet(f"{root}/lor_quarterly_counts")
@@ -262,7 +265,7 @@ def plan_comparison_report(spark: SparkSession, base_dir: str, root: str | None
     root = _root(spark, root, base_dir)
     exploded = R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
     plans = _written(spark, R.residential_electricity(exploded), f"{root}/retail/plans")
-    R.plan_outlines(plans).write.mode("overwrite").json(f"{root}/retail/plan_outlines")
+    write_plan_collection(R.plan_outlines(plans), f"{root}/retail/plan_outlines")
     dmo = read_table(spark, base_dir, "dmo_prices")
     bench = R.benchmark_prices(dmo)
     zoned = R.assign_zone(R.plan_outlines(plans), dmo)

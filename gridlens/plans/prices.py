@@ -11,6 +11,7 @@ from gridlens.functions.calendar import to_date_value, ts_lit
 from gridlens.functions.numeric import round2
 from gridlens.operators import periods as P
 from gridlens.operators import prices as ops
+from gridlens.operators.report import order_regions
 from gridlens.session import materialize, source_root
 from gridlens.sources.sinks import publish
 from gridlens.plans.params import PERIOD_END, PERIOD_START, PRICE_AS_OF, ROLLING_FIRST, ROLLING_LAST
@@ -142,7 +143,7 @@ def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_
     the published rows are returned.
     """
     as_of = to_date_value(as_of)
-    summary = summary_from_series(spark, load_series(spark, base_dir), as_of)
+    summary = order_regions(summary_from_series(spark, load_series(spark, base_dir), as_of), ["measure"])
     return publish(summary, (root or source_root(spark, base_dir)).rstrip("/"), "price_summary", as_of - dt.timedelta(days=1))
 
 

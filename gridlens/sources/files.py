@@ -119,3 +119,17 @@ def first_n_files(links: DataFrame, n: int) -> DataFrame:
 def trading_rows(rows: DataFrame, file_date: str = "file_date", time_text: str = "time_of_day") -> DataFrame:
     """Give rows of a daily trading file a timestamp: file date plus time, early hours on the next day."""
     return rows.withColumn("datestamp", trading_timestamp_text(file_date, time_text))
+
+
+def write_plan_collection(plans: DataFrame, path: str) -> None:
+    """Write plans (nested columns kept) as a JSON-lines collection, replacing an earlier one."""
+    plans.write.mode("overwrite").json(path)
+
+
+def read_plan_collection(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
+    """Read a JSON collection of nested plans with an explicit schema.
+
+    ``multiline`` reads files that each hold one JSON document (an array or an
+    object spread over lines); JSON-lines files are split across tasks.
+    """
+    return spark.read.schema(schema).option("multiLine", multiline).json(path)

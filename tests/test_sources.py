@@ -185,3 +185,43 @@ def test_read_market_table_filters(spark, data_dir):
     as_frame = read_market_table(spark, base, "unit_scada", units=spark.createDataFrame([(d,) for d in some], "duid string"),
                                  start=start, end=end)
     assert as_frame.count() == df.count()
+
+
+def test_report_orders(spark):
+    from gridlens.operators.report import order_outages, order_regions
+
+    rows = [("m", "VIC", 1.0), ("m", "NEM", 2.0), ("m", "NSW", 3.0), ("a", "XX", 4.0), ("a", "SA", 5.0)]
+    df = spark.createDataFrame(rows, "measure string, region string, value double")
+    assert [(r.measure, r.region) for r in order_regions(df, ["measure"]).collect()] == [
+        ("a", "SA"), ("a", "XX"), ("m", "NSW"), ("m", "VIC"), ("m", "NEM")]
+    out = spark.createDataFrame([("B1", "Beta 1", True), ("A1", "Alpha 1", True), ("C1", "Zed 1", False)],
+                                "duid string, name string, existing boolean")
+    assert [r.duid for r in order_outages(out).collect()] == ["C1", "A1", "B1"]
+
+
+def test_attach_region_last_entry_wins(spark):
+    from gridlens.operators.fleet import attach_region
+
+    units = spark.createDataFrame([("A",), ("B",), ("C",)], "duid string")
+    unit_map = spark.createDataFrame([("A", "NSW", 1), ("B", "QLD", 2), ("A", "VIC", 3), ("B", None, 1)],
+                                     "duid string, region string, line long")
+    got = {r.duid: r.region for r in attach_region(units, unit_map, "line").collect()}
+    assert got == {"A": "VIC", "B": "QLD", "C": None}
+
+
+def test_incomplete_rows_and_batches(spark):
+    from gridlens.operators.archive import complete_batches, drop_incomplete
+
+    df = spark.createDataFrame([("t1", "N", 1.0), ("t1", "Q", None), ("t2", "N", 2.0), ("t2", "Q", 3.0)],
+                               "batch string, region string, quote double")
+    assert drop_incomplete(df).count() == 3
+    assert sorted(r.region for r in complete_batches(df, ["batch"]).collect()) == ["N", "Q"]
+    assert {r.batch for r in complete_batches(df, ["batch"]).collect()} == {"t2"}
+
+
+def test_plan_collection_round_trip(spark, tmp_path):
+    schema = "plan_id string, distributors array<string>, contract struct<pricingModel: string>"
+    plans = spark.createDataFrame([("p1", ["Ausgrid", "Energex"], ("SINGLE_RATE",)), ("p2", [], None)], schema)
+    S.write_plan_collection(plans, str(tmp_path / "plans"))
+    back = S.read_plan_collection(spark, str(tmp_path / "plans"), schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in plans.collect())
