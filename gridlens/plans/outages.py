@@ -690,3 +690,16 @@ FROM ({PLANNED_OUTAGE_RUNS_SQL})
 UNION ALL
 SELECT 'past', duid, region, outage_date, expected_return, outage_type FROM ({RECENT_FINISHED_OUTAGES_SQL})
 """
+
+# the evidence row per outage unit, from the seven evidence lookups and the unit details
+OUTAGE_DIAGNOSTICS_SQL = f"""
+WITH s AS ({LATEST_OUTAGE_STATUS_SQL}), br AS ({OUTAGE_BOUNDARY_READINGS_SQL}), fa AS ({FORECAST_AT_OUTAGE_SQL}),
+ft AS ({FORECAST_TODAY_SQL}), tg AS ({TARGET_AT_OUTAGE_SQL}), bd AS ({BID_AT_OUTAGE_SQL}),
+x AS ({EXPECTED_RETURN_SQL}), ud AS ({CURRENT_UNIT_DETAILS_SQL})
+SELECT br.duid, s.outage_start, s.outage_end, s.status AS current_status, br.mw_5min_prev, br.actual_mw,
+       tg.target_mw, ud.max_ramp_rate, ud.capacity AS registeredcapacity, bd.bidofferdate, bd.bidsettlementdate,
+       bd.rebidexplanation, bd.rebid_category, fa.os_pasaavail, fa.os_pasaunitstate, ft.latest_pasaavail,
+       ft.latest_pasaunitstate, x.expected_return, ft.latest_offer_datetime
+FROM br JOIN fa USING (duid) JOIN ft USING (duid) JOIN s USING (duid)
+LEFT JOIN tg USING (duid) LEFT JOIN bd USING (duid) LEFT JOIN x USING (duid) LEFT JOIN ud USING (duid)
+"""
