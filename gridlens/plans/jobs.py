@@ -33,7 +33,7 @@ from gridlens.plans.buildout import INSTALLS_CUTOFF, RATES_FROM, RATES_TO
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW, PRICE_AS_OF
 from gridlens.session import materialize, source_root
 from gridlens.sources.sinks import path_exists, publish, replace_partitions
-from gridlens.sources.files import write_plan_collection
+from gridlens.sources.files import read_price_feed, trading_rows, write_plan_collection
 from gridlens.sources.tables import read_table
 
 ONE_DAY = dt.timedelta(days=1)
@@ -56,21 +56,50 @@ def missing_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.missing_intervals(read_table(spark, base_dir, "region_dispatch"))
 
 
-def merge_price_archive(spark: SparkSession, series: DataFrame, path: str) -> DataFrame:
-    """Fold the clean series into the archive at ``path`` by (settlementdate, region); newest wins.
+def fold_into_archive(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
+                      time_col: str) -> DataFrame:
+    """Fold ``incoming`` into the archive at ``path``: one row per key, the incoming row winning.
 
-    The archive is partitioned by month; only the months the new rows touch are
-    read, merged and rewritten.
+    The archive is partitioned by the month of ``time_col``; only the months the
+    new rows touch are read, merged and rewritten (staged first, then swapped in
+    with dynamic partition overwrite), so a rerun with the same rows leaves the
+    archive unchanged and a stopped run can simply be run again.
     """
-    incoming = series.withColumn("month", F.date_format("settlementdate", "yyyy-MM"))
+    cols = incoming.columns
+    incoming = incoming.withColumn("month", F.date_format(time_col, "yyyy-MM"))
     if path_exists(spark, path):
         touched = incoming.select("month").distinct()
         existing = spark.read.parquet(path).join(touched, "month", "left_semi")
-        merged = A.merge_by_key(existing, incoming, ["settlementdate", "region"])
+        merged = A.merge_by_key(existing.select(*cols, "month"), incoming, keys)
     else:
         merged = incoming
     replace_partitions(spark, merged, path, "month")
-    return spark.read.parquet(path).select("settlementdate", "region", "price", "demand")
+    return spark.read.parquet(path).select(*cols)
+
+
+def merge_price_archive(spark: SparkSession, series: DataFrame, path: str) -> DataFrame:
+    """Fold the clean series into the archive at ``path`` by (settlementdate, region); newest wins."""
+    return fold_into_archive(spark, series.select("settlementdate", "region", "price", "demand"), path,
+                             ["settlementdate", "region"], "settlementdate")
+
+
+def fold_price_feed(spark: SparkSession, feed_path: str, archive_path: str) -> DataFrame:
+    """Fold a positional three-column price feed into its archive, one row per time, the feed winning.
+
+    Rows whose time does not parse are left out rather than archived under a null key.
+    """
+    feed = read_price_feed(spark, feed_path).where(F.col("datestamp").isNotNull())
+    return fold_into_archive(spark, feed, archive_path, ["datestamp"], "datestamp")
+
+
+def fold_trading_rows(spark: SparkSession, rows: DataFrame, archive_path: str) -> DataFrame:
+    """Fold rows of daily trading files (file date, time of day, price, demand) into their archive.
+
+    Each row's time is the file date plus its time of day, early hours on the next
+    day; one row per time is kept, the incoming one winning.
+    """
+    stamped = trading_rows(rows).where(F.col("datestamp").isNotNull()).select("datestamp", "price", "demand")
+    return fold_into_archive(spark, stamped, archive_path, ["datestamp"], "datestamp")
 
 
 def _price_job(spark: SparkSession, base_dir: str, as_of: dt.date, root: str) -> dict[str, DataFrame]:
