@@ -54,7 +54,7 @@ def missing_unit_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.grid_gaps(read_table(spark, base_dir, "unit_scada"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL over the raw unit_scada table; tests run it with DuckDB and compare rows.
 
 # one reading per unit and timestamp: the largest value, NaN treated as missing

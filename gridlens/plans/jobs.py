@@ -344,7 +344,7 @@ def write_report_tables(spark: SparkSession, base_dir: str, as_of: dt.date = PRI
     return spark.createDataFrame(rows, "table_name string, n_rows long")
 
 
-# reference SQL of missing_intervals: 5-minute grid points between each region's first and last
+# SQL statement of missing_intervals: 5-minute grid points between each region's first and last
 # non-intervention reading that have no such reading
 MISSING_INTERVALS_SQL = """
 WITH r AS (SELECT DISTINCT regionid, settlementdate FROM region_dispatch WHERE intervention = 0),
@@ -354,7 +354,7 @@ SELECT g.regionid, g.settlementdate FROM g ANTI JOIN r USING (regionid, settleme
 """
 
 
-# ---------------------------------------------------------------- reference SQL of the jobs' results
+# ---------------------------------------------------------------- SQL statements of the jobs' results
 # Each job returns the rows of one query and writes others; its result is stated by that query's SQL.
 
 DAILY_PRICE_REPORT_SQL = price_plans.PRICE_SUMMARY_SQL

@@ -60,7 +60,7 @@ def stacked_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.stacked(quarterly_notice_counts(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL over the raw market_notices table; tests run it with DuckDB and compare rows.
 
 

@@ -336,7 +336,7 @@ def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE
     return lanes(timeline, now.date())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL over the raw tables at the default report moment (2025-06-30 10:00);
 # tests run it with DuckDB and compare rows with the queries above.
 

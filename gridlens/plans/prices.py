@@ -147,7 +147,7 @@ def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_
     return publish(summary, (root or source_root(spark, base_dir)).rstrip("/"), "price_summary", as_of - dt.timedelta(days=1))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # The same results stated as plain SQL over the raw tables (views named like the
 # tables), at the default report parameters.  Tests run them with DuckDB and
 # compare the rows with the Spark queries above.

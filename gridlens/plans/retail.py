@@ -92,7 +92,7 @@ def order_plan_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.order_columns(flat, ["plan_id", "brand", "brand_name", "display_name"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL over the raw plan_responses and dmo_prices tables; tests run it with DuckDB and compare rows.
 
 # plans of each retailer's pages, read in page order up to the first empty, failed or missing page

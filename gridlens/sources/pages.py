@@ -68,7 +68,7 @@ def extract_futures_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
         F.lit(as_of).alias("quote_date")).where(F.col("region").isNotNull())
 
 
-# reference SQL of extract_file_links over the pages table (prefix https, extension .xlsx)
+# SQL statement of extract_file_links over the pages table (prefix https, extension .xlsx)
 FILE_LINKS_SQL = r"""
 WITH v AS (
   SELECT page_id, unnest(regexp_extract_all(html, '(?:^|[^\w-])href\s*=\s*("[^"]*"|''[^'']*'')', 1)) AS q,
