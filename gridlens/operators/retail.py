@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,11 +72,15 @@ def explode_plan_pages(responses: DataFrame) -> DataFrame:
         ["response_id"])
     pages = used.join(parsed, "response_id").where(F.col("page") >= 1)
     ok = (F.col("status") == 200) & F.coalesce(F.size("plans") > 0, F.lit(False))
-    # pages per retailer are few (plans arrive a thousand to a page), so this window is short
-    w = Window.partitionBy("retailer").orderBy("page")
-    flagged = pages.withColumn("_bad", ~ok | (F.col("page") != F.row_number().over(w)))
+    # The stop page is found on a slim (retailer, page, ok) table, never on rows carrying plans, so a retailer
+    # with a large share of the pages is not gathered into one task.  A page stops the read when it failed or
+    # is empty, or when the page before it is missing (page 1 always has a predecessor).
+    meta = pages.select("retailer", "page", ok.alias("_ok"))
+    follows = meta.select("retailer", (F.col("page") + 1).alias("page"), F.lit(True).alias("_after"))
+    flagged = meta.join(follows, ["retailer", "page"], "left").withColumn(
+        "_bad", ~F.col("_ok") | ((F.col("page") != 1) & F.col("_after").isNull()))
     stop = flagged.groupBy("retailer").agg(F.min(F.when(F.col("_bad"), F.col("page"))).alias("_stop"))
-    read = flagged.join(stop, "retailer").where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
+    read = pages.join(stop, "retailer").where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
     return read.select("retailer", "page", F.posexplode("plans").alias("pos", "plan")).select(
         "retailer", "page", (F.col("pos") + 1).cast("int").alias("pos"), "plan")
 

@@ -225,3 +225,25 @@ def test_plan_collection_round_trip(spark, tmp_path):
     S.write_plan_collection(plans, str(tmp_path / "plans"))
     back = S.read_plan_collection(spark, str(tmp_path / "plans"), schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in plans.collect())
+
+
+def test_plan_pages_stop_at_gap_failure_or_empty(spark):
+    import json
+
+    from gridlens.operators.retail import explode_plan_pages
+
+    # made-up landed plan pages for the test
+    def body(*ids):
+        return json.dumps({"data": {"plans": [{"planId": i, "brand": "b"} for i in ids]}})
+
+    t = dt.datetime(2025, 1, 1)
+    rows = [(1, "gap", 1, 200, t, body("a")), (2, "gap", 2, 200, t, body("b", "c")), (3, "gap", 4, 200, t, body("d")),
+            (4, "nofirst", 2, 200, t, body("e")),
+            (5, "fails", 1, 200, t, body("f")), (6, "fails", 2, 500, t, "oops"), (7, "fails", 3, 200, t, body("g")),
+            (8, "retried", 1, 503, t, "busy"), (9, "retried", 1, 200, t + dt.timedelta(hours=1), body("h")),
+            (10, "empty", 1, 200, t, body()), (11, "empty", 2, 200, t, body("i"))]
+    df = spark.createDataFrame(rows, "response_id long, retailer string, page long, status long, "
+                                     "fetched_at timestamp_ntz, body string")
+    got = sorted((r.retailer, r.page, r.pos, r.plan.planId) for r in explode_plan_pages(df).collect())
+    assert got == [("fails", 1, 1, "f"), ("gap", 1, 1, "a"), ("gap", 2, 1, "b"), ("gap", 2, 2, "c"),
+                   ("retried", 1, 1, "h")]
