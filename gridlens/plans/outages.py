@@ -30,9 +30,9 @@ from gridlens.sources.tables import read_table
 class Outages:
     """The tables of one outage report, each built on first use.
 
-    The fleet, the outage set, the expected returns and the evidence are small
-    (one row per unit) and feed several later lookups, so each is computed once
-    and checkpointed; everything else stays a lazy DataFrame.  A query that needs
+    The outage set and its evidence are small (one row per unit in outage) and
+    feed every later lookup, so each is computed once and checkpointed;
+    everything else stays a lazy DataFrame.  A query that needs
     only the islands never computes the evidence.
     """
 
@@ -47,7 +47,8 @@ class Outages:
 
     @cached_property
     def details(self) -> DataFrame:
-        return materialize(unit_details(self._registry, self.now))
+        # one row per registered unit from a small table: cheaper to re-read than to checkpoint
+        return unit_details(self._registry, self.now)
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -83,7 +84,7 @@ class Outages:
 
     @cached_property
     def expected_return(self) -> DataFrame:
-        return materialize(O.expected_return(self.status, self._pasa, self.now, self.today))
+        return O.expected_return(self.status, self._pasa, self.now, self.today)
 
     @cached_property
     def _evidence(self) -> DataFrame:
@@ -161,7 +162,8 @@ def classify_outage(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAG
 
 def _current(o: Outages, now: dt.datetime, evidence: DataFrame | None = None) -> DataFrame:
     ev = o.evidence() if evidence is None else evidence
-    return O.current_outages(o.status, O.classify(ev), o.expected_return, o.details, now)
+    # the evidence row carries each unit's expected return, so the forecasts are not read again
+    return O.current_outages(o.status, O.classify(ev), ev.select("duid", "expected_return"), o.details, now)
 
 
 def current_outages(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) -> DataFrame:
