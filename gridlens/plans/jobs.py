@@ -22,7 +22,7 @@ from gridlens.operators import flexibility as X
 from gridlens.operators import notices as N
 from gridlens.operators import outages as O
 from gridlens.operators import retail as R
-from gridlens.operators.report import order_notices, order_outages
+from gridlens.operators.report import order_notices, order_outages, order_regions
 from gridlens.plans import buildout as buildout_plans
 from gridlens.plans import flexibility as flexibility_plans
 from gridlens.plans import notices as notice_plans
@@ -319,8 +319,8 @@ def daily_run(spark: SparkSession, base_dir: str, reports: tuple[str, ...] = ("p
     if "outages" in reports:
         now = to_datetime_value(now)
         tables.update(_outage_job(spark, base_dir, now, root))
-        tables["outage_timeline"] = publish(outage_plans.outage_timeline(spark, base_dir, now), root,
-                                            "outage_timeline", now.date())
+        timeline = outage_plans.outage_timeline(spark, base_dir, now, current=tables["current_outages"])
+        tables["outage_timeline"] = publish(timeline, root, "outage_timeline", now.date())
     names = [n for n in (*PRICE_TABLES, *OUTAGE_TABLES) if n in tables]
     # one count per written table: a handful of scalars reach the driver
     rows = [(n, tables[n].count()) for n in names]
@@ -333,12 +333,16 @@ def write_report_tables(spark: SparkSession, base_dir: str, as_of: dt.date = PRI
     as_of, now = to_date_value(as_of), to_datetime_value(now)
     root = _root(spark, root, base_dir)
     day = as_of - ONE_DAY
+    # one detection of the current outages feeds both outage tables
+    report = outage_plans.build(spark, base_dir, now)
+    current = materialize(order_outages(outage_plans.report_current(report, now)))
     tables = {
-        "price_summary": price_plans.price_summary(spark, base_dir, as_of),
+        "price_summary": order_regions(price_plans.summary_from_series(
+            spark, price_plans.load_series(spark, base_dir), as_of), ["measure"]),
         "daily_prices": price_plans.daily_prices(spark, base_dir, as_of),
         "missing_intervals": missing_intervals(spark, base_dir),
-        "current_outages": outage_plans.current_outages(spark, base_dir, now),
-        "outage_totals": outage_plans.outage_totals(spark, base_dir, now),
+        "current_outages": current,
+        "outage_totals": O.totals(current, O.return_to_service(report.status, report.details)),
     }
     rows = [(name, publish(df, root, name, day).count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, n_rows long")

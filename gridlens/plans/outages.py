@@ -166,6 +166,11 @@ def _current(o: Outages, now: dt.datetime, evidence: DataFrame | None = None) ->
     return O.current_outages(o.status, O.classify(ev), ev.select("duid", "expected_return"), o.details, now)
 
 
+def report_current(o: Outages, now: dt.datetime) -> DataFrame:
+    """The current outages of a report built with :func:`build`."""
+    return _current(o, to_datetime_value(now))
+
+
 def current_outages(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW) -> DataFrame:
     """Ongoing fleet outages with name, capacity, type, start date, whether new, expected return and region."""
     now = to_datetime_value(now)
@@ -313,10 +318,15 @@ def _midnight(c: str) -> F.Column:
 
 def outage_timeline(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW,
                     history_end: dt.datetime = HISTORY_END,
-                    lookback_days: int = HISTORY_LOOKBACK_DAYS) -> DataFrame:
-    """Current, future planned and recently finished outages in one table (repeats kept)."""
+                    lookback_days: int = HISTORY_LOOKBACK_DAYS, current: DataFrame | None = None) -> DataFrame:
+    """Current, future planned and recently finished outages in one table (repeats kept).
+
+    ``current`` takes the current outages of a report already computed (a job
+    passes its published table) instead of detecting them again.
+    """
     cols = ["source", "duid", "region", "outage_date", "expected_return", "outage_type"]
-    cur = current_outages(spark, base_dir, now).select(
+    current = current_outages(spark, base_dir, now) if current is None else current
+    cur = current.select(
         F.lit("current").alias("source"), "duid", "region", _midnight("outage_date").alias("outage_date"),
         _midnight("expected_return").alias("expected_return"), "outage_type")
     planned = planned_outage_runs(spark, base_dir, now).select(
