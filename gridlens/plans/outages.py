@@ -60,7 +60,11 @@ class Outages:
 
     @cached_property
     def status(self) -> DataFrame:
-        return materialize(O.latest_outage_status(self.islands, self.recent, self.now))
+        # only units offline in the last day can be in outage: search their 1,000-day history alone,
+        # not the whole fleet's (the unit list is a semi join pushed under the telemetry scan)
+        offline_units = self.details.join(self.recent, "duid", "left_semi")
+        runs = O.offline_islands(self._scada, offline_units, self.now)
+        return materialize(O.latest_outage_status(runs, self.recent, self.now))
 
     @cached_property
     def readings(self) -> DataFrame:
