@@ -267,14 +267,15 @@ def export_unit_history(spark: SparkSession, base_dir: str, since: dt.date = dt.
                         root: str | None = None) -> DataFrame:
     """Write each unit's readings since ``since`` to its own folder in one pass, and return them.
 
-    Rows are spread by (unit, day) before the write, so a unit with a large share
-    of the rows is written by many tasks into its one folder.
+    The rows are rebalanced on the unit before the write: adaptive execution
+    packs small units together and splits a unit with a large share of the rows
+    over several tasks, so every folder gets a few files of the advisory
+    partition size instead of one tiny file per unit and day.
     """
     root = _root(spark, root, base_dir)
     path = f"{root}/unit_history"
     rows = read_table(spark, base_dir, "unit_scada").where(F.col("settlementdate") >= F.lit(since).cast("timestamp_ntz"))
-    (rows.repartition("duid", F.to_date("settlementdate")).write.mode("overwrite")
-     .partitionBy("duid").parquet(path))
+    rows.hint("rebalance", "duid").write.mode("overwrite").partitionBy("duid").parquet(path)
     return spark.read.schema("settlementdate timestamp_ntz, scadavalue double, duid string").parquet(path).select(
         "duid", "settlementdate", "scadavalue")
 
