@@ -305,3 +305,9 @@ UNION ALL
 SELECT 'peak', DATE '2025-01-01', DATE '2025-07-01', region, round_even(peak, 2)
 FROM ({PEAK_DEMAND_SQL.replace("2025-06-01 00:00:00", "2025-01-01 00:00:00")})
 """
+
+# time-weighted price over June 2025: readings moved back two hours, every reading weighing the same
+TIME_WEIGHTED_PRICE_SQL = _vwa_sql(
+    "settlementdate > TIMESTAMP '2025-06-01 00:00:00' AND settlementdate <= TIMESTAMP '2025-07-01 00:00:00'", ""
+).replace(f"WITH p AS ({PRICE_SERIES_SQL})", f"""WITH p AS (SELECT settlementdate - INTERVAL 120 MINUTE AS settlementdate,
+                  region, price, 1.0 AS demand FROM ({PRICE_SERIES_SQL}))""")
