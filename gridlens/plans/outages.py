@@ -719,3 +719,18 @@ SELECT br.duid, s.outage_start, s.outage_end, s.status AS current_status, br.mw_
 FROM br JOIN fa USING (duid) JOIN ft USING (duid) JOIN s USING (duid)
 LEFT JOIN tg USING (duid) LEFT JOIN bd USING (duid) LEFT JOIN x USING (duid) LEFT JOIN ud USING (duid)
 """
+
+# the outage timeline in chart lanes, bars cut at 16 July 2025 (sixteen days after the report day)
+TIMELINE_LANES_SQL = f"""
+WITH t AS ({OUTAGE_TIMELINE_SQL}),
+l AS (SELECT *, CASE WHEN expected_return IS NULL THEN NULL
+                     ELSE least(CAST(expected_return AS DATE), DATE '2025-07-16') END AS bar_end
+      FROM t)
+SELECT source, duid, region, outage_date, expected_return, outage_type,
+       CAST(count(*) OVER () - row_number() OVER (ORDER BY region NULLS FIRST, duid NULLS FIRST,
+            outage_date NULLS FIRST, expected_return NULLS FIRST, outage_type NULLS FIRST, source NULLS FIRST) + 1
+            AS INTEGER) AS lane,
+       CAST(dense_rank() OVER (ORDER BY duid DESC NULLS LAST) AS INTEGER) AS unit_lane,
+       bar_end, CAST(date_diff('day', CAST(outage_date AS DATE), bar_end) AS INTEGER) AS width_days
+FROM l
+"""

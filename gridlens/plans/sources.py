@@ -31,3 +31,14 @@ def extract_file_links(spark: SparkSession, base_dir: str, prefix: str = "https"
                        extension: str = ".xlsx") -> DataFrame:
     """Links to ``extension`` files starting with ``prefix`` in every landed page, in page order."""
     return G.extract_file_links(read_table(spark, base_dir, "pages"), prefix, extension)
+
+
+# telemetry of the coal fleet (register as of 2025-06-30 10:00) over the thirty days before that moment
+READ_MARKET_TABLE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM unit_registry WHERE effectivedate <= TIMESTAMP '2025-06-30 10:00:00'),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duid ORDER BY effectivedate DESC, versionno DESC) AS rn
+                       FROM r) WHERE rn = 1 AND fuel_type = 'Coal')
+SELECT settlementdate, duid, scadavalue FROM unit_scada
+WHERE duid IN (SELECT duid FROM cur)
+  AND settlementdate > TIMESTAMP '2025-05-31 10:00:00' AND settlementdate <= TIMESTAMP '2025-06-30 10:00:00'
+"""

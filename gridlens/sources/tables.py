@@ -113,5 +113,5 @@ def read_market_table(spark: SparkSession, base_dir: str, name: str, units=None,
     if units is None:
         return df
     if isinstance(units, DataFrame):
-        return df.join(units.select(unit_col).distinct(), unit_col, "left_semi")
+        return df.join(units.select(unit_col).distinct(), unit_col, "left_semi").select(*df.columns)
     return df.where(F.col(unit_col).isin(list(units)))
