@@ -88,3 +88,32 @@ def test_merge_by_key_is_idempotent(spark, old, new):
     rows = sorted(tuple(r) for r in once.collect())
     assert rows == sorted(tuple(r) for r in twice.collect())
     assert len(rows) == len({(u, m) for u, m, _ in old + new})
+
+
+# rows per key spread over several days so that neighbours cross day buckets: (key, minutes after T0, value)
+SPREAD = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 3 * 24 * 12).map(lambda k: k * 5),
+                            st.one_of(st.none(), st.integers(-3, 3).map(float))),
+                  min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+@SETTINGS
+@given(rows=SPREAD, parts=st.integers(1, 4))
+def test_sequence_context_equals_single_window_scan(spark, rows, parts):
+    from gridlens.operators.sequences import sequence_context
+
+    df = _frame(spark, rows, parts)
+    ctx = sequence_context(df, ["duid"], ["settlementdate"], F.to_date("settlementdate"), columns=["scadavalue"],
+                           lags=[1, 2], leads=[3], running=["scadavalue"])
+    got = {(r.duid, r.settlementdate): (r.scadavalue__lag1, r.scadavalue__lag2, r.scadavalue__lead3,
+                                        r.scadavalue__cum, r._is_first, r._is_last) for r in ctx.collect()}
+    want = {}
+    for unit in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == unit), key=lambda r: r[1])
+        vals = [v for _, _, v in seq]
+        total = 0.0
+        for i, (_, minute, v) in enumerate(seq):
+            total += v or 0.0
+            want[(unit, T0 + dt.timedelta(minutes=minute))] = (
+                vals[i - 1] if i >= 1 else None, vals[i - 2] if i >= 2 else None,
+                vals[i + 3] if i + 3 < len(vals) else None, total, i == 0, i == len(seq) - 1)
+    assert got == want
