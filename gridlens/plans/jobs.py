@@ -393,3 +393,10 @@ DAILY_RUN_SQL = "\nUNION ALL\n".join(
         ("outage_report_rows", outage_plans.OUTAGE_REPORT_ROWS_SQL),
         ("outage_totals", outage_plans.OUTAGE_TOTALS_SQL), ("return_to_service", outage_plans.RETURN_TO_SERVICE_SQL),
         ("outage_timeline", outage_plans.OUTAGE_TIMELINE_SQL)))
+
+# the five headline report tables and their row counts
+WRITE_REPORT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in (
+        ("price_summary", price_plans.PRICE_SUMMARY_SQL), ("daily_prices", price_plans.DAILY_PRICES_SQL),
+        ("missing_intervals", MISSING_INTERVALS_SQL), ("current_outages", outage_plans.CURRENT_OUTAGES_SQL),
+        ("outage_totals", outage_plans.OUTAGE_TOTALS_SQL)))
