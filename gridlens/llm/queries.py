@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import benchmark_index, conversations, curve_shards, line_frequency, mixing, sketch_dedup
+from gridlens.llm import benchmark_index, conversations, curve_shards, language_id, license_scan, line_frequency, mixing, secret_scan, sketch_dedup, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -48,3 +48,36 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         benchmark_index.contaminated().alias("contaminated"), "spans",
     )
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from training."""
+    docs = read(spark, base_dir, "documents")
+    held_out = language_id.in_fold(5, 0)
+    found = language_id.identify(docs, docs.where(~held_out))
+    return found.withColumn("held_out", held_out)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calibrated toxicity of every document; a third of the documents is held out from training."""
+    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
+    held_out = language_id.in_fold(3, 1)
+    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
+    return toxicity.score_toxicity(docs, labelled).withColumn("held_out", held_out)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, all spans, and a digest of the pattern spans."""
+    rows = secret_scan.find_secrets(read(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return rows.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"), count("novel").alias("n_novel"),
+    )
+
+
+def license_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in every document and the family of the surest one."""
+    return license_scan.find_licenses(read(spark, base_dir, "documents"))
