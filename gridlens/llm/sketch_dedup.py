@@ -5,9 +5,10 @@ of the set on an exponential scale, truncated to a whole register value.  Sketch
 bands of registers bring candidates together, the likelihood of the register comparison estimates their similarity, and the
 full sets confirm each link.
 
-Groups of copies can be huge, so a bucket never emits its pairs.  Equal sets become one node first.  Each round then compares
-the members of a bucket with a few seeded leaders and merges what is linked; only buckets whose members lie in several
-components go on.  When a round finds no new link, the remaining pairs between components of a bucket are compared.
+Groups of copies can be huge, so a group never emits its pairs.  Equal sets become one node first.  Documents that buckets
+connect form a cluster, whose members are compared with its centre: the one that shares most buckets with others, which is
+the text that edited copies lie around.  Members that do not belong to the centre are then compared with the whole cluster,
+block by block, with matrix products over the full sets, so that no link inside a cluster is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from gridlens.llm.words import shingles
 BANDS, BAND_WIDTH = 22, 5
 REGISTERS = BANDS * BAND_WIDTH
 BASE, RATE, TOP = 1.001, 20.0, 65535
-LEADERS = 3
+#: Rows on either side of one block of comparisons, and shingles taken at once.
+BLOCK_ROWS, BLOCK_SHINGLES = 512, 8192
+#: Candidates up to which their sketches may be broadcast (250 bytes each).
+SKETCH_ROWS = 100_000
 _rng = np.random.default_rng(20)
 _FLIPS = _rng.integers(0, 2**63, REGISTERS, np.uint64)[:, None]
 _FACTORS = _rng.integers(0, 2**63, REGISTERS, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -79,27 +83,64 @@ def _likely(threshold: float):
     return keep
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """``id, root`` for every node of the edges ``a, b``: the smallest node it can reach.
-
-    Alternates linking each node's larger neighbours, then its smaller ones, to its smallest neighbour until nothing changes;
-    every step is an aggregate and a join, and each pass is written to the shared folder.
+def _membership(items: list[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the known hashes in a list of sets."""
+    flat = np.concatenate(items)
+    rows = np.repeat(np.arange(len(items)), [len(i) for i in items])
+    at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
+    found = known[at] == flat
+    return rows[found], at[found]
+
+
+def shared_counts(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of the first list with every set of the second."""
+    known = np.intersect1d(np.unique(np.concatenate(first)), np.unique(np.concatenate(second)), assume_unique=True)
+    counts = np.zeros((len(first), len(second)), np.float32)
+    sides = [_membership(items, known) for items in (first, second)] if len(known) else []
+    for start in range(0, len(known), BLOCK_SHINGLES):
+        parts = []
+        for items, (rows, columns) in zip((first, second), sides):
+            here = (columns >= start) & (columns < start + BLOCK_SHINGLES)
+            part = np.zeros((len(items), min(BLOCK_SHINGLES, len(known) - start)), np.float32)
+            part[rows[here], columns[here] - start] = 1
+            parts.append(part)
+        counts += parts[0] @ parts[1].T
+    return counts
+
+
+def _block_links(percent: int):
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        asking, asked = block[block["asks"]], block[~block["asks"]]
+        if asking.empty or asked.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        shared = shared_counts(asking["items"].tolist(), asked["items"].tolist())
+        sizes = [side["items"].str.len().to_numpy() for side in (asking, asked)]
+        linked = 100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared)
+        linked &= asking["root"].to_numpy()[:, None] != asked["root"].to_numpy()[None, :]
+        one, two = np.nonzero(linked)
+        found = pd.DataFrame({"a": asking["id"].to_numpy()[one], "b": asked["id"].to_numpy()[two], "root": asked["root"].to_numpy()[two]})
+        return found.drop_duplicates(["a", "root"])[["a", "b"]]  # one link into each component is enough
+
+    return compare
+
+
+def merge_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """``id, root`` for the nodes that are not their component's smallest, after adding the links ``a, b``.
+
+    Links between different roots hang the larger root below the smallest one it meets, until none is left.
     """
-    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
-    mark = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        larger = saved(larger, "edges")
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        joined = larger.join(least, "a")
-        edges = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").union(least.select("a", "low")).distinct()
-        edges = saved(edges, "edges")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == mark:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        mark = state
+        known = small(roots)
+        root = lambda end: F.coalesce(F.col(f"root_{end}"), F.col(end))
+        side = lambda end: known.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+        ends = links.join(side("a"), "a", "left").join(side("b"), "b", "left").select(root("a").alias("a"), root("b").alias("b"))
+        hung = ends.where("a != b").groupBy(F.greatest("a", "b").alias("id")).agg(F.min(F.least("a", "b")).alias("root"))
+        hung = saved(hung, "hung-roots")
+        if hung.isEmpty():
+            return roots
+        above = small(hung).select(F.col("id").alias("root"), F.col("root").alias("above"))
+        moved = roots.union(hung).join(above, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
+        roots = saved(moved.groupBy("id").agg(F.min("root").alias("root")), "roots")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,8 +152,9 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     margin = 6 * (similarity * (1 - similarity) / REGISTERS) ** 0.5 + 0.02
     likely = small(saved(sized.mapInPandas(_likely(similarity - margin), "a long, b long"), "likely-pairs"))
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")).join(likely, "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b")
+    right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")).join(likely.select("b"), "b", "left_semi")
     shared = F.size(F.array_intersect("items_a", "items_b"))
+    both = left.join(right, "b")
     return both.where(100 * shared >= percent * (F.size("items_a") + F.size("items_b") - shared)).select("a", "b")
 
 
@@ -133,38 +175,35 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     width = 2 * BAND_WIDTH
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)])
     bands = nodes.select("id", F.explode(bands).alias("band"))
-    shared = small(saved(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands"))
-    members = saved(bands.join(shared, "band", "left_semi"), "band-members")
-    candidates = small(saved(members.select(F.col("id").alias("doc_id")).distinct(), "candidates"))
-    sets = saved(rows_with_id(docs, candidates).mapInPandas(_shingle_sets, "id long, items array<long>"), "shingle-sets")
-
-    links = None
-    roots = candidates.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
-    step, exhaustive = 0, False
-    while True:
-        placed = members.join(small(roots), "id")
-        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-        placed = saved(placed.join(small(saved(split, "open-bands")), "band", "left_semi"), "open-members")
-        if exhaustive:
-            others = placed.select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
-            pairs = placed.withColumnRenamed("id", "a").join(others, "band").where("root < root_b")
-        else:
-            leaders = [F.min(F.struct(F.xxhash64(F.lit(step * LEADERS + i), "id"), "id", "root")).alias(f"l{i}") for i in range(LEADERS)]
-            leaders = placed.groupBy("band").agg(*leaders).select("band", F.explode(F.array(*[F.col(f"l{i}") for i in range(LEADERS)])).alias("l"))
-            leaders = small(saved(leaders.select("band", F.col("l.id").alias("b"), F.col("l.root").alias("root_b")).distinct(), "leaders"))
-            pairs = placed.withColumnRenamed("id", "a").join(leaders, "band").where("root != root_b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        found = saved(_confirmed(pairs, nodes, sets, percent), "links")
-        new = found.count()
-        if new:
-            links = found if links is None else links.union(found)
-            joined = saved(connected(links), "components").withColumnRenamed("id", "_id").withColumnRenamed("root", "_root")
-            roots = candidates.join(small(joined), F.col("doc_id") == F.col("_id"), "left")
-            roots = saved(roots.select(F.col("doc_id").alias("id"), F.coalesce("_root", "doc_id").alias("root")), "roots")
-        if exhaustive:
-            break
-        exhaustive = not new
-        step += 1
+    shared = small(saved(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands"))
+    members = saved(bands.join(shared, "band"), "band-members")
+    company = small(saved(members.groupBy("id").agg(F.sum("n").alias("company")), "candidates"))
+    sets = rows_with_id(docs, company.select(F.col("id").alias("doc_id")))
+    sets = saved(sets.mapInPandas(_shingle_sets, "id long, items array<long>"), "shingle-sets")
+    sketched = small(saved(nodes.join(company.select("id"), "id", "left_semi"), "candidate-sketches"), SKETCH_ROWS)
+
+    none = company.select("id", F.col("id").alias("root")).limit(0)
+    stars = members.groupBy("band").agg(F.min("id").alias("b"))
+    stars = saved(members.join(stars, "band").select(F.col("id").alias("a"), "b").where("a != b").distinct(), "bucket-stars")
+    with_root = lambda roots: company.join(small(roots), "id", "left").select("id", "company", F.coalesce("root", "id").alias("root"))
+    clusters = with_root(merge_roots(stars, none)).withColumnRenamed("root", "cluster")
+    centres = clusters.groupBy("cluster").agg(F.max(F.struct("company", "id"))["id"].alias("centre"), F.count("*").alias("size"))
+    clusters = small(saved(clusters.join(small(saved(centres, "centres")), "cluster").drop("company"), "clusters"))
+    pairs = clusters.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    roots = merge_roots(saved(_confirmed(pairs, sketched, sets, percent), "links"), none)
+
+    placed = clusters.where("size > 2").join(with_root(roots).drop("company"), "id")
+    centre_roots = placed.where("id = centre").select("cluster", F.col("root").alias("centre_root"))
+    placed = saved(placed.join(centre_roots, "cluster").withColumn("rest", F.col("root") != F.col("centre_root")), "placed")
+    rests = placed.where("rest").groupBy("cluster").agg(F.count("*").alias("n_rest"))
+    placed = placed.join(small(saved(rests, "rests")), "cluster")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
+    block = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    asking = placed.where("rest").select("id", "root", "cluster", F.lit(True).alias("asks"), block("n_rest").alias("i"), each("size").alias("j"))
+    asked = placed.select("id", "root", "cluster", F.lit(False).alias("asks"), each("n_rest").alias("i"), block("size").alias("j"))
+    compared = sets.join(small(saved(asking.union(asked), "blocks")), "id").groupBy("cluster", "i", "j")
+    roots = merge_roots(saved(compared.applyInPandas(_block_links(percent), "a long, b long"), "block-links"), roots)
     grouped = nodes.join(small(roots), "id", "left").select(*keys, F.coalesce("root", "id").alias("component"))
     return (
         sketches.drop("sketch").join(grouped, keys, "left")

@@ -42,31 +42,33 @@ def _stem(word: str) -> str:
 
 
 def _learned_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words with the word before them in toxic texts, and words alone in others; each once per text."""
+    """Texts of both kinds that hold each word or stem, and for toxic texts also each with the word before it."""
     for batch in batches:
-        toxic, other = Counter(), Counter()
+        held = {0: Counter(), 1: Counter()}
+        followed: set[tuple[str, str]] = set()
         for text, label in zip(batch["text"], batch["toxic"]):
             words = _WORD.findall((text or "").lower())
+            held[label].update({*words, *map(_stem, words)})
             if label:
-                toxic.update({*zip(words, ["", *words]), *zip(map(_stem, words), ["", *words])})
-            else:
-                other.update({*words, *map(_stem, words)})
-        rows = [(w, b, n, 0) for (w, b), n in toxic.items()] + [(w, None, 0, n) for w, n in other.items()]
+                followed.update(zip(words, ["", *words]))
+                followed.update(zip(map(_stem, words), ["", *words]))
+        rows = [(w, None, held[1][w], held[0][w]) for w in held[0] | held[1]] + [(w, before, 0, 0) for w, before in followed]
         yield pd.DataFrame(rows, columns=["word", "before", "toxic", "other"])
 
 
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
     """Up to ``size`` words and stems (with a hyphen) typical of toxic texts.
 
-    Copies of a toxic text would lift all its words.  A word therefore counts by the different words before it.
+    They are at least 20 times as common in toxic texts.  Copies of one toxic text would lift all its words, so a word must
+    also follow five different words.
     """
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    pairs = labelled.select("text", "toxic").mapInPandas(_learned_words, "word string, before string, toxic long, other long")
-    pairs = pairs.groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    words = pairs.groupBy("word").agg(F.sum((F.col("toxic") > 0).cast("int")).alias("spread"), F.sum("other").alias("other"))
-    rate = (F.col("spread") / max(totals.get(1, 0), 1)) / ((F.col("other") + 1) / max(totals.get(0, 0), 1))
-    words = words.where("spread >= 5").withColumn("rate", rate).where("rate >= 8")
-    return [r["word"] for r in words.orderBy(F.desc("spread"), "word").limit(size).collect()]
+    rows = labelled.select("text", "toxic").mapInPandas(_learned_words, "word string, before string, toxic long, other long")
+    rows = rows.groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    words = rows.groupBy("word").agg(F.count("before").alias("spread"), F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    rate = (F.col("toxic") / max(totals.get(1, 0), 1)) / ((F.col("other") + 1) / max(totals.get(0, 0), 1))
+    words = words.where("spread >= 5").where(rate >= 20)
+    return [r["word"] for r in words.orderBy(F.desc("toxic"), "word").limit(size).collect()]
 
 
 def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
