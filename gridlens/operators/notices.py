@@ -121,6 +121,30 @@ def tag_region(notices: DataFrame) -> DataFrame:
         "region_tag")).dropDuplicates(["noticeid"])
 
 
+# topics of the notice browser besides reserve shortfalls, by text in the headline
+TOPICS = {
+    "MSL": ("minimum system load", "msl"),
+    "RERT": ("reliability and emergency reserve trader", "rert"),
+    "PSS": ("power system security", "system strength"),
+}
+TOPIC_ACTIONS = [("Cancellation", ("cancellation",)), ("Forecast", ("forecast",)), ("Direction", ("direction",))]
+
+
+def notice_topics(notices: DataFrame) -> DataFrame:
+    """One row per notice and topic it concerns, with the action and region that the topic's tags give."""
+    head = F.col("externalreference")
+    general = first_match(head, TOPIC_ACTIONS, "N/A")
+    actions = {"MSL": general, "RERT": general, "PSS": first_match(head, DIRECTION_TAGS, "N/A")}
+    found = [F.when(first_match(head, LEVEL_TAGS, "N/A") != "N/A",
+                    F.struct(F.lit("LOR").alias("topic"), first_match(head, ACTION_TAGS, "N/A").alias("action")))]
+    found += [F.when(contains_any(head, words), F.struct(F.lit(topic).alias("topic"), actions[topic].alias("action")))
+              for topic, words in TOPICS.items()]
+    rows = notices.dropDuplicates(["noticeid"]).select(
+        "noticeid", "effectivedate", first_match(F.col("reason"), BODY_REGIONS, "N/A").alias("region"),
+        F.explode(F.array_compact(F.array(*found))).alias("t"))
+    return rows.select("noticeid", "t.topic", "effectivedate", "t.action", "region")
+
+
 def tag_table(notices: DataFrame) -> DataFrame:
     """Distinct complete notices with all four tags."""
     complete = notices.distinct().na.drop(how="any")

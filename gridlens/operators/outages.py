@@ -28,6 +28,10 @@ OFFLINE_MW = 5.0
 # ------------------------------------------------------------------ detection
 
 
+# Time of the day before from which an outage counts as new.
+NEW_FROM = dt.time(10, 0)
+
+
 def recently_offline(scada: DataFrame, units: DataFrame, day: dt.date, now: dt.datetime,
                      threshold: float = OFFLINE_MW) -> DataFrame:
     """Units with a reading under ``threshold`` in ``(day - 24 h, now]``."""
@@ -69,8 +73,14 @@ def latest_outage_status(runs: DataFrame, recent: DataFrame, now: dt.datetime,
 # ------------------------------------------------------------------ evidence
 
 
+def _earliest_start(outages: DataFrame, default: dt.datetime = dt.datetime(9999, 1, 1)) -> dt.datetime:
+    """First outage start of the small outage table: the lower time bound of every scan for evidence."""
+    return outages.agg(F.min("outage_start")).first()[0] or default
+
+
 def boundary_readings(outages: DataFrame, scada: DataFrame, now: dt.datetime, interval_minutes: int = 5) -> DataFrame:
     """Output just before (at ``outage_start``) and just after (two intervals later) the first offline reading."""
+    scada = scada.where(F.col("settlementdate") >= ts_lit(_earliest_start(outages, now)))
     probes = outages.select("duid", "outage_start", F.explode(F.array(
         F.struct(F.lit("prev").alias("which"), F.col("outage_start").alias("ts")),
         F.struct(F.lit("next").alias("which"), plus_minutes("outage_start", 2 * interval_minutes).alias("ts")),
@@ -92,6 +102,7 @@ def target_at_start(outages: DataFrame, dispatch: DataFrame) -> DataFrame:
     The binding run of an interval depends on all units, so dispatch is first cut
     to the outage-start intervals (a semi join against the small outage table).
     """
+    dispatch = dispatch.where(F.col("settlementdate") >= ts_lit(_earliest_start(outages)))
     starts = outages.select(F.col("outage_start").alias("settlementdate")).distinct()
     rows = D.effective_dispatch(dispatch.join(starts, "settlementdate", "left_semi"))
     hits = rows.select("duid", F.col("settlementdate").alias("outage_start"), "totalcleared")
@@ -102,7 +113,9 @@ def target_at_start(outages: DataFrame, dispatch: DataFrame) -> DataFrame:
 def bid_at_start(outages: DataFrame, day_offers: DataFrame, bidtype: str = "ENERGY") -> DataFrame:
     """The day offer in force at each outage's start: latest offer of its trading day made by then."""
     o = outages.select("duid", "outage_start", trading_day("outage_start").alias("_td"))
-    offers = day_offers.where(F.col("bidtype") == bidtype).select(
+    # A trading day starts four hours into the calendar day.
+    first_day = _earliest_start(outages).date() - dt.timedelta(days=1)
+    offers = day_offers.where((F.col("bidtype") == bidtype) & (F.col("settlementdate") >= F.lit(first_day))).select(
         "duid", F.col("settlementdate").alias("_td"), "offerdate", "rebidexplanation", "rebid_category")
     j = o.join(offers, ["duid", "_td"], "left").where(
         F.col("offerdate").isNull() | (F.col("offerdate") <= F.col("outage_start")))
@@ -222,8 +235,11 @@ def classify(ev: DataFrame, default: str = "Unclear") -> DataFrame:
 
 def current_outages(status: DataFrame, types: DataFrame, ret: DataFrame, details: DataFrame,
                     now: dt.datetime) -> DataFrame:
-    """Ongoing classified outages with name, capacity, type, start date, whether existing, return and region."""
-    cutoff = now - dt.timedelta(hours=24)
+    """Ongoing classified outages with name, capacity, type, start date, whether existing, return and region.
+
+    An outage is new if it began at or after 10:00 of the day before, whatever the hour of ``now``.
+    """
+    cutoff = dt.datetime.combine(now.date() - dt.timedelta(days=1), NEW_FROM)
     j = (types.join(status.where(F.col("status") == "ONGOING"), "duid")
          .join(details, "duid", "left").join(ret, "duid", "left"))
     return j.select("duid", "name", "capacity", "outage_type", F.to_date("outage_start").alias("outage_date"),

@@ -233,16 +233,16 @@ def load_profile(usage: DataFrame, key: str = "distributor", values: str = "usag
     """Expand one array of 48 half-hour usage values per distributor into one row per half hour.
 
     Slot ``i`` (0-based) runs from ``i/2`` to ``(i+1)/2`` hours; the last slot ends
-    at 24 rather than 0 so that hours sort and subtract naturally.  Arrays of any
-    other length are rejected row by row (null ``usage``), not truncated.
+    at 24 rather than 0 so that hours sort and subtract naturally.  An array of any
+    other length gives one row with null slot and usage, so that it can be traced.
     """
     ok = F.size(values) == PROFILE_SLOTS
-    rows = usage.select(key, F.posexplode(F.when(ok, F.col(values))).alias("slot", "usage"))
-    start_min = F.col("slot") * 30
+    rows = usage.select(key, F.posexplode_outer(F.when(ok, F.col(values))).alias("slot", "usage"))
+    start_min, known = F.col("slot") * 30, F.col("slot").isNotNull()
     return rows.select(
         key, F.col("slot").cast("int").alias("slot"),
-        F.format_string("%02d:%02d:00", (start_min / 60).cast("int"), start_min % 60).alias("time_start"),
-        F.format_string("%02d:%02d:00", (((start_min + 30) / 60).cast("int")) % 24, (start_min + 30) % 60)
+        F.when(known, F.format_string("%02d:%02d:00", (start_min / 60).cast("int"), start_min % 60)).alias("time_start"),
+        F.when(known, F.format_string("%02d:%02d:00", (((start_min + 30) / 60).cast("int")) % 24, (start_min + 30) % 60))
         .alias("time_end"),
         (start_min / 60.0).alias("start_hour"),
         ((start_min + 30) / 60.0).alias("end_hour"),

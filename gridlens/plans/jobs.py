@@ -67,13 +67,12 @@ def fold_into_archive(spark: SparkSession, incoming: DataFrame, path: str, keys:
     """
     cols = incoming.columns
     incoming = incoming.withColumn("month", F.date_format(time_col, "yyyy-MM"))
+    # The first load folds into an empty archive, so repeats within one feed go as well.
+    existing = incoming.limit(0)
     if path_exists(spark, path):
         touched = incoming.select("month").distinct()
-        existing = spark.read.parquet(path).join(touched, "month", "left_semi")
-        merged = A.merge_by_key(existing.select(*cols, "month"), incoming, keys)
-    else:
-        merged = incoming
-    replace_partitions(spark, merged, path, "month")
+        existing = spark.read.parquet(path).join(touched, "month", "left_semi").select(*cols, "month")
+    replace_partitions(spark, A.merge_by_key(existing, incoming, keys), path, "month")
     return spark.read.parquet(path).select(*cols)
 
 
@@ -235,16 +234,22 @@ def notice_tag_table(spark: SparkSession, base_dir: str, root: str | None = None
     path = f"{root}/notice_tags"
     incoming = read_table(spark, base_dir, "market_notices")
     cols = incoming.columns
+    tagged = N.tag_table(incoming)
     if path_exists(spark, path):
-        merged = A.merge_distinct(spark.read.parquet(path).select(*cols), incoming)
-        tagged = N.tag_table(merged).withColumn("part", F.lit("all"))
-        replace_partitions(spark, tagged, path + "_parts", "part")
-        spark.read.parquet(path + "_parts").drop("part").write.mode("overwrite").parquet(path)
-    else:
-        N.tag_table(incoming).write.mode("overwrite").parquet(path)
+        tagged = tagged.join(spark.read.parquet(path).select(*cols), cols, "left_anti")
+    # Only new rows are appended, so a run that stops halfway loses no earlier batch.
+    tagged.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
+def notice_browser(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write every notice under each topic it concerns, one folder per topic, and return the table."""
+    path = f"{_root(spark, root, base_dir)}/notice_browser"
+    topics = N.notice_topics(read_table(spark, base_dir, "market_notices"))
+    topics.write.mode("overwrite").partitionBy("topic").parquet(path)
+    return spark.read.schema(topics.schema).parquet(path).select(*topics.columns)
+
+
 # ------------------------------------------------------------------ flexibility and build-out
 
 
@@ -290,6 +295,18 @@ def buildout_report(spark: SparkSession, base_dir: str, root: str | None = None)
     return B.buildout_rates(operating, RATES_FROM, RATES_TO)
 
 
+ROOFTOP_CUTOFFS = (dt.date(2022, 5, 1), dt.date(2022, 9, 1))
+
+
+def rooftop_solar_report(spark: SparkSession, base_dir: str, upto: dt.date = RATES_TO, root: str | None = None) -> DataFrame:
+    """Write the yearly megawatts of three technologies and return rooftop solar's figures per period."""
+    projects = read_table(spark, base_dir, "generation_projects")
+    systems = B.rooftop_systems(projects, upto)
+    B.yearly_megawatts(systems, B.operating_projects(projects)).write.mode("overwrite").parquet(
+        f"{_root(spark, root, base_dir)}/buildout/yearly_megawatts")
+    return B.rooftop_periods(systems, ROOFTOP_CUTOFFS, upto)
+
+
 def plan_comparison_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Collect landed plans, write the plan collection as JSON, and compare simple plans with the benchmark."""
     root = _root(spark, root, base_dir)

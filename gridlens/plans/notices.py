@@ -164,3 +164,18 @@ o AS (SELECT *, CASE level WHEN 'LRC' THEN 0 WHEN 'LOR1' THEN 1 WHEN 'LOR2' THEN
 SELECT quarter, level, sum(n) OVER w - n AS floor, sum(n) OVER w AS ceiling
 FROM o WINDOW w AS (PARTITION BY quarter ORDER BY ord ROWS UNBOUNDED PRECEDING)
 """
+
+# every notice under each topic it concerns
+NOTICE_BROWSER_SQL = f"""
+WITH n AS (SELECT DISTINCT noticeid, effectivedate, lower(externalreference) AS l FROM market_notices),
+t AS (SELECT noticeid, 'LOR' AS topic, action FROM ({TAG_LOR_SQL}) WHERE level <> 'N/A'
+      UNION ALL
+      SELECT noticeid, topic, CASE WHEN contains(l, 'cancellation') THEN 'Cancellation' WHEN contains(l, 'forecast') THEN 'Forecast'
+                                   WHEN contains(l, 'direction') THEN 'Direction' ELSE 'N/A' END
+      FROM n JOIN (VALUES ('MSL', 'minimum system load|msl'), ('RERT', 'reliability and emergency reserve trader|rert')) w(topic, words)
+      ON regexp_matches(l, words)
+      UNION ALL
+      SELECT noticeid, 'PSS', direction_tag FROM n JOIN ({TAG_DIRECTION_SQL}) USING (noticeid)
+      WHERE regexp_matches(l, 'power system security|system strength'))
+SELECT noticeid, topic, effectivedate, action, region_tag AS region FROM t JOIN n USING (noticeid) JOIN ({TAG_REGION_SQL}) USING (noticeid)
+"""

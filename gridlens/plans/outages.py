@@ -321,13 +321,15 @@ def _midnight(c: str) -> F.Column:
 
 
 def outage_timeline(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW,
-                    history_end: dt.datetime = HISTORY_END,
+                    history_end: dt.datetime | None = None,
                     lookback_days: int = HISTORY_LOOKBACK_DAYS, current: DataFrame | None = None) -> DataFrame:
     """Current, future planned and recently finished outages in one table (repeats kept).
 
+    The history ends at ``history_end``, by default the midnight at which the day of ``now`` began.
     ``current`` takes the current outages of a report already computed (a job
     passes its published table) instead of detecting them again.
     """
+    history_end = history_end or dt.datetime.combine(to_datetime_value(now).date(), dt.time())
     cols = ["source", "duid", "region", "outage_date", "expected_return", "outage_type"]
     current = current_outages(spark, base_dir, now) if current is None else current
     cur = current.select(
@@ -342,7 +344,7 @@ def outage_timeline(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAG
 
 
 def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE_NOW,
-                   history_end: dt.datetime = HISTORY_END,
+                   history_end: dt.datetime | None = None,
                    lookback_days: int = HISTORY_LOOKBACK_DAYS) -> DataFrame:
     """The outage timeline laid out in chart lanes, bars cut sixteen days after today."""
     from gridlens.operators.timeline import timeline_lanes as lanes

@@ -135,6 +135,16 @@ def summary_from_series(spark: SparkSession, series: DataFrame, as_of: dt.date)
     return prices.unionByName(peaks)
 
 
+def smoothed_price_report(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+    """The period prices beside the same measures with demand averaged over neighbouring readings."""
+    as_of = to_date_value(as_of)
+    series = load_series(spark, base_dir)
+    smoothed = ops.smooth_demand(series).withColumn("demand", F.col("smoothed_demand")).drop("smoothed_demand")
+    plain = summary_from_series(spark, series, as_of).select("measure", "region", "value")
+    return plain.join(summary_from_series(spark, smoothed, as_of).select(
+        "measure", "region", F.col("value").alias("smoothed_value")), ["measure", "region"], "left")
+
+
 def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF, root: str | None = None) -> DataFrame:
     """The daily report's table of period prices per region and market.
 

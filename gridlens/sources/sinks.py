@@ -48,10 +48,8 @@ def publish(df: DataFrame, root: str, name: str, report_date: dt.date) -> DataFr
 
     Returns the published rows read back (lineage starts at the written table).
     """
-    path = report_path(root, name)
-    (df.withColumn("report_date", F.lit(report_date.isoformat()))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(path))
+    # The date's own folder is overwritten: a table without rows then replaces an earlier one too.
+    df.write.mode("overwrite").parquet(f"{report_path(root, name)}/report_date={report_date.isoformat()}")
     return read_report(df.sparkSession, root, name, report_date, df.schema)
 
 

@@ -142,7 +142,8 @@ def test_timeline_lanes_numbering_and_clip(spark):
 def test_load_profile_hours(spark):
     usage = spark.createDataFrame([("Z", [float(i) for i in range(48)]), ("short", [1.0, 2.0])],
                                   "distributor string, usage array<double>")
-    rows = load_profile(usage).orderBy("slot").collect()
+    short, *rows = load_profile(usage).orderBy("slot").collect()  # nulls first
+    assert short.distributor == "short" and set(short[1:]) == {None}
     assert len(rows) == 48 and {r.distributor for r in rows} == {"Z"}
     assert (rows[0].time_start, rows[0].time_end, rows[0].end_hour) == ("00:00:00", "00:30:00", 0.5)
     assert (rows[47].time_start, rows[47].time_end, rows[47].end_hour, rows[47].usage) == ("23:30:00", "00:00:00",
