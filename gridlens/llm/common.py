@@ -26,8 +26,11 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def rows_with_id(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is among the rows of ``keys``; null matches null."""
-    keys = keys.select(F.col("doc_id").alias("_key")).distinct()
+    """Rows of ``docs`` whose ``doc_id`` is among the rows of ``keys``; null matches null.
+
+    Up to ``BROADCAST_ROWS`` ids go to the documents, so that the texts need no shuffle.
+    """
+    keys = small(saved(keys.select(F.col("doc_id").alias("_key")).distinct(), "kept-ids"))
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_key"]), "left_semi")
 
 

@@ -214,4 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def deduplicated(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents that stay when one of each near-duplicate group is kept; rows that repeat a ``doc_id`` go as well."""
-    return rows_with_id(docs, near_duplicates(docs, percent).where("kept")).dropDuplicates(["doc_id"])
+    kept = rows_with_id(docs, near_duplicates(docs, percent).where("kept"))
+    # Only a table that repeats ids has to shuffle its texts.
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
