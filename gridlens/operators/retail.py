@@ -3,7 +3,7 @@
 Landed responses are parsed once with an explicit nested schema.  The contract
 object is also kept as raw JSON text so that the presence of optional keys can
 be tested exactly (a key present with an empty or null value still counts).
-Page selection works on light columns (no bodies) and joins back by response.
+Superseded responses and pages past the stop page are never parsed.
 """
 
 from __future__ import annotations
@@ -45,7 +45,13 @@ PLAN = T.StructType([
     # kept as raw JSON text: typed below, and its keys are tested for presence
     T.StructField("electricityContract", _S),
 ])
-PAGE = T.StructType([T.StructField("data", T.StructType([T.StructField("plans", T.ArrayType(PLAN))]))])
+#: The fields that name a plan, for listings that need no more.
+PLAN_NAME = T.StructType([PLAN["planId"], PLAN["brand"]])
+
+
+def _page(plan: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("data", T.StructType([T.StructField("plans", T.ArrayType(plan))]))])
+
 
 # optional contract parts and the flag that records their presence
 OPTIONAL_PARTS = {
@@ -58,31 +64,30 @@ OPTIONAL_PARTS = {
 }
 
 
-def explode_plan_pages(responses: DataFrame) -> DataFrame:
+def explode_plan_pages(responses: DataFrame, plan: T.StructType = PLAN) -> DataFrame:
     """One row per plan of each retailer's pages read in order up to the first empty, failed or missing page.
 
-    Per (retailer, page) the latest response (then the largest id) is used.
+    Per (retailer, page) the latest response (then the largest id) is used.  Only the pages read are parsed, and of
+    their plans only the fields of ``plan``.
     Output: ``retailer, page, pos, plan`` with ``plan`` the parsed plan struct.
     """
-    distinct = responses.distinct()
-    used = distinct.groupBy("retailer", "page").agg(
-        F.max(F.struct("fetched_at", "response_id", "status")).alias("_u")).select(
-        "retailer", "page", F.col("_u.response_id").alias("response_id"), F.col("_u.status").alias("status"))
-    parsed = distinct.select("response_id", F.from_json("body", PAGE)["data"]["plans"].alias("plans")).dropDuplicates(
-        ["response_id"])
-    pages = used.join(parsed, "response_id").where(F.col("page") >= 1)
-    ok = (F.col("status") == 200) & F.coalesce(F.size("plans") > 0, F.lit(False))
+    newest = responses.where(F.col("retailer").isNotNull() & (F.col("page") >= 1)).groupBy("retailer", "page").agg(
+        F.max(F.struct("fetched_at", "response_id", "status", "body")).alias("_r"))
+    pages = newest.select("retailer", "page", F.col("_r.status").alias("status"), F.col("_r.body").alias("body"))
+    n_plans = F.json_array_length(F.get_json_object("body", "$.data.plans"))
+    ok = F.coalesce((F.col("status") == 200) & (n_plans > 0), F.lit(False))
     # The stop page is found on a slim (retailer, page, ok) table, never on rows carrying plans, so a retailer
     # with a large share of the pages is not gathered into one task.  A page stops the read when it failed or
     # is empty, or when the page before it is missing (page 1 always has a predecessor).
     meta = pages.select("retailer", "page", ok.alias("_ok"))
-    follows = meta.select("retailer", (F.col("page") + 1).alias("page"), F.lit(True).alias("_after"))
-    flagged = meta.join(follows, ["retailer", "page"], "left").withColumn(
+    before = meta.select("retailer", F.col("page").alias("_before"), F.lit(True).alias("_after"))
+    flagged = meta.withColumn("_before", F.col("page") - 1).join(before, ["retailer", "_before"], "left").withColumn(
         "_bad", ~F.col("_ok") | ((F.col("page") != 1) & F.col("_after").isNull()))
     stop = flagged.groupBy("retailer").agg(F.min(F.when(F.col("_bad"), F.col("page"))).alias("_stop"))
     read = pages.join(stop, "retailer").where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-    return read.select("retailer", "page", F.posexplode("plans").alias("pos", "plan")).select(
-        "retailer", "page", (F.col("pos") + 1).cast("int").alias("pos"), "plan")
+    return read.select("retailer", "page", F.posexplode(F.from_json("body", _page(plan))["data"]["plans"])
+                       .alias("pos", "plan")).select("retailer", "page", (F.col("pos") + 1).cast("int").alias("pos"),
+                                                     "plan")
 
 
 def plan_rows(exploded: DataFrame) -> DataFrame:

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import retail as R
-from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
 def _exploded(spark: SparkSession, base_dir: str) -> DataFrame:
-    # every retail query starts from the parsed pages: parse the JSON bodies once
-    return materialize(R.explode_plan_pages(read_table(spark, base_dir, "plan_responses")))
+    return R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
 
 
 def _plans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(R.residential_electricity(_exploded(spark, base_dir)))
+    return R.residential_electricity(_exploded(spark, base_dir))
 
 
 def _bench(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +22,7 @@ def _bench(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explode_plan_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per plan of each retailer's readable pages."""
-    return R.plan_rows(_exploded(spark, base_dir))
+    return R.plan_rows(R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"), R.PLAN_NAME))
 
 
 def plan_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
