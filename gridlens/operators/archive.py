@@ -37,9 +37,14 @@ def merge_by_key(archive: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
 def missing_intervals(region_dispatch: DataFrame, step_minutes: int = 5) -> DataFrame:
     """Grid intervals with no intervention-0 row per region, between its first and last such row."""
     present = region_dispatch.where(F.col("intervention") == 0).select("regionid", "settlementdate").distinct()
-    bounds = present.groupBy("regionid").agg(F.min("settlementdate").alias("lo"), F.max("settlementdate").alias("hi"))
-    grid = time_grid(bounds, ["regionid"], "lo", "hi", step_minutes, out="settlementdate")
-    return grid.join(present, ["regionid", "settlementdate"], "left_anti")
+    return missing_times(present, "regionid", "settlementdate", step_minutes)
+
+
+def missing_times(readings: DataFrame, key: str, time_col: str, step_minutes: int) -> DataFrame:
+    """``key, time_col`` of every step between each key's first and last reading that has no reading."""
+    bounds = readings.groupBy(key).agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
+    grid = time_grid(bounds, [key], "lo", "hi", step_minutes, out=time_col)
+    return grid.join(readings, [key, time_col], "left_anti")
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

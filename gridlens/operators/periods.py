@@ -86,6 +86,11 @@ def daily(as_of: dt.date, days: int = 7) -> list[Period]:
             for k in range(1, days + 1)]
 
 
+def half_hourly_periods(as_of: dt.date) -> list[Period]:
+    """Periods reported for the markets with half-hourly readings."""
+    return [*latest_day(as_of), *quarter_to_date(as_of, (0,)), *full_quarter(as_of, (4,)), *year_to_date(as_of)[:2], *daily(as_of)]
+
+
 def summary_periods(as_of: dt.date, rolling_days_: int = 28) -> list[Period]:
     """Every period of the daily price report."""
     d = as_of - ONE_DAY

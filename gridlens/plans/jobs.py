@@ -11,6 +11,7 @@ so rerunning a job, or restarting a stopped one, gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,26 @@ def daily_price_report(spark: SparkSession, base_dir: str, as_of: dt.date = PRIC
     return _price_job(spark, base_dir, to_date_value(as_of), _root(spark, root, base_dir))["price_summary"]
 
 
+def west_north_price_report(spark: SparkSession, west: DataFrame, north: DataFrame, root: str,
+                            as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+    """Period prices, peak demand and missing half hours of the western and northern markets.
+
+    Both feeds have ``datestamp, price, demand``.  The northern feed arrives late, so its periods are counted from the
+    date of its last reading.  Publishes the missing half hours and the summary for the report date (the day before
+    ``as_of``) and returns the summary.  A market without readings gives no rows.
+    """
+    as_of, report_date = to_date_value(as_of), to_date_value(as_of) - ONE_DAY
+    last = north.agg(F.to_date(F.max("datestamp"))).first()[0]
+    markets = [("WEST", west, as_of, True)] + ([("NORTH", north, last, False)] if last else [])
+    parts = [price_plans.half_hourly_summary(spark, feed, market, day, equal) for market, feed, day, equal in markets]
+    readings = [feed.select(F.lit(market).alias("market"), F.lit(day).alias("as_of"), "datestamp") for market, feed, day, _ in markets]
+    readings = functools.reduce(DataFrame.unionByName, readings).distinct()
+    gaps = publish(A.missing_times(readings, "market", "datestamp", 30), root, "west_north_gaps", report_date)
+    counts = readings.select("market", "as_of").distinct().join(gaps.groupBy("market").count(), "market", "left").select(
+        "market", F.lit("gaps").alias("measure"), "as_of", F.coalesce("count", F.lit(0)).cast("double").alias("value"))
+    return publish(functools.reduce(DataFrame.unionByName, [*parts, counts]), root, "west_north_price_report", report_date)
+
+
 # ------------------------------------------------------------------ outages
 
 

@@ -135,6 +135,21 @@ def summary_from_series(spark: SparkSession, series: DataFrame, as_of: dt.date)
     return prices.unionByName(peaks)
 
 
+def half_hourly_summary(spark: SparkSession, feed: DataFrame, market: str, as_of: dt.date, equal_weights: bool) -> DataFrame:
+    """Period prices and the latest day's peak demand of one market's half-hourly feed (``datestamp, price, demand``).
+
+    With ``equal_weights`` prices are averaged over time, on times moved two hours back; otherwise demand weighs them.
+    """
+    series = feed.select(F.col("datestamp").alias("settlementdate"), F.lit(market).alias("region"), "price", "demand")
+    periods = P.half_hourly_periods(as_of)
+    daily = ops.daily_sums(ops.time_weighted_series(series) if equal_weights else series, interval_minutes=30)
+    values = ops.period_prices(daily, ops.period_table(spark, periods), with_market=False).select("measure", F.col("vwa").alias("value"))
+    _, _, start, end, _ = periods[0]
+    latest = series.where((F.col("settlementdate") > ts_lit(start)) & (F.col("settlementdate") <= ts_lit(end)))
+    peak = latest.groupBy(F.lit("peak").alias("measure")).agg(round2(F.max("demand")).alias("value"))
+    return values.unionByName(peak).select(F.lit(market).alias("market"), "measure", F.lit(as_of).alias("as_of"), "value")
+
+
 def smoothed_price_report(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
     """The period prices beside the same measures with demand averaged over neighbouring readings."""
     as_of = to_date_value(as_of)
