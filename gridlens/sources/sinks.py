@@ -67,7 +67,8 @@ def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partit
     """Overwrite the partitions of ``path`` present in ``merged`` (staged first, since ``merged`` may read ``path``)."""
     stage = work_path(spark, f"_staging/{uuid.uuid4().hex}")
     merged.write.partitionBy(partition_col).parquet(stage)
-    staged = spark.read.parquet(stage)
+    # with the schema given, a table without rows (and so without files) can be read back too
+    staged = spark.read.schema(merged.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     remove_own(spark, stage)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from gridlens.sources.tables import SCHEMAS
+from gridlens.streaming.generation import follow_generation
 from gridlens.streaming.ingest import ingest_increments
 
 SCHEMA = SCHEMAS["region_dispatch"]
@@ -30,3 +31,20 @@ def test_fold_is_a_set_union_and_replay_safe(spark, tmp_path):
     # a restart with nothing new, then a replay of every file under a fresh checkpoint
     assert _rows(ingest_increments(spark, str(src / "*"), archive, ckpt, SCHEMA)) == expected
     assert _rows(ingest_increments(spark, str(src / "*"), archive, str(tmp_path / "ckpt2"), SCHEMA)) == expected
+
+
+def test_generation_mix_counts_late_and_revised_readings_once(spark, tmp_path):
+    scada = SCHEMAS["unit_scada"]
+    row = lambda time, unit, value: tuple({"settlementdate": time, "duid": unit, "scadavalue": value}[f.name] for f in scada.fields)
+    at = dt.datetime(2025, 6, 1, 10, 0)
+    units = spark.createDataFrame([("A1", "NSW1", "Coal"), ("B1", "NSW1", "Coal")], "duid string, regionid string, fuel_type string")
+    land = lambda name, rows: spark.createDataFrame(rows, scada).coalesce(1).write.parquet(str(tmp_path / "landed" / name))
+    follow = lambda: _rows(follow_generation(spark, str(tmp_path / "landed" / "*"), units, str(tmp_path / "state")))
+    half_past = at - dt.timedelta(minutes=30)
+    land("first", [row(at, "A1", 10.0), row(at, "B1", None), row(at, "unlisted", 5.0)])
+    hour = dt.datetime(2025, 6, 1, 9, 0)
+    assert follow() == [(hour, "NSW", "Coal", 10.0, 1)]
+    land("second", [row(at, "A1", 30.0), row(half_past, "A1", 20.0), row(half_past, "B1", -1.0)])
+    assert follow() == [(hour, "NSW", "Coal", 24.0, 2)]
+    land("again", [row(at, "A1", 10.0), row(half_past, "A1", 20.0)])
+    assert follow() == [(hour, "NSW", "Coal", 24.0, 2)]
