@@ -53,6 +53,8 @@ def _page(plan: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("data", T.StructType([T.StructField("plans", T.ArrayType(plan))]))])
 
 
+PLAN_PAGE = _page(PLAN)
+
 # optional contract parts and the flag that records their presence
 OPTIONAL_PARTS = {
     "has_controlled_load": "controlledLoad",
@@ -202,11 +204,15 @@ def bill_histogram(bills: DataFrame, n_bins: int = 10) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("long").alias("n"), "dmo_price")
 
 
-def attach_plan_details(outlines: DataFrame, detail_plans: DataFrame) -> DataFrame:
-    """Outlines with the contract JSON of a matching successfully landed plan (inner on brand and plan id)."""
-    details = detail_plans.where(F.col("plan.electricityContract").isNotNull()).select(
-        F.col("plan.brand").alias("brand"), F.col("plan.planId").alias("plan_id"),
-        F.col("plan.electricityContract").alias("electricity_contract")).dropDuplicates(["brand", "plan_id"])
+def attach_plan_details(outlines: DataFrame, responses: DataFrame) -> DataFrame:
+    """Outlines with the contract JSON of their plan's detail response (inner on brand and plan id).
+
+    ``responses`` hold ``response_id, brand, plan_id, status, fetched_at, body``.  Failed responses and those without a
+    contract are left out; of several, the latest one counts, then the one with the largest id.
+    """
+    contract = F.get_json_object("body", "$.data.electricityContract")
+    details = responses.where((F.col("status") == 200) & contract.isNotNull()).groupBy("brand", "plan_id").agg(
+        F.max(F.struct("fetched_at", "response_id", contract.alias("contract")))["contract"].alias("electricity_contract"))
     return outlines.join(details, ["brand", "plan_id"])
 
 

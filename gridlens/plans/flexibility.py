@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import flexibility as X
+from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
@@ -44,7 +45,8 @@ def seasonal_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fractional hour-to-hour change, kept where below the unit's largest seasonal change."""
-    hourly = X.hourly_output(_readings(spark, base_dir), with_rows=True)
+    # both the seasonal limits and each hour's neighbour come from the hourly table, so it is computed once
+    hourly = materialize(X.hourly_output(_readings(spark, base_dir), with_rows=True))
     seasonal = X.seasonal_change(X.monthly_mean_from_hourly(hourly))
     return X.hourly_change(hourly.drop("n_rows"), seasonal)
 

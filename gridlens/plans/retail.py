@@ -78,11 +78,6 @@ def bill_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.bill_histogram(_bills(spark, base_dir))
 
 
-def attach_plan_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Plan outlines with the contract JSON of successfully landed plans (the landed pages carry contracts)."""
-    return R.attach_plan_details(plan_outlines(spark, base_dir), _exploded(spark, base_dir))
-
-
 def order_plan_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flattened plan table: identity columns first, then tariff columns by name."""
     plans = _plans(spark, base_dir)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import trading_timestamp_text
 
-# file-name pattern of a unit series: the unit id is the name without its extension
-SERIES_NAME = r"^(.+?)\.(?:csv|tsv|txt)$"
+# file-name pattern of a unit series: the unit id, a number where a long series is split, and the extension
+SERIES_NAME = r"^(.+?)(?:\.\d+)?\.(?:csv|tsv|txt)$"
 
 # time format of the western price feed, e.g. 09-Oct-2024 10:30
 FEED_TIME_FORMAT = "dd-MMM-yyyy HH:mm"
