@@ -124,10 +124,21 @@ def _block_links(percent: int):
     return compare
 
 
+def _flattened(parents: DataFrame) -> DataFrame:
+    """``id, root`` with every root followed up to one that hangs below no other; each pass halves the way."""
+    while True:
+        above = small(parents).select(F.col("id").alias("root"), F.col("root").alias("above"))
+        higher = parents.join(above, "root", "left")
+        if higher.where("above is not null").isEmpty():
+            return parents
+        parents = saved(higher.select("id", F.coalesce("above", "root").alias("root")), "hung-roots")
+
+
 def merge_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     """``id, root`` for the nodes that are not their component's smallest, after adding the links ``a, b``.
 
-    Links between different roots hang the larger root below the smallest one it meets, until none is left.
+    Links between different roots hang the larger root below the smallest one it meets, until none is left.  No root in
+    ``roots`` may have a root of its own, and none in the result has: members without a new link move with their root.
     """
     while True:
         known = small(roots)
@@ -138,9 +149,10 @@ def merge_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
         hung = saved(hung, "hung-roots")
         if hung.isEmpty():
             return roots
+        hung = _flattened(hung)
         above = small(hung).select(F.col("id").alias("root"), F.col("root").alias("above"))
-        moved = roots.union(hung).join(above, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
-        roots = saved(moved.groupBy("id").agg(F.min("root").alias("root")), "roots")
+        moved = roots.join(above, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
+        roots = saved(moved.union(hung), "roots")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

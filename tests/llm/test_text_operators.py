@@ -167,6 +167,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     }
 
 
+def test_members_without_new_links_follow_their_root(spark):
+    links = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    none = spark.createDataFrame([], "id long, root long")
+    star = sketch_dedup.merge_roots(links([(9, 3), (9, 5), (9, 6), (9, 7), (12, 11)]), none)
+    assert {r["id"]: r["root"] for r in star.collect()} == {5: 3, 6: 3, 7: 3, 9: 3, 12: 11}
+    roots = sketch_dedup.merge_roots(links([(3, 2), (2, 1)]), star)
+    assert sorted(map(tuple, roots.collect())) == [(2, 1), (3, 1), (5, 1), (6, 1), (7, 1), (9, 1), (12, 11)]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 3000).astype(np.uint64)
