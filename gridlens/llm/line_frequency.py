@@ -5,8 +5,9 @@ normalised and hashed, the distinct documents that hold each line are counted pe
 removed, and documents left with little text are rejected.  Plain per-document rules reject very short and very
 repetitive texts first.
 
-Copies of a document would make all its lines look frequent.  Documents are therefore told apart by the smallest hash of
-their three-word windows, which exact copies and nearly all edited copies share, so a group of copies counts about once.
+Copies of a document would make all its lines look frequent.  Exact copies therefore count once.  Edited copies are
+recognised by what they hold besides common lines: lines that begin or end like a common line, with the rest edited, where
+a page with a shared menu has text of its own.  A group of edited copies counts about once, every other document by itself.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ LINE_DOCUMENTS = 20
 LINE_SHARE = 0.05
 #: A document is rejected if less than this share of its characters is left.
 MIN_LEFT = 0.3
+#: Characters at either end of a line by which an edited line is recognised.
+LINE_END = 20
 
 
 def _host():
@@ -35,16 +38,21 @@ def _normalised(text):
 
 
 def _hashed_lines(text: str):
-    """Hash and length of every normalised line that holds a word, outer white space cut."""
+    """Hash, length and hashed ends of every normalised line that holds a word, outer white space cut."""
     lines = F.transform(F.split(_normalised(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     return F.transform(
         F.filter(lines, lambda line: line != ""),
-        lambda line: F.struct(F.xxhash64(_host(), line).alias("line"), F.length(line).alias("size")),
+        lambda line: F.struct(
+            F.xxhash64(_host(), line).alias("line"),
+            F.length(line).alias("size"),
+            F.xxhash64(_host(), F.left(line, F.lit(LINE_END))).alias("head"),
+            F.xxhash64(_host(), F.right(line, F.lit(LINE_END))).alias("tail"),
+        ),
     )
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Per row: word, symbol and repetition counts, the hashed lines, the host and the document's fingerprint.
+    """Per row: word, symbol and repetition counts, the hashed lines, the host and the text's hash.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur twice or more in the text.  Windows are
     hashed and sorted with their positions inside the row; texts without a repeated window skip that step.
@@ -79,7 +87,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",
         _host().alias("host"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("fingerprint"),
+        F.xxhash64("text").alias("document"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -92,11 +100,33 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
+def _edited_copies(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """``host, document, original`` for documents that hold common lines and, besides them, mostly edited common lines.
+
+    ``original`` is the lowest of the document's common lines, which nearly all copies of one text share.
+    """
+    ends = lines.join(common, "line", "left_semi").select(F.explode(F.array("head", "tail")).alias("end")).distinct()
+    ends = small(saved(ends, "common-line-ends"))
+    known = lambda end: ends.select(F.col("end").alias(end), F.lit(True).alias(f"known_{end}"))
+    marked = lines.join(common.withColumn("common", F.lit(True)), "line", "left")
+    marked = marked.join(known("head"), "head", "left").join(known("tail"), "tail", "left")
+    other = F.when(F.col("common").isNull(), F.col("size")).otherwise(0)
+    edited = F.when(F.coalesce("known_head", "known_tail").isNotNull(), other).otherwise(0)
+    documents = marked.groupBy("host", "document").agg(
+        F.min(F.when(F.col("common"), F.col("line"))).alias("original"), F.sum(other).alias("other"), F.sum(edited).alias("edited")
+    )
+    return documents.where("original is not null and 2 * edited >= other").select("host", "document", "original")
+
+
 def frequent_lines(measures: DataFrame, line_documents: int, line_share: float) -> DataFrame:
     """Hashes of the lines above both limits in their host."""
-    hosts = measures.select("host", "fingerprint").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    held = measures.select("host", "fingerprint", F.explode("hashed_lines.line").alias("line")).distinct()
-    counts = held.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
+    lines = measures.select("host", "document", F.explode("hashed_lines").alias("held")).select("host", "document", "held.*")
+    above = lambda held: held.distinct().groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
+    common = small(saved(above(lines.select("host", "document", "line")).select("line"), "common-lines"))
+    copies = small(saved(_edited_copies(lines, common), "edited-copies"))
+    once = lambda rows: rows.join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document")).drop("original")
+    hosts = once(measures.select("host", "document").distinct()).distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    counts = above(once(lines.join(common, "line", "left_semi").select("host", "document", "line")))
     return counts.join(hosts, "host").where(F.col("holders") > line_share * F.col("documents")).select("line")
 
 

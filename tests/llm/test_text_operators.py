@@ -95,6 +95,19 @@ def test_frequent_lines_go_but_copies_of_a_document_stay(spark):
     assert not any(footer in text for text in cleaned.values())
 
 
+def test_pages_with_a_long_menu_count_one_by_one_and_edited_copies_once(spark):
+    menu = [sentence(5000 + i, 15) for i in range(10)]
+    rows = [(i, "\n".join([*menu, sentence(i, 30)]), "en", "host") for i in range(60)]
+    article = [sentence(6000 + i, 15) for i in range(10)]
+    for i in range(60):
+        copy = [line.split() for line in article]
+        copy[i % 10][7] = f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}"  # made up for the test
+        rows.append((100 + i, "\n".join(map(" ".join, copy)), "en", "host"))
+    rows.append((200, "\n".join(article), "en", "host"))
+    kept = {r["doc_id"]: r["text"] for r in line_frequency.clean_documents(documents(spark, rows)).collect()}
+    assert kept == {i: text for i, text, *_ in rows if i >= 100}
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, sentence(i, 50 + i % 90), "en", ["a", "b", "c", None][min(i % 7, 3)]) for i in range(700)]
     mix = mixing.mix_documents(documents(spark, rows)).collect()
