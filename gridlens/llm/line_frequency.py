@@ -19,8 +19,10 @@ from gridlens.llm.common import WHITE_SPACE, rows_with_id, saved, small
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A line is removed if more than this many documents of its host hold it, and more than this share of them.
+#: A line is removed if more than this many documents of its host hold it.
 LINE_DOCUMENTS = 20
+#: Lines with fewer characters than this also recur by chance: they must be held by more than this share of the documents.
+LONG_LINE = 40
 LINE_SHARE = 0.05
 #: A document is rejected if less than this share of its characters is left.
 MIN_LEFT = 0.3
@@ -119,15 +121,17 @@ def _edited_copies(lines: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def frequent_lines(measures: DataFrame, line_documents: int, line_share: float) -> DataFrame:
-    """Hashes of the lines above both limits in their host."""
+    """Hashes of the lines above the limits in their host; the share counts for short lines only."""
     lines = measures.select("host", "document", F.explode("hashed_lines").alias("held")).select("host", "document", "held.*")
-    above = lambda held: held.distinct().groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
-    common = small(saved(above(lines.select("host", "document", "line")).select("line"), "common-lines"))
+    lines = lines.withColumn("long", F.col("size") >= LONG_LINE)
+    held = lambda rows: rows.select("host", "document", "line", "long").distinct().groupBy("host", "line", "long")
+    above = lambda rows: held(rows).agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
+    common = small(saved(above(lines).select("line"), "common-lines"))
     copies = small(saved(_edited_copies(lines, common), "edited-copies"))
     once = lambda rows: rows.join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document")).drop("original")
     hosts = once(measures.select("host", "document").distinct()).distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = above(once(lines.join(common, "line", "left_semi").select("host", "document", "line")))
-    return counts.join(hosts, "host").where(F.col("holders") > line_share * F.col("documents")).select("line")
+    counts = above(once(lines.join(common, "line", "left_semi")))
+    return counts.join(hosts, "host").where(F.col("long") | (F.col("holders") > line_share * F.col("documents"))).select("line")
 
 
 def quality_report(

@@ -108,6 +108,13 @@ def test_pages_with_a_long_menu_count_one_by_one_and_edited_copies_once(spark):
     assert kept == {i: text for i, text, *_ in rows if i >= 100}
 
 
+def test_long_lines_go_from_large_hosts_too(spark):
+    notice, short = "all contents of this page belong to the people who wrote it", "read more"
+    rows = [(i, sentence(i, 60) + (f"\n{notice}\n{short}" if i < 25 else ""), "en", "host") for i in range(600)]
+    cleaned = {r["doc_id"]: r["text"] for r in line_frequency.clean_documents(documents(spark, rows)).collect()}
+    assert cleaned == {i: text.replace(f"\n{notice}", "") for i, text, *_ in rows}
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, sentence(i, 50 + i % 90), "en", ["a", "b", "c", None][min(i % 7, 3)]) for i in range(700)]
     mix = mixing.mix_documents(documents(spark, rows)).collect()
