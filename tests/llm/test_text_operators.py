@@ -250,6 +250,19 @@ def test_language_models_tell_held_out_texts_apart(spark):
     assert {r["lang_pred"] for r in found if r["doc_id"] >= 1000} == {"und"}
 
 
+def test_languages_keep_all_grams_when_scored_by_several_models(spark):
+    rows = [(i, sentence(i, 30), "en", "s") for i in range(40)]
+    rows += [(100 + i, sentence(i, 30).translate(str.maketrans("aeiou", "äëïöü")), "xx", "s") for i in range(2)]
+    docs = documents(spark, rows + [(200, "12 34", "no letters", "s")])
+    whole, parts = (
+        {r["doc_id"]: r for r in language_id.identify(docs, docs, max_grams).collect()} for max_grams in (language_id.MAX_GRAMS, 10)
+    )
+    assert {i: r["lang_pred"] for i, r in parts.items()} == {i: lang for i, _, lang, _ in rows} | {200: "und"}
+    for i, row in whole.items():
+        assert row["lang_pred"] == parts[i]["lang_pred"]
+        assert (row["cross_entropy"] or 0) == pytest.approx(parts[i]["cross_entropy"] or 0, rel=1e-4)
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["blockhead", "nitwit", "dunce"]
     def text(i):
