@@ -51,6 +51,22 @@ def shard_quotas(targets: DataFrame, shards: int, block_tokens: int = BLOCK_TOKE
     return rows.select("source", "shard", (upto(F.col("shard") + 1) - upto(F.col("shard"))).alias("blocks"))
 
 
+def _placed_documents(docs: DataFrame, weights: tuple[float, ...], max_repeats: int, block_tokens: int, seed: int) -> DataFrame:
+    """Documents with their ``start`` in the source's stream, the ``rounds`` it is taken whole and the ``rest`` of its quota."""
+    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = saved(sizes, "document-sizes")
+    targets = source_targets(sizes, weights, max_repeats).withColumn(
+        "quota",
+        F.least(F.floor(F.col("target") / block_tokens + 0.5) * block_tokens, max_repeats * F.col("source_size")),
+    )
+    targets = small(saved(targets.withColumn("source_no", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))), "targets"))
+    rows = sizes.withColumn("source_no", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
+    rows = with_running_start(rows, "source_no", F.col("size"), seed)
+    rows = rows.join(targets.drop("source", "weight"), "source_no")
+    rounds = F.floor(F.col("quota") / F.nullif("source_size", F.lit(0)))
+    return rows.withColumn("rounds", rounds).withColumn("rest", F.col("quota") - F.col("rounds") * F.col("source_size"))
+
+
 def mix_documents(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -65,20 +81,9 @@ def mix_documents(
     whose quota holds the document's first taken word (null if none).  A quota ends inside a document at most once per
     source.  Null and empty texts have size 0 and are not taken; a null source is a source of its own.
     """
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sizes = saved(sizes, "document-sizes")
-    targets = source_targets(sizes, weights, max_repeats).withColumn(
-        "quota",
-        F.least(F.floor(F.col("target") / block_tokens + 0.5) * block_tokens, max_repeats * F.col("source_size")),
-    )
-    targets = small(saved(targets.withColumn("source_no", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))), "targets"))
-    rows = sizes.withColumn("source_no", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
-    rows = with_running_start(rows, "source_no", F.col("size"), seed)
-    rows = rows.join(targets.drop("source", "weight"), "source_no")
-    rounds = F.floor(F.col("quota") / F.nullif("source_size", F.lit(0)))
-    rest = F.col("quota") - rounds * F.col("source_size")
-    partly = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), rest) - F.col("start"))
-    taken = F.coalesce(rounds * F.col("size") + partly, F.lit(0)).cast("long")
+    rows = _placed_documents(docs, weights, max_repeats, block_tokens, seed)
+    partly = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), F.col("rest")) - F.col("start"))
+    taken = F.coalesce(F.col("rounds") * F.col("size") + partly, F.lit(0)).cast("long")
     block = F.floor(F.col("start") / block_tokens)
     shard = F.least(F.floor((block + 0.5) * block_tokens * shards / F.nullif("target", F.lit(0.0))), F.lit(shards - 1))
     return rows.withColumn("taken", taken).select(
@@ -86,12 +91,32 @@ def mix_documents(
     )
 
 
-def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    block_tokens: int = BLOCK_TOKENS,
+    seed: int = 17,
+) -> DataFrame:
     """The mix as documents: every row of ``docs`` as often as its text is taken, all columns kept.
 
-    A document cut by the end of a quota stays whole if at least half of it is taken.
+    A document cut by the end of a quota stays whole if at least half of it is taken.  Otherwise the next documents that
+    fit take its share, until less than half a block is open.  What is open halves at least with each pass.
     """
-    plan = mix_documents(docs, **settings).where(F.col("taken") > 0)
-    plan = plan.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    rows = _placed_documents(docs, weights, max_repeats, block_tokens, seed).where("size > 0")
+    rows = saved(rows.select("doc_id", "source_no", "size", "start", "rounds", "rest"), "placed-documents")
+    inside = F.least(F.col("size"), F.col("rest") - F.col("start"))
+    once_more = (2 * inside >= F.col("size")).cast("int")
+    plan = rows.select("doc_id", (F.col("rounds") + once_more).alias("copies"))
+    while True:
+        cut = rows.where((inside > 0) & (2 * inside < F.col("size")) & (2 * inside >= block_tokens))
+        cut = saved(cut.select("source_no", inside.alias("open"), F.col("start").alias("cut_at")), "open-quotas")
+        if cut.isEmpty():
+            break
+        later = rows.join(small(cut), "source_no").where("start > cut_at and size <= open")
+        later = saved(later.select("doc_id", "source_no", "size", "rounds", F.col("open").alias("rest")), "later-documents")
+        rows = saved(with_running_start(later, "source_no", F.col("size"), seed), "filling-documents")
+        plan = plan.union(rows.where(once_more == 1).select("doc_id", F.col("rounds") + 1))
+    plan = plan.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").cast("int").alias("_copies"))
     copies = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_mixed"])).where("_copies > 0")
     return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

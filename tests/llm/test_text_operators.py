@@ -127,6 +127,19 @@ def test_mix_comes_near_its_targets(spark):
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in mix)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_documents_that_fit_replace_a_long_one_cut_by_the_quota(spark, seed):
+    rows = [(i, "word " * (10_000 if i == 0 else 100), "en", "a") for i in range(101)]
+    rows += [(1000 + i, "word " * 100, "en", "b") for i in range(200)]
+    docs = documents(spark, rows)
+    quotas = {r["source"]: r["quota"] for r in mixing.mix_documents(docs, weights=(1.0, 4.0), seed=seed).groupBy("source").agg(F.sum("taken").alias("quota")).collect()}
+    mixed = Counter()
+    for row in mixing.mixed_documents(docs, weights=(1.0, 4.0), seed=seed).collect():
+        mixed[row["source"]] += len(row["text"].split())
+    if any(abs(mixed[s] - quotas[s]) > 100 for s in quotas):  # only a long document kept whole may exceed the quota
+        assert quotas["a"] < mixed["a"] <= quotas["a"] + 5000
+
+
 def test_shard_quotas_equal_awards_by_highest_quotient(spark):
     targets = {"a": 5300.0, "b": 2100.0, "c": 900.0}
     table = spark.createDataFrame(list(targets.items()), "source string, target double")
