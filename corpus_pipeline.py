@@ -18,8 +18,8 @@ def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return sketch_dedup.deduplicated(docs)
+    """Keep one document of each group of near copies, linked from four fifths of their shingles in common."""
+    return sketch_dedup.deduplicated(docs, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridlens.llm import (
     benchmark_index, conversations, curve_shards, language_id, license_scan, line_frequency, mixing, secret_scan, sketch_dedup, toxicity,
 )
@@ -209,6 +210,16 @@ def test_members_without_new_links_follow_their_root(spark):
     assert sorted(map(tuple, roots.collect())) == [(2, 1), (3, 1), (5, 1), (6, 1), (7, 1), (9, 1), (12, 11)]
 
 
+def test_corpus_keeps_one_of_two_documents_with_four_fifths_in_common(spark):
+    rows = []
+    for i in range(40):
+        words = sentence(i, 94).split()  # 90 shingles, of which the copy has 80 and 10 others
+        rows += [(2 * i, " ".join(words), "en", "s"), (2 * i + 1, " ".join([*words[:84], *(f"other{k}" for k in range(10))]), "en", "s")]
+    assert all(len(shingle_set(a[1]) & shingle_set(b[1])) * 5 == 4 * len(shingle_set(a[1]) | shingle_set(b[1])) for a, b in zip(rows[::2], rows[1::2]))
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, rows), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 3000).astype(np.uint64)
