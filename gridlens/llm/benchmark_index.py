@@ -112,14 +112,14 @@ class WordIndex:
         return self.places[self.sampled_before[rows]] + steps
 
 
-def number_phrases(items: list[tuple[str, str | None]], window: int = WINDOW) -> tuple[dict, dict]:
+def number_phrases(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> tuple[dict, dict]:
     """Numbers of the benchmark's words, and per window length the windows as numbers with the items that hold each."""
     numbers: dict[bytes, int] = {}
     owners: dict[tuple[int, ...], set[str]] = {}
     for item, text in items:
         words = [numbers.setdefault(w, len(numbers) + 1) for w in folded_words(text)]
         for at in range(max(len(words) - window, 0) + 1 if words else 0):
-            owners.setdefault(tuple(words[at : at + window]), set()).add(item)
+            owners.setdefault(tuple(words[at : at + window]), set()).update([] if item is None else [item])
     by_length = {}
     for length in sorted({len(p) for p in owners}):
         chosen = [p for p in owners if len(p) == length]
@@ -208,7 +208,8 @@ def benchmark_spans(
     """One row per row of ``docs``: ``doc_id, n_words, n_hit, spans, items``.
 
     ``spans`` are merged word spans that occurrences of benchmark windows cover, ``n_hit`` the words in them, ``items`` the
-    ids of the benchmark items found, as text.  An item shorter than the window is one window.  Null and empty texts on
+    ids of the benchmark items found, as text; an item without an id counts for the spans only.  An item shorter than the
+    window is one window.  Null and empty texts on
     either side match nothing.  The benchmark is searched in parts of bounded size, so it need not fit in one task.
     """
     items = saved(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"), "benchmark-items")
@@ -217,7 +218,7 @@ def benchmark_spans(
     spans = "array<struct<start:int,end:int>>"
     rows = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.array().cast(spans).alias("spans"), F.array().cast("array<string>").alias("items"))
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).where("item is not null").collect()
+        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         phrases = docs.sparkSession.sparkContext.broadcast(number_phrases([tuple(r) for r in chosen], window))
         rows = rows.mapInPandas(_search(phrases, shard_words), rows.schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])

@@ -262,6 +262,13 @@ def test_benchmark_spans_in_one_or_many_parts(spark, docs, benchmark):
         assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == expected
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    docs = documents(spark, [(1, sentence(1, 40), "en", "s"), (2, sentence(2, 40), "en", "s")])
+    benchmark = spark.createDataFrame([(None, sentence(1, 20))], "item_id long, text string")
+    found = benchmark_index.benchmark_spans(docs, benchmark).collect()
+    assert {r["doc_id"]: (r["n_hit"], r["items"]) for r in found} == {1: (20, []), 2: (0, [])}
+
+
 def test_language_models_tell_held_out_texts_apart(spark):
     endings = {"aa": ["ka", "ro", "mi"], "bb": ["sch", "tz", "rn"], "cc": ["eau", "ois", "que"]}
     rng = random.Random(2)
