@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import benchmark_index, conversations, curve_shards, language_id, license_scan, line_frequency, mixing, secret_scan, sketch_dedup, toxicity
+from gridlens.llm import (
+    benchmark_index, conversations, curve_shards, language_id, license_scan, line_frequency, merkle_manifest, mixing, secret_scan,
+    sketch_dedup, term_search, toxicity, vector_dedup,
+)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -81,3 +84,20 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_families(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in every document and the family of the surest one."""
     return license_scan.find_licenses(read(spark, base_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding, how many others it is linked with, and whether it is the one to keep."""
+    return vector_dedup.near_vectors(read(spark, base_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return term_search.search_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof of every document against the manifest's root, after half of them lost their line breaks on the way."""
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    received = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest.verify_documents(read(spark, base_dir, "documents"), received)
