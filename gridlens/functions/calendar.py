@@ -127,8 +127,8 @@ def trading_timestamp(file_date: Column | str, minutes_after_midnight: Column |
 def time_of_day_seconds(text: Column | str) -> Column:
     """Seconds after midnight of a ``HH:MM`` or ``HH:MM:SS`` text; null when it does not parse."""
     parts = F.split(F.trim(col_of(text)), ":")
-    h, m = parts.getItem(0).try_cast("int"), parts.getItem(1).try_cast("int")
-    s = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    h, m = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    s = F.when(F.size(parts) == 3, F.get(parts, 2).try_cast("int")).otherwise(0)
     ok = (F.size(parts).between(2, 3) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59))
     return F.when(ok, h * 3600 + m * 60 + s)
 

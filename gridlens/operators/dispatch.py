@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_start, minus_minutes, ts_lit
+from gridlens.functions.numeric import no_nan
 from gridlens.operators.sequences import islands, sequence_context
 
 # forecast unit states and the outage type each one implies
@@ -144,6 +145,33 @@ def interval_bids(interval_offers: DataFrame, day_offers: DataFrame, bidtype: st
                     F.col("_d.rebid_decision_time").alias("rebid_decision_time"))
 
 
+def offers_in_force(dispatch: DataFrame, day_offers: DataFrame, bidtype: str = "ENERGY") -> DataFrame:
+    """The offer in force at every dispatch interval of every unit, beside the unit's target.
+
+    An offer takes effect once it has been made and its trading day (from 04:00) has begun.  Of those in effect, the one
+    for the latest trading day counts, then the latest made; it stays in force over days without offers.  Intervals
+    without an offer stay, with nulls.
+
+    Offers and intervals are merged in time order per unit and day; each day starts from the best offer of the days
+    before, taken from a table with one row per unit and day.  No task holds more than one day of a unit.
+    """
+    targets = effective_dispatch(dispatch).groupBy("duid", "settlementdate").agg(F.max(no_nan("totalcleared")).alias("target_mw"))
+    opened = F.col("settlementdate").cast("timestamp_ntz") + F.expr("INTERVAL 4 HOURS")
+    offer = F.struct(F.col("settlementdate").alias("offer_day"), "offerdate", "entrytype", "rebid_category",
+                     F.coalesce("rebidexplanation", "entrytype").alias("reason"))
+    offers = day_offers.where(F.col("bidtype") == bidtype).select(
+        "duid", F.greatest("offerdate", opened).alias("settlementdate"), F.lit(None).cast("double").alias("target_mw"),
+        F.lit(False).alias("_interval"), offer.alias("_offer"))
+    rows = targets.withColumn("_interval", F.lit(True)).withColumn("_offer", F.lit(None).cast(offers.schema["_offer"].dataType))
+    rows = rows.unionByName(offers).withColumn("_day", F.to_date("settlementdate"))
+    # A range frame takes in offers made at the very time of the interval.
+    so_far = Window.partitionBy("duid", "_day").orderBy("settlementdate").rangeBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("duid").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("duid", "_day").agg(F.max("_offer").alias("_best")).select("duid", "_day", F.max("_best").over(before).alias("_carried"))
+    found = rows.withColumn("_offer", F.max("_offer").over(so_far)).where("_interval").join(days, ["duid", "_day"])
+    return found.withColumn("_offer", F.greatest("_offer", "_carried")).select("duid", "settlementdate", "target_mw", "_offer.*")
+
+
 def bid_context(bids: DataFrame, back: int = 6, ahead: tuple[int, int] = (6, 12)) -> DataFrame:
     """Offer availability and reasons ``back`` rows before and ``ahead`` rows after each interval."""
     h, h2 = ahead

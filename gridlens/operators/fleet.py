@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import region_name, ts_lit
+from gridlens.functions.calendar import hour_start, region_name, ts_lit
+from gridlens.functions.numeric import exact
+from gridlens.operators.flexibility import latest_readings
 
 # site-name suffixes dropped from display names
 SITE_SUFFIXES = (" Power Station", " Power Plant")
@@ -57,3 +59,22 @@ def attach_region(df: DataFrame, unit_map: DataFrame, order_col: str, unit_col:
     """
     last = unit_map.groupBy(unit_col).agg(F.max_by(region_col, order_col).alias(f"_{region_col}"))
     return df.join(last, unit_col, "left").withColumnRenamed(f"_{region_col}", region_col)
+
+
+def ownership(register: DataFrame, scada: DataFrame) -> DataFrame:
+    """Units, registered capacity and energy produced per region and owner, and the owner's share of the region's capacity.
+
+    ``register`` has ``file_name, workbook_id, row_no, duid, owner, region, capacity_mw``.  Of several rows for one unit the
+    one from the file whose name sorts last counts, then the one from the largest workbook and row number.
+    """
+    named = register.where(F.col("duid").isNotNull() & F.col("owner").isNotNull() & F.col("region").isNotNull())
+    latest = named.groupBy("duid").agg(F.max(F.struct("file_name", "workbook_id", "row_no", "owner", "region", "capacity_mw")).alias("_r"))
+    units = latest.select("duid", F.col("_r.owner").alias("owner"), region_name("_r.region").alias("region"), F.coalesce("_r.capacity_mw", F.lit(0.0)).alias("capacity"))
+    hour = hour_start(F.col("settlementdate") - F.expr("INTERVAL 1 MICROSECOND")).alias("hour")
+    hourly = latest_readings(scada.join(units.select("duid"), "duid", "left_semi")).groupBy("duid", hour).agg(F.avg("scadavalue").alias("mwh"))
+    energy = hourly.groupBy("duid").agg(F.sum("mwh").alias("mwh"))
+    owners = units.join(energy, "duid", "left").groupBy("region", "owner").agg(
+        F.count(F.lit(1)).alias("n_units"), F.sum(exact("capacity")).cast("double").alias("capacity_mw"), F.coalesce(F.sum("mwh"), F.lit(0.0)).alias("energy_mwh"))
+    totals = owners.groupBy("region").agg(F.sum("capacity_mw").alias("_total"))
+    return owners.join(totals, "region").select(
+        "region", "owner", "n_units", "capacity_mw", "energy_mwh", F.try_divide("capacity_mw", "_total").alias("capacity_share"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.text import contains_any, first_match
+from gridlens.operators.components import connected_components
 
 RESERVE_TYPE = "RESERVE NOTICE"
 LEVELS = ["LRC", "LOR1", "LOR2", "LOR3"]
@@ -92,7 +93,7 @@ def _with_region_level(df: DataFrame) -> DataFrame:
 def actual_notices(notices: DataFrame) -> DataFrame:
     """Reserve notices declaring an actual shortfall, with region and level from the headline."""
     head = F.col("externalreference")
-    keep = ((F.col("typeid") == RESERVE_TYPE) & F.lower(F.ltrim(head)).startswith("actual")
+    keep = ((F.col("typeid") == RESERVE_TYPE) & F.lower(head).rlike(r"^\s*actual")
             & ~contains_any(head, ACTUAL_EXCLUDES))
     return _with_region_level(distinct_notices(notices).where(keep)).dropDuplicates(["noticeid"])
 
@@ -145,6 +146,32 @@ def notice_topics(notices: DataFrame) -> DataFrame:
     return rows.select("noticeid", "t.topic", "effectivedate", "t.action", "region")
 
 
+def notice_references(notices: DataFrame) -> DataFrame:
+    """``noticeid, number``: every notice number that a notice's text refers to, as text; repeats count once."""
+    numbers = F.regexp_extract_all("reason", F.lit(r"(?i)market notice\s+([0-9]+)"), F.lit(1))
+    return notices.select("noticeid", F.explode(numbers).alias("number")).distinct()
+
+
+def notice_threads(notices: DataFrame, references: DataFrame) -> DataFrame:
+    """The thread of every notice and the thread's latest notice with its action and level.
+
+    ``references`` holds ``noticeid, referred``.  Notices that refer to each other, over any number of steps, form one
+    thread, named by its smallest number.  References to notices that are not in the table link nothing.
+    """
+    notices = notices.where(F.col("noticeid").isNotNull()).dropDuplicates(["noticeid"])
+    known = notices.select(F.col("noticeid").alias("b"))
+    links = references.select(F.col("noticeid").alias("a"), F.col("referred").cast("long").alias("b")).join(known, "b", "left_semi")
+    roots = connected_components(links).select(F.col("id").alias("noticeid"), F.col("root").alias("thread_id"))
+    placed = notices.select("noticeid", "effectivedate").join(roots, "noticeid", "left").withColumn(
+        "thread_id", F.coalesce("thread_id", "noticeid"))
+    threads = placed.groupBy("thread_id").agg(
+        F.count(F.lit(1)).alias("thread_size"), F.max(F.struct("effectivedate", "noticeid"))["noticeid"].alias("last_noticeid"))
+    tags = tag_lor(notices).select(
+        F.col("noticeid").alias("last_noticeid"), F.col("action").alias("last_action"), F.col("level").alias("last_level"))
+    return placed.join(threads.join(tags, "last_noticeid"), "thread_id").select(
+        "noticeid", "thread_id", "thread_size", "last_noticeid", "last_action", "last_level")
+
+
 def tag_table(notices: DataFrame) -> DataFrame:
     """Distinct complete notices with all four tags."""
     complete = notices.distinct().na.drop(how="any")

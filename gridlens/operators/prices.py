@@ -216,3 +216,32 @@ def price_matrix(series: DataFrame, regions: Sequence[str] = REGIONS) -> DataFra
         for r in regions:
             cells.append(F.max(F.when(F.col("region") == r, F.col(value))).alias(f"{value}_{r}"))
     return series.groupBy("settlementdate").agg(*cells)
+
+
+# --------------------------------------------------------------------------- distribution
+
+#: Size of the sketches; ranks answered from merged sketches are off by about 0.4 %.
+SKETCH_SIZE = 800
+
+
+def price_summaries(series: DataFrame) -> DataFrame:
+    """``region, day, n, prices``: the number of prices per region and day and a mergeable sketch of them."""
+    priced = series.where(F.col("price").isNotNull())
+    return priced.groupBy("region", interval_day("settlementdate").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("price", F.lit(SKETCH_SIZE)).alias("prices"))
+
+
+def price_quantiles(summaries: DataFrame, quantiles: Sequence[float]) -> DataFrame:
+    """Prices at the given ranks per region and month, year and whole history, from daily summaries alone.
+
+    Days merge into months, months into years and years into the whole, so no task merges more than a few dozen sketches
+    per region and period.
+    """
+    merge = lambda rows, period: rows.groupBy("region", period.alias("period")).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("prices", F.lit(SKETCH_SIZE)).alias("prices"))
+    months = merge(summaries, F.date_format("day", "yyyy-MM"))
+    years = merge(months, F.left("period", F.lit(4)))
+    periods = months.union(years).union(merge(years, F.lit("all")))
+    at = lambda q: F.struct(F.lit(float(q)).alias("q"), F.kll_sketch_get_quantile_double("prices", F.lit(float(q))).alias("price"))
+    found = periods.select("region", "period", "n", F.explode(F.array(*map(at, quantiles))).alias("_f"))
+    return found.select("region", "period", "_f.q", "n", "_f.price")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import interval_day, minus_minutes
-from gridlens.functions.numeric import no_nan
+from gridlens.functions.numeric import exact, no_nan
 from gridlens.operators.dispatch import effective_dispatch, flag_offline
-from gridlens.operators.sequences import islands
+from gridlens.operators.prices import MARKET
+from gridlens.operators.sequences import islands, sequence_context
+from gridlens.session import materialize
 
 MEASURES = ("initialmw", "totalcleared", "availability")
 INTERVALS_PER_DAY = 288
@@ -54,3 +56,36 @@ def forecast_accuracy(pasa: DataFrame, scada: DataFrame, units: DataFrame, low_m
         F.count_if("was_off").alias("actual_off"), F.count_if(off & F.col("was_off")).alias("both_off"))
     return counts.select("*", F.try_divide("both_off", "forecast_off").alias("hit_share"),
                          F.try_divide("both_off", "actual_off").alias("found_share"))
+
+
+def peak_outages(dispatch: DataFrame, units: DataFrame) -> DataFrame:
+    """The most capacity that was offline at once per region and year, when that was first reached, and how many units.
+
+    ``units`` has ``duid, region, capacity``.  An outage lasts from its first to its last offline interval.  Capacity only
+    rises when an outage begins, so it is summed up over the beginnings and ends of outages, not over all intervals; every
+    year also gets an event at its first interval for outages that last over the turn of the year.
+    """
+    rows = effective_dispatch(dispatch).join(units.select("duid"), "duid", "left_semi").groupBy(
+        "duid", "settlementdate").agg(*[F.max(no_nan(m)).alias(m) for m in MEASURES])
+    flags = materialize(flag_offline(rows))
+    outages = islands(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"), "settlementdate")
+    regions = F.explode(F.array("region", F.lit(MARKET))).alias("region")
+    year = lambda time: F.year(minus_minutes(time, 1)).alias("year")
+    years = flags.groupBy("duid", year("settlementdate")).agg(F.min("settlementdate").alias("_first")).join(units, "duid")
+    opening = years.groupBy("year").agg(F.min("_first").alias("time"))
+    years = years.select(regions, "year").distinct().join(opening, "year")
+
+    capacity = exact(F.coalesce("capacity", F.lit(0.0)))
+    # At one time, outages that begin come before those that end: both are offline then.
+    change = lambda time, sign: F.struct(F.col(time).alias("time"), F.lit(sign < 0).alias("ends"), (sign * capacity).alias("mw"), F.lit(sign).alias("n"))
+    events = outages.join(units, "duid").withColumn("e", F.explode(F.array(change("first", 1), change("last", -1)))).select("duid", regions, "e")
+    nothing = years.select(F.lit("").alias("duid"), "region", "time", F.lit(False).alias("ends"), F.lit(0).cast("decimal(20,5)").alias("mw"), F.lit(0).alias("n"))
+    events = events.select("duid", "region", "e.*").union(nothing)
+    summed = sequence_context(events, ["region"], ["time", "ends", "duid"], F.to_date("time"), running=["mw", "n"]).where(~F.col("ends"))
+    earliest = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time"))
+    peaks = summed.groupBy("region", year("time")).agg(
+        F.max(F.struct(F.col("mw__cum").alias("mw"), earliest.alias("earliest"), F.col("n__cum").alias("n"), "time")).alias("_top"))
+    some = F.col("_top.mw") > 0
+    return years.join(peaks, ["region", "year"]).select(
+        "region", "year", F.col("_top.mw").cast("double").alias("peak_mw"), F.when(some, F.col("_top.time")).alias("peak_at"),
+        F.when(some, F.col("_top.n")).otherwise(0).cast("long").alias("n_units"))

@@ -3,7 +3,7 @@
 Landed responses are parsed once with an explicit nested schema.  The contract
 object is also kept as raw JSON text so that the presence of optional keys can
 be tested exactly (a key present with an empty or null value still counts).
-Superseded responses and pages past the stop page are never parsed.
+Superseded responses and pages past the stop page are neither parsed nor moved.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.numeric import parse_money
+from gridlens.session import materialize
 
 _S, _D = T.StringType(), T.DoubleType()
 
@@ -49,7 +50,7 @@ PLAN = T.StructType([
 PLAN_NAME = T.StructType([PLAN["planId"], PLAN["brand"]])
 
 
-def _page(plan: T.StructType) -> T.StructType:
+def _page(plan: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("data", T.StructType([T.StructField("plans", T.ArrayType(plan))]))])
 
 
@@ -66,30 +67,39 @@ OPTIONAL_PARTS = {
 }
 
 
-def explode_plan_pages(responses: DataFrame, plan: T.StructType = PLAN) -> DataFrame:
-    """One row per plan of each retailer's pages read in order up to the first empty, failed or missing page.
+def pages_read(responses: DataFrame) -> DataFrame:
+    """``retailer, page, response_id`` of the pages that reading in order takes in: up to the first empty, failed or missing one.
 
-    Per (retailer, page) the latest response (then the largest id) is used.  Only the pages read are parsed, and of
-    their plans only the fields of ``plan``.
-    Output: ``retailer, page, pos, plan`` with ``plan`` the parsed plan struct.
+    Per (retailer, page) the latest response counts, then the one with the largest id.  All of this is decided on columns
+    without the bodies, and the result is kept, so that the bodies are read once more only for the chosen responses.
     """
-    newest = responses.where(F.col("retailer").isNotNull() & (F.col("page") >= 1)).groupBy("retailer", "page").agg(
-        F.max(F.struct("fetched_at", "response_id", "status", "body")).alias("_r"))
-    pages = newest.select("retailer", "page", F.col("_r.status").alias("status"), F.col("_r.body").alias("body"))
     n_plans = F.json_array_length(F.get_json_object("body", "$.data.plans"))
     ok = F.coalesce((F.col("status") == 200) & (n_plans > 0), F.lit(False))
-    # The stop page is found on a slim (retailer, page, ok) table, never on rows carrying plans, so a retailer
-    # with a large share of the pages is not gathered into one task.  A page stops the read when it failed or
-    # is empty, or when the page before it is missing (page 1 always has a predecessor).
-    meta = pages.select("retailer", "page", ok.alias("_ok"))
-    before = meta.select("retailer", F.col("page").alias("_before"), F.lit(True).alias("_after"))
-    flagged = meta.withColumn("_before", F.col("page") - 1).join(before, ["retailer", "_before"], "left").withColumn(
-        "_bad", ~F.col("_ok") | ((F.col("page") != 1) & F.col("_after").isNull()))
-    stop = flagged.groupBy("retailer").agg(F.min(F.when(F.col("_bad"), F.col("page"))).alias("_stop"))
-    read = pages.join(stop, "retailer").where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-    return read.select("retailer", "page", F.posexplode(F.from_json("body", _page(plan))["data"]["plans"])
-                       .alias("pos", "plan")).select("retailer", "page", (F.col("pos") + 1).cast("int").alias("pos"),
-                                                     "plan")
+    light = responses.where(F.col("retailer").isNotNull() & (F.col("page") >= 1)).select(
+        "retailer", "page", "fetched_at", "response_id", ok.alias("ok"))
+    newest = materialize(light.groupBy("retailer", "page").agg(F.max(F.struct("fetched_at", "response_id", "ok")).alias("_r")).select(
+        "retailer", "page", "_r.response_id", "_r.ok"))
+    # A page stops the read when it failed or is empty, or when the page before it is missing.
+    before = newest.select("retailer", (F.col("page") + 1).alias("page"), F.lit(True).alias("_after"))
+    bad = ~F.col("ok") | ((F.col("page") != 1) & F.col("_after").isNull())
+    stop = newest.join(before, ["retailer", "page"], "left").groupBy("retailer").agg(F.min(F.when(bad, F.col("page"))).alias("_stop"))
+    return newest.join(stop, "retailer").where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))).select("retailer", "page", "response_id")
+
+
+def _listed_plans(responses: DataFrame, plan: T.DataType) -> DataFrame:
+    """``retailer, page, pos, plan`` of the pages read; a response that landed twice gives its plans twice."""
+    read = responses.join(pages_read(responses), ["retailer", "page", "response_id"], "left_semi")
+    plans = F.from_json("body", _page(plan))["data"]["plans"]
+    return read.select("retailer", "page", F.posexplode(plans).alias("pos", "plan")).withColumn("pos", (F.col("pos") + 1).cast("int"))
+
+
+def explode_plan_pages(responses: DataFrame, plan: T.DataType = PLAN) -> DataFrame:
+    """One row per plan of each retailer's pages read in order up to the first empty, failed or missing page.
+
+    Only the pages read are parsed, and of their plans only the fields of ``plan``.
+    Output: ``retailer, page, pos, plan`` with ``plan`` the parsed plan struct.
+    """
+    return _listed_plans(responses, plan).dropDuplicates(["retailer", "page", "pos"])
 
 
 def plan_rows(exploded: DataFrame) -> DataFrame:
@@ -104,9 +114,9 @@ def _first_per_plan(exploded: DataFrame) -> DataFrame:
     return top.select("plan_id", F.col("_p.plan").alias("plan"))
 
 
-def residential_electricity(exploded: DataFrame) -> DataFrame:
-    """``plan_id, plan`` of residential electricity plans, one per id."""
-    kept = exploded.where((F.col("plan.fuelType") == "ELECTRICITY") & (F.col("plan.customerType") == "RESIDENTIAL"))
+def residential_electricity(responses: DataFrame) -> DataFrame:
+    """``plan_id, plan`` of the residential electricity plans on the pages read, one per id."""
+    kept = _listed_plans(responses, PLAN).where((F.col("plan.fuelType") == "ELECTRICITY") & (F.col("plan.customerType") == "RESIDENTIAL"))
     return _first_per_plan(kept)
 
 

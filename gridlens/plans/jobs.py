@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import to_date_value, to_datetime_value, ts_lit
+from gridlens.functions.numeric import no_nan
 from gridlens.operators import archive as A
 from gridlens.operators import buildout as B
 from gridlens.operators import flexibility as X
@@ -197,8 +198,11 @@ def outage_history(spark: SparkSession, base_dir: str, end: dt.datetime = HISTOR
     rows = materialize(D.window_rows(read_table(spark, base_dir, "dispatch_load"), fleet, start, end))
     spells = materialize(D.outage_spells(D.flag_offline(rows)))
     first = spells.select("duid", F.col("outage_from").alias("settlementdate"))
-    at_first = rows.join(first, ["duid", "settlementdate"], "left_semi")
-    prev = D.previous_target(rows).join(first, ["duid", "settlementdate"], "left_semi")
+    # Revised rows can share an interval: the largest value of each measure counts, so that a spell stays one row.
+    key = ["duid", "settlementdate"]
+    single = rows.groupBy(*key).agg(*[F.max(no_nan(m)).alias(m) for m in ("initialmw", "totalcleared", "availability")])
+    at_first = single.join(first, key, "left_semi")
+    prev = D.previous_target(single).join(first, key, "left_semi")
     bids = materialize(D.interval_bids(read_table(spark, base_dir, "interval_offers"),
                                        read_table(spark, base_dir, "day_offers")).where(
         (F.col("interval_datetime") > ts_lit(start - ONE_DAY)) & (F.col("interval_datetime") <= ts_lit(end + ONE_DAY))))
@@ -331,8 +335,7 @@ def rooftop_solar_report(spark: SparkSession, base_dir: str, upto: dt.date = RAT
 def plan_comparison_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Collect landed plans, write the plan collection as JSON, and compare simple plans with the benchmark."""
     root = _root(spark, root, base_dir)
-    exploded = R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
-    plans = _written(spark, R.residential_electricity(exploded), f"{root}/retail/plans")
+    plans = _written(spark, R.residential_electricity(read_table(spark, base_dir, "plan_responses")), f"{root}/retail/plans")
     write_plan_collection(R.plan_outlines(plans), f"{root}/retail/plan_outlines")
     dmo = read_table(spark, base_dir, "dmo_prices")
     bench = R.benchmark_prices(dmo)

@@ -354,6 +354,11 @@ def timeline_lanes(spark: SparkSession, base_dir: str, now: dt.datetime = OUTAGE
     return lanes(timeline, now.date())
 
 
+def offers_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The energy offer in force at every dispatch interval of every coal unit, with its reason, beside the target."""
+    return D.offers_in_force(read_table(spark, base_dir, "dispatch_load"), read_table(spark, base_dir, "day_offers"))
+
+
 # ---------------------------------------------------------------- SQL statements
 # Plain SQL over the raw tables at the default report moment (2025-06-30 10:00);
 # tests run it with DuckDB and compare rows with the queries above.
@@ -736,3 +741,16 @@ SELECT source, duid, region, outage_date, expected_return, outage_type,
        bar_end, CAST(date_diff('day', CAST(outage_date AS DATE), bar_end) AS INTEGER) AS width_days
 FROM l
 """
+
+# the latest energy offer that was made and whose trading day had begun, per dispatch interval
+OFFERS_IN_FORCE_SQL = f"""
+WITH i AS (SELECT duid, settlementdate, max(CASE WHEN isnan(totalcleared) THEN NULL ELSE totalcleared END) AS target_mw
+           FROM ({EFFECTIVE_DISPATCH_SQL}) GROUP BY 1, 2),
+o AS (SELECT i.duid, i.settlementdate, d.settlementdate AS offer_day, d.offerdate, d.entrytype, d.rebid_category,
+             coalesce(d.rebidexplanation, d.entrytype) AS reason,
+             row_number() OVER (PARTITION BY i.duid, i.settlementdate ORDER BY d.settlementdate DESC, d.offerdate DESC) AS place
+      FROM i JOIN day_offers d ON d.duid = i.duid AND d.bidtype = 'ENERGY' AND d.offerdate <= i.settlementdate
+                              AND d.settlementdate <= CAST(i.settlementdate - INTERVAL 4 HOUR AS DATE))
+SELECT i.duid, i.settlementdate, i.target_mw, o.offer_day, o.offerdate, o.entrytype, o.rebid_category, o.reason
+FROM i LEFT JOIN o ON o.duid = i.duid AND o.settlementdate = i.settlementdate AND o.place = 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,6 +173,21 @@ def price_summary(spark: SparkSession, base_dir: str, as_of: dt.date = PRICE_AS_
     return publish(summary, (root or source_root(spark, base_dir)).rstrip("/"), "price_summary", as_of - dt.timedelta(days=1))
 
 
+#: Ranks of the price distribution.
+QUANTILES = (0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
+
+
+def price_distribution(spark: SparkSession, base_dir: str, root: str | None = None, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
+    """Prices at some ranks per region and month, year and whole history.
+
+    Writes one small summary per region and day and answers every period from these alone.
+    """
+    path = f"{root or source_root(spark, base_dir)}/price_summaries"
+    summaries = ops.price_summaries(load_series(spark, base_dir))
+    summaries.write.mode("overwrite").parquet(path)
+    return ops.price_quantiles(spark.read.schema(summaries.schema).parquet(path), quantiles)
+
+
 # ---------------------------------------------------------------- SQL statements
 # The same results stated as plain SQL over the raw tables (views named like the
 # tables), at the default report parameters.  Tests run them with DuckDB and

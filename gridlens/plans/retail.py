@@ -8,12 +8,8 @@ from gridlens.operators import retail as R
 from gridlens.sources.tables import read_table
 
 
-def _exploded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.explode_plan_pages(read_table(spark, base_dir, "plan_responses"))
-
-
 def _plans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.residential_electricity(_exploded(spark, base_dir))
+    return R.residential_electricity(read_table(spark, base_dir, "plan_responses"))
 
 
 def _bench(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("capacity_mw", _D), ("solar_panels", _L), ("wind_turbines", _L), ("start_date", _DT),
         ("snapshot_date", _DT),
     ),
+    # generator registers as published, one workbook per row
+    "workbooks": _schema(("workbook_id", _L), ("file_name", _S), ("content", T.BinaryType())),
     # raw web pages
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }
