@@ -11,6 +11,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows up to which a side of a join may be broadcast; the rows joined this way hold a few numbers each.
 BROADCAST_ROWS = 500_000
+#: Parts into which a group is cut for running totals.
+ORDER_PARTS = 1024
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -34,15 +36,26 @@ def rows_with_id(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_key"]), "left_semi")
 
 
-def with_running_start(rows: DataFrame, group: str, amount: Column, seed: int, parts: int = 1024) -> DataFrame:
+def smallest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """``order`` of a bounded sample: the ``count`` smallest distinct values, to choose texts by without sorting texts."""
+    return F.broadcast(saved(rows.select("order").distinct().orderBy("order").limit(count), "sampled-hashes"))
+
+
+def seeded_order(doc_id: Column, seed: int, parts: int = ORDER_PARTS) -> tuple[Column, Column]:
+    """Part and hash by which :func:`with_running_start` orders documents."""
+    order = F.xxhash64(F.lit(seed), doc_id)
+    return F.pmod(order, F.lit(parts)).alias("part"), order.alias("order")
+
+
+def with_running_start(rows: DataFrame, group: str, amount: Column, seed: int, parts: int = ORDER_PARTS) -> DataFrame:
     """Add ``start``: the sum of ``amount`` over the rows of the same group that come earlier in a seeded order.
 
     The order is by a hash of ``doc_id``.  A group is cut into ``parts`` by that hash; running sums are taken per part
     and shifted by the totals of the parts before, so a group with a third of all rows is spread over many tasks.
     ``rows`` is read twice and should be a saved table.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = rows.withColumn("_order", order).withColumn("_part", F.pmod(order, F.lit(parts))).withColumn("_amount", amount)
+    part, order = seeded_order(F.col("doc_id"), seed, parts)
+    rows = rows.withColumn("_order", order).withColumn("_part", part).withColumn("_amount", amount)
     before = Window.partitionBy("_group").orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_cut")).agg(F.sum("_amount").alias("_total"))

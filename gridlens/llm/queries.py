@@ -65,8 +65,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calibrated toxicity of every document; a third of the documents is held out from training."""
     docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
     held_out = language_id.in_fold(3, 1)
-    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_toxicity(docs, labelled).withColumn("held_out", held_out)
+    return toxicity.score_toxicity(docs, labels.where(~held_out)).withColumn("held_out", held_out)
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import saved
+from gridlens.llm.common import saved, smallest_hashes
 
 #: Labelled texts of either class used for training.
 TRAINING_TEXTS = 6000
@@ -103,17 +103,22 @@ def _with_features(rows: DataFrame, lexicon: frozenset[str]) -> DataFrame:
     return rows.mapInPandas(_featurize(lexicon), schema).withColumn("features", array_to_vector("features"))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, training_texts: int = TRAINING_TEXTS, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS, threshold: float = 0.7) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
-    ``labelled`` holds ``text`` and ``toxic`` (0 or 1); up to ``training_texts`` of each class, chosen by a hash, are used.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of documents to learn from; up to ``training_texts`` different texts of
+    each class, chosen by a hash, are used.  They are chosen on ids and hashes alone, and only their texts are moved.
     Null and empty texts are scored like a text without any sign of toxicity.  Without labels of both classes every score is 0.
     """
-    labelled = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("text")
-    parts = [labelled.where(F.col("toxic") == label).orderBy(order).limit(training_texts) for label in (0, 1)]
+    order = F.xxhash64(F.coalesce("text", F.lit("")))
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    marked = saved(docs.select("doc_id", order.alias("order")).join(labels, "doc_id"), "labelled-hashes")
+    parts = [marked.where(F.col("toxic") == label) for label in (0, 1)]
+    chosen = [part.join(smallest_hashes(part, training_texts), "order", "left_semi").groupBy("order", "toxic").agg(F.min("doc_id").alias("_id")) for part in parts]
+    chosen = F.broadcast(saved(chosen[0].union(chosen[1]).select("_id", "toxic").distinct(), "training-ids"))
+    training = docs.join(chosen, docs["doc_id"] == chosen["_id"]).select(F.coalesce(docs["text"], F.lit("")).alias("text"), chosen["toxic"])
     # Equal texts fall on the same side of the split between trees and calibration.
-    training = saved(parts[0].union(parts[1]).withColumn("held", F.pmod(order, F.lit(3)) == 0), "toxicity-training")
+    training = saved(training.withColumn("held", F.pmod(order, F.lit(3)) == 0), "toxicity-training")
     trees_rows = training.where(~F.col("held"))
     lexicon = frozenset(learn_lexicon(trees_rows))
     scored = docs.select("doc_id", "text")
