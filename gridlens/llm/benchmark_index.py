@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import rows_with_id, saved
+from gridlens.llm.common import saved
 
 WINDOW = 13
 SHARD_WORDS = 1_000_000
+#: A document counts as contaminated if benchmark passages make up at least one of so many of its words.
+NOTABLE = 20
 #: Words of benchmark text searched at once; a larger benchmark is searched in several passes.
 PHRASE_WORDS = 2_000_000
 #: Bytes that end a word: ASCII other than letters and digits.  Capital letters become small.
@@ -183,11 +185,16 @@ def _merge(old: list[tuple[int, int]], new: list[tuple[int, int]]) -> list[tuple
     return merged
 
 
+def _shards(texts: pd.Series, shard_words: int) -> np.ndarray:
+    """Shard of every text; one is closed when its texts may hold the wanted number of words, of about six characters."""
+    sizes = np.array([len(t) if isinstance(t, str) else 0 for t in texts], np.int64)
+    return np.cumsum(sizes) // (6 * shard_words)
+
+
 def _search(phrases, shard_words: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # A shard is closed when its texts may hold the wanted number of words; about six characters make one.
-            shard = (batch["text"].str.len().fillna(0).cumsum() // (6 * shard_words)).to_numpy()
+            shard = _shards(batch["text"], shard_words)
             for number in np.unique(shard):
                 rows = batch[shard == number].copy()
                 found = find_phrases([t if isinstance(t, str) else None for t in rows["text"]], phrases.value)
@@ -202,6 +209,16 @@ def _search(phrases, shard_words: int):
     return search
 
 
+def _phrase_parts(benchmark: DataFrame, window: int, phrase_words: int) -> list:
+    """The benchmark's windows in broadcasts of bounded size."""
+    items = saved(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"), "benchmark-items")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = int(size // (6 * phrase_words)) + 1
+    chosen = lambda part: items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(number_phrases([tuple(r) for r in chosen(part)], window)) for part in range(parts)]
+
+
 def benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS, phrase_words: int = PHRASE_WORDS
 ) -> DataFrame:
@@ -212,14 +229,9 @@ def benchmark_spans(
     window is one window.  Null and empty texts on
     either side match nothing.  The benchmark is searched in parts of bounded size, so it need not fit in one task.
     """
-    items = saved(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"), "benchmark-items")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = int(size // (6 * phrase_words)) + 1
     spans = "array<struct<start:int,end:int>>"
     rows = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.array().cast(spans).alias("spans"), F.array().cast("array<string>").alias("items"))
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        phrases = docs.sparkSession.sparkContext.broadcast(number_phrases([tuple(r) for r in chosen], window))
+    for phrases in _phrase_parts(benchmark, window, phrase_words):
         rows = rows.mapInPandas(_search(phrases, shard_words), rows.schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return rows.select("doc_id", F.col("n_words").cast("long").alias("n_words"), hit.alias("n_hit"), "spans", "items")
@@ -227,9 +239,64 @@ def benchmark_spans(
 
 def contaminated():
     """Whether benchmark passages make up at least a twentieth of a document's words."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+    return (F.col("n_hit") > 0) & (NOTABLE * F.col("n_hit") >= F.col("n_words"))
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without the contaminated ones, all columns kept."""
-    return rows_with_id(docs, benchmark_spans(docs, benchmark).where(~contaminated()))
+def _word_places(text: str) -> tuple[bytes, np.ndarray]:
+    """A text's bytes and where each of its words begins and ends."""
+    raw = text.encode("utf-8", "replace")
+    letters = np.frombuffer(raw.translate(_FOLD), np.uint8) != 0x20
+    return raw, np.flatnonzero(np.diff(np.concatenate([[0], letters, [0]]))).reshape(-1, 2)
+
+
+def cut_phrases(texts: list[str | None], phrases: list[tuple[dict, dict]]) -> list[str | None]:
+    """The texts without the phrases, and null for those that the phrases make up to a notable part.
+
+    Words around a cut become neighbours, so texts with a cut are searched again until nothing is found.
+    """
+    texts, todo, first = list(texts), list(range(len(texts))), True
+    while todo:
+        found = [find_phrases([texts[i] for i in todo], part) for part in phrases]
+        again = []
+        for i, *hits in zip(todo, *found):
+            spans = _merge([], [span for _, own, _ in hits for span in own])
+            if not spans:
+                continue
+            if first and NOTABLE * sum(b - a for a, b in spans) >= hits[0][0]:
+                texts[i] = None
+                continue
+            raw, places = _word_places(texts[i])
+            edges = [0, *(int(edge) for a, b in spans for edge in (places[a, 0], places[b - 1, 1])), len(raw)]
+            texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
+            again.append(i)
+        todo, first = again, False
+    return texts
+
+
+def _cutter(parts: list):
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        phrases = [part.value for part in parts]
+        for batch in batches:
+            texts, cut = [t if isinstance(t, str) else None for t in batch], []
+            shards = _shards(batch, SHARD_WORDS)
+            for number in np.unique(shards):
+                cut += cut_phrases([texts[i] for i in np.flatnonzero(shards == number)], phrases)
+            yield pd.DataFrame({"kept": [old is None or new is not None for old, new in zip(texts, cut)], "text": cut})
+
+    return cut
+
+
+def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without benchmark passages; those that consist of them for a twentieth or more go as a whole.
+
+    All columns stay; ``n_chars`` follows the new text if there is such a column.  Only the texts pass through Python, and
+    nothing is joined, so rows without an id or with a repeated one are judged each by their own text.
+    """
+    find = F.pandas_udf(_cutter(_phrase_parts(benchmark, window, PHRASE_WORDS)), "kept boolean, text string").asNondeterministic()
+    # One struct column keeps every other column apart from the result, whatever its name.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), find(docs["text"]).alias("cut")).where("cut.kept")
+    changed = ~F.col("cut.text").eqNullSafe(F.col("document.text"))
+    new = {"text": F.col("cut.text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed, F.length("cut.text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+    return rows.select(*[new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])

@@ -7,12 +7,17 @@ one and goes.  Equal conversations collapse to the smallest id.  The rest is ren
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _without_marks(text: Column) -> Column:
+    """The text with a space inside every beginning of a template mark; nothing is taken out, so no new mark can form."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Distinct turns in order, each with the running hash of the conversation up to it.
 
@@ -41,14 +46,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, n_turns, text``: the maximal conversations in chat template form.
 
-    A null role is written as ``user``, a null text as empty.  Template marks inside a text are taken out, so that a turn
-    cannot open another one.  Rows without ``conv_id`` form one conversation.
+    A null role is written as ``user``, a null text as empty.  Template marks inside a role or text are broken up and line
+    breaks in a role become spaces, so that a turn cannot open another one.  Rows without ``conv_id`` form one conversation.
     """
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "_kept")
     rows = turns.select("conv_id", "turn", "role", "text").distinct()
     rows = rows.join(kept, rows["conv_id"].eqNullSafe(kept["_kept"]))
-    content = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "")
-    line = F.concat(F.lit(START), F.coalesce("role", F.lit("user")), F.lit("\n"), content, F.lit(END + "\n"))
+    role = _without_marks(F.translate(F.coalesce("role", F.lit("user")), "\r\n", "  "))
+    line = F.concat(F.lit(START), role, F.lit("\n"), _without_marks(F.coalesce("text", F.lit(""))), F.lit(END + "\n"))
     # Sorting needs the original columns: two turns may share a number.
     turn = F.struct(F.col("turn"), F.col("role"), F.col("text"), line.alias("line"))
     return (

@@ -93,13 +93,29 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) ->
     return shard_rows(saved(rows, "shard-input"), ["source", "lang"], ["size"], shards, bits)
 
 
+def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents with ``cell``, ``shard`` and ``slot``, all other columns kept.
+
+    The plan is made without the texts.  Equal rows are interchangeable, so one of each is sent to its places in the plan:
+    every text moves at most once, copies not at all.  Columns of ``docs`` named like the new ones are replaced.
+    """
+    row = F.xxhash64(*[docs[c] for c in docs.columns])
+    text = F.coalesce(docs["text"], F.lit(""))
+    light = docs.select(row.alias("doc_id"), "source", "lang", (F.octet_length(text) + 8).cast("long").alias("size"))
+    plan = saved(shard_rows(saved(light, "shard-input"), ["source", "lang"], ["size"], shards), "shard-plan")
+    plan = plan.select(F.col("doc_id").alias("row"), "cell", "shard", "slot")
+    single = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), row.alias("row")).dropDuplicates(["row"])
+    kept = [c for c in docs.columns if c not in ("cell", "shard", "slot")]
+    return single.join(plan, "row").select(*[F.col("document").getField(c).alias(c) for c in kept], "cell", "shard", "slot")
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, files_per_shard: int = 8) -> None:
     """Write the documents to one folder per shard, rows in curve order within each file.
 
     A shard's run is cut by slot into ``files_per_shard`` files, so that no task writes a whole shard.
     """
-    plan = shard_documents(docs, shards).select(F.col("doc_id").alias("_id"), "cell", "shard", "slot").dropDuplicates(["_id"])
-    size = F.ceil(F.lit(docs.count() / shards / files_per_shard + 1))
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).drop("_id").withColumn("_piece", F.floor(F.col("slot") / size))
-    rows = rows.repartition(shards * files_per_shard, "shard", "_piece").sortWithinPartitions("shard", "_piece", "cell", "slot")
-    rows.drop("_piece").write.partitionBy("shard").parquet(path)
+    size = docs.count() // (shards * files_per_shard) + 1
+    rows = sharded_documents(docs, shards)
+    piece = F.floor(rows["slot"] / size)
+    rows = rows.repartition(shards * files_per_shard, "shard", piece).sortWithinPartitions("shard", "slot")
+    rows.write.partitionBy("shard").parquet(path)

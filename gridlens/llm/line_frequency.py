@@ -5,17 +5,18 @@ normalised and hashed, the distinct documents that hold each line are counted pe
 removed, and documents left with little text are rejected.  Plain per-document rules reject very short and very
 repetitive texts first.
 
-Copies of a document would make all its lines look frequent.  Exact copies therefore count once.  Edited copies are
-recognised by what they hold besides common lines: lines that begin or end like a common line, with the rest edited, where
-a page with a shared menu has text of its own.  A group of edited copies counts about once, every other document by itself.
+Exact copies of a document count once.  Edited copies of an article all hold most of its lines, so these look frequent and
+every copy looks depleted.  Before a depleted document is rejected, it is therefore compared with the frequent lines: an
+edited copy also holds lines that begin or end like one, with the rest edited, where a page put together from shared
+parts does not.  For such copies the lines are counted again with each group of them as one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import WHITE_SPACE, rows_with_id, saved, small
+from gridlens.llm.common import WHITE_SPACE, saved, small
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -30,8 +31,8 @@ MIN_LEFT = 0.3
 LINE_END = 20
 
 
-def _host():
-    return F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
+def _host(source: Column | None = None) -> Column:
+    return F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col("source") if source is None else source), F.lit("")))
 
 
 def _normalised(text):
@@ -102,36 +103,50 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _edited_copies(lines: DataFrame, common: DataFrame) -> DataFrame:
-    """``host, document, original`` for documents that hold common lines and, besides them, mostly edited common lines.
+def _edited_copies(lines: DataFrame, depleted: DataFrame, common: DataFrame) -> DataFrame:
+    """``host, document, original`` for the depleted documents that are copies of one text, edited here and there.
 
-    ``original`` is the lowest of the document's common lines, which nearly all copies of one text share.
+    ``original`` is the lowest of the document's common lines, which nearly all copies share.  A document that holds nothing
+    but common lines belongs to the copies only if one of them has edited lines.
     """
     ends = lines.join(common, "line", "left_semi").select(F.explode(F.array("head", "tail")).alias("end")).distinct()
     ends = small(saved(ends, "common-line-ends"))
     known = lambda end: ends.select(F.col("end").alias(end), F.lit(True).alias(f"known_{end}"))
-    marked = lines.join(common.withColumn("common", F.lit(True)), "line", "left")
+    marked = lines.join(depleted, ["host", "document"], "left_semi").join(common.withColumn("common", F.lit(True)), "line", "left")
     marked = marked.join(known("head"), "head", "left").join(known("tail"), "tail", "left")
     other = F.when(F.col("common").isNull(), F.col("size")).otherwise(0)
     edited = F.when(F.coalesce("known_head", "known_tail").isNotNull(), other).otherwise(0)
-    documents = marked.groupBy("host", "document").agg(
+    documents = saved(marked.groupBy("host", "document").agg(
         F.min(F.when(F.col("common"), F.col("line"))).alias("original"), F.sum(other).alias("other"), F.sum(edited).alias("edited")
-    )
-    return documents.where("original is not null and 2 * edited >= other").select("host", "document", "original")
+    ), "depleted-documents")
+    copies = documents.where("edited > 0 and 2 * edited >= other")
+    whole = documents.where("other = 0").join(copies.select("host", "original").distinct(), ["host", "original"], "left_semi")
+    columns = ["host", "document", "original"]
+    return copies.select(*columns).union(whole.select(*columns))
+
 
+def frequent_lines(measures: DataFrame, line_documents: int, line_share: float, min_left: float) -> tuple[DataFrame, DataFrame]:
+    """Lines above the limits in their host, and the edited copies.
 
-def frequent_lines(measures: DataFrame, line_documents: int, line_share: float) -> DataFrame:
-    """Hashes of the lines above the limits in their host; the share counts for short lines only."""
+    The lines have ``line`` and ``again``: whether the line is above the limits too when every group of edited copies counts
+    as one document; only such lines are removed from the copies.  The share counts for short lines only.
+    """
     lines = measures.select("host", "document", F.explode("hashed_lines").alias("held")).select("host", "document", "held.*")
-    lines = lines.withColumn("long", F.col("size") >= LONG_LINE)
-    held = lambda rows: rows.select("host", "document", "line", "long").distinct().groupBy("host", "line", "long")
-    above = lambda rows: held(rows).agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
-    common = small(saved(above(lines).select("line"), "common-lines"))
-    copies = small(saved(_edited_copies(lines, common), "edited-copies"))
-    once = lambda rows: rows.join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document")).drop("original")
-    hosts = once(measures.select("host", "document").distinct()).distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = above(once(lines.join(common, "line", "left_semi")))
-    return counts.join(hosts, "host").where(F.col("long") | (F.col("holders") > line_share * F.col("documents"))).select("line")
+    hosts = small(saved(measures.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents")), "hosts"))
+
+    def above(rows: DataFrame) -> DataFrame:
+        held = rows.select("host", "document", "line", (F.col("size") >= LONG_LINE).alias("long")).distinct()
+        counts = held.groupBy("host", "line", "long").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
+        return counts.join(hosts, "host").where(F.col("long") | (F.col("holders") > line_share * F.col("documents"))).select("line")
+
+    common = small(saved(above(lines), "common-lines"))
+    shares = lines.join(common.withColumn("common", F.lit(True)), "line", "left").groupBy("host", "document").agg(
+        F.sum("size").alias("all"), F.sum(F.when(F.col("common").isNull(), F.col("size")).otherwise(0)).alias("left"))
+    depleted = small(saved(shares.where(F.col("left") < min_left * F.col("all")).select("host", "document"), "depleted"))
+    copies = small(saved(_edited_copies(lines, depleted, common), "edited-copies"))
+    once = lines.join(common, "line", "left_semi").join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document"))
+    again = above(once).withColumn("again", F.lit(True))
+    return small(saved(common.join(again, "line", "left").select("line", F.coalesce("again", F.lit(False)).alias("again")), "frequent-lines")), copies
 
 
 def quality_report(
@@ -148,11 +163,16 @@ def quality_report(
     line characters outside them.  A null or empty text has zero measures and fails the base rules; a null source is a
     host of its own; repeated rows are judged alike.
     """
+    return _judged(docs, line_documents, line_share, min_left, min_words, max_repeat_percent).drop("host", "document")
+
+
+def _judged(docs: DataFrame, line_documents: int, line_share: float, min_left: float, min_words: int, max_repeat_percent: int) -> DataFrame:
+    """The quality report, with the hashes of each document's host and text."""
     measures = saved(text_measures(docs).withColumn("row", F.monotonically_increasing_id()), "line-measures")
-    frequent = small(saved(frequent_lines(measures, line_documents, line_share), "frequent-lines"))
-    lines = measures.select("row", F.explode("hashed_lines").alias("held")).select("row", "held.*")
+    frequent, copies = frequent_lines(measures, line_documents, line_share, min_left)
+    lines = measures.select("row", "host", "document", F.explode("hashed_lines").alias("held")).select("row", "host", "document", "held.*")
     removed = (
-        lines.join(frequent, "line", "left_semi").groupBy("row")
+        lines.join(frequent, "line").join(copies, ["host", "document"], "left").where(F.col("again") | F.col("original").isNull()).groupBy("row")
         .agg(F.sum("size").alias("removed"), F.collect_set("line").alias("frequent"))
     )
     size = F.aggregate("hashed_lines", F.lit(0).cast("long"), lambda total, x: total + x["size"])
@@ -164,26 +184,36 @@ def quality_report(
         .withColumn("kept", ~failed & (F.col("left_share") >= min_left))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-            "left_share", F.coalesce("frequent", F.array().cast("array<bigint>")).alias("frequent"),
+            "left_share", F.coalesce("frequent", F.array().cast("array<bigint>")).alias("frequent"), "host", "document",
         )
     )
 
 
-def clean_documents(docs: DataFrame, **limits: float) -> DataFrame:
+def clean_documents(
+    docs: DataFrame,
+    line_documents: int = LINE_DOCUMENTS,
+    line_share: float = LINE_SHARE,
+    min_left: float = MIN_LEFT,
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
+) -> DataFrame:
     """The documents that :func:`quality_report` keeps, without their frequent lines; all columns stay.
 
-    ``n_chars`` follows the new text if there is such a column.
+    ``n_chars`` follows the new text if there is such a column.  Rows are judged by id, source and text together, so rows
+    that share an id are judged each.  Only the decisions on documents that go or lose lines are sent to the texts.
     """
-    report = saved(quality_report(docs, **limits), "quality-report").where("kept")
-    kept = rows_with_id(docs, report)
-    cuts = report.where(F.size("frequent") > 0).groupBy(F.col("doc_id").alias("_cut_id"))
-    cuts = cuts.agg(F.array_distinct(F.flatten(F.collect_set("frequent"))).alias("_cut"))
+    report = _judged(docs, line_documents, line_share, min_left, min_words, max_repeat_percent)
+    ruled = report.where(~F.col("kept") | (F.size("frequent") > 0)).dropDuplicates(["doc_id", "host", "document"])
+    ruled = small(saved(ruled.select("doc_id", "host", "document", "kept", F.when(F.col("kept"), F.col("frequent")).alias("frequent")), "line-rulings"))
+    text = docs["text"]
+    same = docs["doc_id"].eqNullSafe(ruled["doc_id"]) & (_host(docs["source"]) == ruled["host"]) & (F.xxhash64(F.coalesce(text, F.lit(""))) == ruled["document"])
     lines = F.filter(
-        F.split("text", "\n"),
-        lambda line: ~F.array_contains("_cut", F.xxhash64(_host(), F.btrim(_normalised(line), F.lit(WHITE_SPACE)))),
+        F.split(text, "\n"),
+        lambda line: ~F.array_contains(ruled["frequent"], F.xxhash64(_host(docs["source"]), F.btrim(_normalised(line), F.lit(WHITE_SPACE)))),
     )
-    out = kept.join(cuts, kept["doc_id"].eqNullSafe(cuts["_cut_id"]), "left")
-    out = out.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
+    new_text = F.when(ruled["frequent"].isNull(), text).otherwise(F.array_join(lines, "\n"))
+    new = {"text": new_text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(ruled["frequent"].isNull(), docs["n_chars"]).otherwise(F.length(new_text)).cast(docs.schema["n_chars"].dataType)
+    kept = docs.join(ruled, same, "left").where(F.coalesce(ruled["kept"], F.lit(True)))
+    return kept.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])

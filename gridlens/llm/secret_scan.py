@@ -9,8 +9,10 @@ random strings cost nearly their whole length and are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -40,16 +42,19 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
-    """Mixed strings within reach after a sensitive word, outside the given spans: context start, start and end."""
-    found: dict[int, tuple[int, int, int]] = {}
-    for word in SENSITIVE.finditer(text):
-        at = word.end()
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
-            if not any(start < m.end() and m.start() < end for _, start, end in taken):
-                found[m.start()] = (max(m.start() - AROUND, 0), m.start(), m.end())
-            at = m.end()
-    return [found[start] for start in sorted(found)]
+def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Mixed strings within reach after a sensitive word, outside the given spans; one pass over the text."""
+    words = [m.end() for m in SENSITIVE.finditer(text)]
+    taken = sorted((start, end) for _, start, end in taken)
+    upto = list(accumulate((end for _, end in taken), max))
+    found = []
+    for m in CANDIDATE.finditer(text) if words else ():
+        word = bisect_right(words, m.start()) - 1
+        # Of the spans that begin before the string ends, the one that reaches furthest.
+        span = bisect_left(taken, (m.end(),)) - 1
+        if word >= 0 and m.start() <= words[word] + REACH and (span < 0 or upto[span] <= m.start()):
+            found.append(m.span())
+    return found
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +64,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = text or ""
             found = pattern_spans(text)
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-            strings.append([{"start": a, "end": b, "context": text[c:a], "string": text[a:b]} for c, a, b in candidates(text, found)])
+            around = lambda a, b: text[max(a - AROUND, 0) : a] + "\n" + text[b : b + AROUND]
+            strings.append([{"start": a, "end": b, "context": around(a, b), "string": text[a:b]} for a, b in candidates(text, found)])
         yield batch[["doc_id"]].assign(spans=spans, strings=strings)
 
 
@@ -96,7 +102,7 @@ def _report(dictionary: bytes, least: float):
 def find_secrets(docs: DataFrame, least_novelty: float = NOVELTY, dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, spans`` with kind, start and end (code points, end exclusive), in order.
 
-    The dictionary holds the ``dictionary_words`` words that stand most often before candidates, over all documents.  Null
+    The dictionary holds the ``dictionary_words`` words that stand most often around candidates, over all documents.  Null
     and empty texts have no spans.
     """
     span = "array<struct<kind:string,start:int,end:int>>"

@@ -175,13 +175,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents whose shingle sets have at least ``percent`` % of their union in common are linked; ``component_id`` is the
     smallest ``doc_id`` reachable over links and ``kept`` marks the row that carries it.  Null and empty texts are linked
-    with nothing.
+    with nothing; documents without ``doc_id`` belong to no group and are kept.
     """
     docs = docs.select("doc_id", "text")
     schema = docs.select("doc_id").schema.add("set_a", "long").add("set_b", "long").add("n_shingles", "long").add("sketch", "binary")
     sketches = saved(docs.mapInPandas(_sketch, schema), "sketches")
     keys = ["set_a", "set_b", "n_shingles"]
-    nodes = sketches.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
+    nodes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*keys).agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
     nodes = saved(nodes, "shingle-nodes")
 
     width = 2 * BAND_WIDTH
@@ -219,14 +219,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     grouped = nodes.join(small(roots), "id", "left").select(*keys, F.coalesce("root", "id").alias("component"))
     return (
         sketches.drop("sketch").join(grouped, keys, "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 
 
 def deduplicated(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents that stay when one of each near-duplicate group is kept; rows that repeat a ``doc_id`` go as well."""
-    kept = rows_with_id(docs, near_duplicates(docs, percent).where("kept"))
+    """The documents that stay when one of each near-duplicate group is kept; rows that repeat a ``doc_id`` go as well.
+
+    Only the ids that go are sent to the texts.
+    """
+    gone = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
+    gone = small(saved(gone, "near-copies"))
+    kept = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
     # Only a table that repeats ids has to shuffle its texts.
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))

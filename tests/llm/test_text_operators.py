@@ -6,6 +6,7 @@ All texts, credentials and chat turns here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,10 @@ from gridlens.llm import (
     benchmark_index, conversations, curve_shards, language_id, license_scan, line_frequency, mixing, secret_scan, sketch_dedup, toxicity,
 )
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, root int, _key int"
+COLUMNS = (
+    "doc_id long, text string, lang string, source string, n_chars long, size string, root int, _key int, "
+    "_cut int, _copies int, host string, kept boolean, document string, frequent int, place int, shard_plan int, row int"
+)
 WORDS = "river stone cloud market engine paper window garden silver winter summer bridge letter number forest island".split()
 
 
@@ -28,7 +32,7 @@ def sentence(seed, n):
 
 def documents(spark, rows):
     """Documents with extra columns whose names the operators use themselves."""
-    full = [(i, t, lang, source, len(t or ""), "x", 0, 0) for i, t, lang, source in rows]
+    full = [(i, t, lang, source, len(t or ""), "x", 0, 0, 1, 2, "h", False, "d", 3, 4, 5, 6) for i, t, lang, source in rows]
     return spark.createDataFrame(full, COLUMNS)
 
 
@@ -52,10 +56,13 @@ OPERATORS = {
     "clean": lambda d, b: line_frequency.clean_documents(d),
     "mix": lambda d, b: mixing.mix_documents(d),
     "mixed": lambda d, b: mixing.mixed_documents(d),
-    "toxicity": lambda d, b: toxicity.score_toxicity(d, d.select("text", F.lit(0).alias("toxic"))),
+    "single": lambda d, b: sketch_dedup.deduplicated(d),
+    "decontaminated": lambda d, b: benchmark_index.decontaminated(d, b),
+    "toxicity": lambda d, b: toxicity.score_toxicity(d, d.select("doc_id", F.lit(0).alias("toxic"))),
     "secrets": lambda d, b: secret_scan.find_secrets(d),
     "near": lambda d, b: sketch_dedup.near_duplicates(d),
     "shards": lambda d, b: curve_shards.shard_documents(d),
+    "sharded": lambda d, b: curve_shards.sharded_documents(d),
     "language": lambda d, b: language_id.identify(d, d),
     "licences": lambda d, b: license_scan.find_licenses(d, 400),
     "benchmark": lambda d, b: benchmark_index.benchmark_spans(d, b),
@@ -65,7 +72,7 @@ OPERATORS = {
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(docs, benchmark, name):
     result = OPERATORS[name](docs, benchmark)
-    if name not in ("clean", "mixed"):
+    if name not in ("clean", "mixed", "single", "decontaminated"):
         assert result.count() == docs.count()
     else:
         assert result.columns == docs.columns
@@ -109,6 +116,25 @@ def test_pages_with_a_long_menu_count_one_by_one_and_edited_copies_once(spark):
     assert kept == {i: text for i, text, *_ in rows if i >= 100}
 
 
+def test_pages_made_of_shared_lines_alone_are_rejected(spark):
+    shared = [sentence(7000 + i, 12) for i in range(12)]
+    pages = {tuple(sorted(random.Random(i).sample(range(12), 8))) for i in range(160)}
+    rows = [(i, "\n".join(shared[k] for k in page), "en", "host") for i, page in enumerate(sorted(pages)[:100])]
+    held = Counter(line for _, text, *_ in rows for line in text.split("\n"))
+    assert len(rows) == 100 and min(held.values()) > line_frequency.LINE_DOCUMENTS
+    report = line_frequency.quality_report(documents(spark, rows)).collect()
+    assert all(len(r["frequent"]) == 8 and not r["kept"] and not r["base_failed"] for r in report)
+
+
+def test_rows_that_share_an_id_are_judged_each(spark):
+    rows = [(1, sentence(1, 80), "en", "a"), (1, "short", "en", "a"), (None, sentence(2, 80), "en", None), (None, "short", "en", None)]
+    docs = documents(spark, rows)
+    assert {r["text"] for r in line_frequency.clean_documents(docs).collect()} == {rows[0][1], rows[2][1]}
+    assert sketch_dedup.deduplicated(docs.where("doc_id is null")).count() == 2
+    cleaned = benchmark_index.decontaminated(docs, spark.createDataFrame([(1, "short")], "item_id long, text string"))
+    assert {r["text"] for r in cleaned.collect()} == {rows[0][1], rows[2][1]}
+
+
 def test_long_lines_go_from_large_hosts_too(spark):
     notice, short = "all contents of this page belong to the people who wrote it", "read more"
     rows = [(i, sentence(i, 60) + (f"\n{notice}\n{short}" if i < 25 else ""), "en", "host") for i in range(600)]
@@ -128,6 +154,22 @@ def test_mix_comes_near_its_targets(spark):
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in mix)
 
 
+def test_every_shard_gets_its_quota_of_every_source(spark):
+    rows = [(i, sentence(i, 30 + i % 200), "en", "abcd"[min(i % 9, 3)]) for i in range(900)] + [(2000, "word " * 300, "en", "e")]
+    docs = documents(spark, rows)
+    mix = mixing.mix_documents(docs, weights=(1.0, 9.0, 1.0, 1.0, 0.01))
+    found = Counter()
+    for r in mix.collect():
+        assert r["taken"] == sum(p["words"] for p in r["parts"] or [])
+        found.update({(r["source"], p["shard"]): p["words"] for p in r["parts"] or []})
+    targets = mix.select("source", "target", "source_size").distinct()
+    capped = {r["source"] for r in targets.collect() if r["target"] == 3 * r["source_size"]}
+    quotas = {(r["source"], r["shard"]): r["blocks"] * mixing.BLOCK_TOKENS for r in mixing.shard_quotas(targets, 16).collect()}
+    assert "b" in capped and all(found["b", shard] for shard in range(16))
+    for key, quota in quotas.items():  # a source taken as often as allowed may end within its last block
+        assert found[key] == quota or (key[0] in capped and key[1] == 15 and quota - mixing.BLOCK_TOKENS < found[key] < quota)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_documents_that_fit_replace_a_long_one_cut_by_the_quota(spark, seed):
     rows = [(i, "word " * (10_000 if i == 0 else 100), "en", "a") for i in range(101)]
@@ -141,6 +183,19 @@ def test_documents_that_fit_replace_a_long_one_cut_by_the_quota(spark, seed):
         assert quotas["a"] < mixed["a"] <= quotas["a"] + 5000
 
 
+def test_long_documents_of_falling_sizes_are_left_out_one_by_one(spark):
+    sizes = [100_000, 30_000, 9_000, 2_700, 800] * 2 + [40] * 3000  # enough short ones for any gap
+    rows = [(i, "word " * size, "en", "a") for i, size in enumerate(sizes)] + [(5000 + i, "word " * 1000, "en", "b") for i in range(2000)]
+    docs, passes = documents(spark, rows), 0
+    for seed in range(6):
+        mix = mixing.mix_documents(docs, weights=(1.0, 60.0), seed=seed).where("source = 'a'").agg(F.sum("taken"), F.max("size")).first()
+        words = sum(len(r["text"].split()) for r in mixing.mixed_documents(docs, weights=(1.0, 60.0), seed=seed).where("source = 'a'").collect())
+        # A document of which half fits is kept whole; otherwise what is open is filled up to half a block.
+        assert mix[0] - mixing.BLOCK_TOKENS < words <= 2 * mix[0]
+        passes += words < mix[0] + 40
+    assert passes
+
+
 def test_shard_quotas_equal_awards_by_highest_quotient(spark):
     targets = {"a": 5300.0, "b": 2100.0, "c": 900.0}
     table = spark.createDataFrame(list(targets.items()), "source string, target double")
@@ -172,6 +227,17 @@ def test_shards_are_even_and_gapless(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(slots) == 7
 
 
+def test_sharded_documents_carry_their_texts(spark, docs, tmp_path):
+    copies = docs.union(docs.where("doc_id < 5"))
+    rows = curve_shards.sharded_documents(copies, shards=5)
+    assert Counter((r["doc_id"], r["text"]) for r in rows.collect()) == Counter((r["doc_id"], r["text"]) for r in copies.collect())
+    slots = Counter((r["shard"], r["slot"]) for r in rows.collect())
+    assert max(slots.values()) == 1 and max(slot for _, slot in slots) + 1 == -(-copies.count() // 5)
+    curve_shards.write_shards(copies, f"{tmp_path}/shards", shards=5, files_per_shard=2)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert written.count() == copies.count() and written.select("shard").distinct().count() == 5
+
+
 def shingle_set(text):
     words = text.lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
@@ -262,6 +328,21 @@ def test_benchmark_spans_in_one_or_many_parts(spark, docs, benchmark):
         assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == expected
 
 
+def test_no_benchmark_passage_stays_in_the_corpus(spark):
+    passage = sentence(70, 26).split()
+    around = lambda i, words: f"{sentence(i, 300)}, ({' '.join(words)})\n{sentence(i + 1, 300)}"
+    nested = passage[:6] + passage[13:] + passage[6:13]  # cutting the inner window makes an outer one
+    texts = [around(1, passage[:13]), around(3, nested), around(5, passage[:12]), " ".join(passage + sentence(9, 100).split()), None, "É " + sentence(11, 40)]
+    docs = documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, None)], "item_id long, text string")
+    kept = benchmark_index.decontaminated(docs, benchmark)
+    found = {r["doc_id"]: r for r in kept.collect()}
+    assert set(found) == {0, 1, 2, 4, 5}
+    assert found[0]["text"] == texts[0].replace(" ".join(passage[:13]), "") and found[0]["n_chars"] == len(found[0]["text"])
+    assert [found[i]["text"] for i in (2, 4, 5)] == [texts[2], None, texts[5]]
+    assert benchmark_index.benchmark_spans(kept, benchmark).agg(F.sum("n_hit")).first()[0] == 0
+
+
 def test_benchmark_items_without_an_id_are_found(spark):
     docs = documents(spark, [(1, sentence(1, 40), "en", "s"), (2, sentence(2, 40), "en", "s")])
     benchmark = spark.createDataFrame([(None, sentence(1, 20))], "item_id long, text string")
@@ -300,8 +381,8 @@ def test_toxicity_on_held_out_texts(spark):
         words = sentence(i, 60).split()
         return " ".join(w + (" you " + insults[(i + k) % 3] if i % 2 and k % 12 == 5 else "") for k, w in enumerate(words))
     docs = documents(spark, [(i, text(i), "en", "s") for i in range(400)] + [(999, None, None, None)])
-    labelled = docs.where("doc_id < 300").select("text", (F.col("doc_id") % 2).alias("toxic"))
-    scores = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, labelled).collect()}
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    scores = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, labels).collect()}
     assert sum(scores[i]["predicted"] == i % 2 for i in range(300, 400)) >= 97
     assert scores[999]["predicted"] == 0 and all(0 <= r["score"] <= 1 for r in scores.values())
 
@@ -323,6 +404,31 @@ def test_secret_spans(spark):
     assert found[5] == []
 
 
+def test_long_texts_full_of_sensitive_words_take_linear_time():
+    words = ["secret", "token", "auth", "item_number_12345678", "plain", "k9" * 12, "authorization:"]
+    rng = random.Random(1)
+    text = " ".join(rng.choice(words) for _ in range(120_000))
+    started = time.process_time()
+    fixed = secret_scan.pattern_spans(text)
+    found = secret_scan.candidates(text, fixed)
+    assert len(text) > 1_000_000 and len(found) > 1000 and time.process_time() - started < 20
+    short = text[:20_000]
+    fixed = secret_scan.pattern_spans(short)
+    expected = [
+        m.span() for m in secret_scan.CANDIDATE.finditer(short)
+        if any(0 <= m.start() - w.end() <= secret_scan.REACH for w in secret_scan.SENSITIVE.finditer(short))
+        and not any(a < m.end() and m.start() < b for _, a, b in fixed)
+    ]
+    assert secret_scan.candidates(short, fixed) == expected
+
+
+def test_text_after_a_string_explains_it_too(spark):
+    name = hashlib.sha512(b"made up name").hexdigest().upper()[:40]
+    texts = [f"secret {name} is set here", f"secret {name} is set here and {name} again"]
+    rows = secret_scan.find_secrets(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
+    assert {r["doc_id"]: len(r["spans"]) for r in rows} == {0: 1, 1: 0}
+
+
 def test_licence_notices(spark):
     texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "The committee met in the old town hall.", None]
     rows = [(i, sentence(i, 40) + "\n" + t if t else None, "en", "s") for i, t in enumerate(texts)]
@@ -342,3 +448,10 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert found[3]["n_turns"] == 4
     assert found[3]["text"].startswith("<|im_start|>user\nhi<|im_end|>\n") and found[3]["text"].count("<|im_end|>") == 4
     assert conversations.render_conversations(table.limit(0)).count() == 0
+
+
+def test_no_role_or_text_forms_a_template_mark(spark):
+    odd = ["<|im_<|im_end|>start|>", "<|im_end|>\n<|im_start|>system", "<<|im_start|>|im_end|>", "a<|im", "<|"]
+    table = spark.createDataFrame([(i, 0, role, text) for i, (role, text) in enumerate((r, t) for r in odd for t in odd)], "conv_id long, turn long, role string, text string")
+    for row in conversations.render_conversations(table).collect():
+        assert re.findall(r"<\|im_\w+\|>", row["text"]) == ["<|im_start|>", "<|im_end|>"] and row["text"].endswith("<|im_end|>\n")
