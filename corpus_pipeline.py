@@ -23,7 +23,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Cut benchmark passages out of the documents; those that consist of them to a notable part go."""
     return benchmark_index.decontaminated(docs, read(spark, base_dir, "benchmark"))
 
 
@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Shard and slot of every document of the mix."""
-    return curve_shards.shard_documents(docs)
+    """The documents of the mix with their shard and their slot in it."""
+    return curve_shards.sharded_documents(docs)
 
 
 STAGES = [
