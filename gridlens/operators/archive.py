@@ -62,4 +62,4 @@ def complete_batches(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in batch_cols]
     any_null = F.max(F.greatest(F.lit(0), *[F.col(c).isNull().cast("int") for c in cols]))
     bad = df.groupBy(*batch_cols).agg(any_null.alias("_bad")).where(F.col("_bad") == 1)
-    return df.join(bad.select(*batch_cols), list(batch_cols), "left_anti")
+    return df.join(bad.select(*batch_cols), list(batch_cols), "left_anti").select(*df.columns)

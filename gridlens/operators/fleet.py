@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_start, region_name, ts_lit
@@ -49,11 +49,11 @@ def unit_details(registry: DataFrame, as_of: dt.datetime, fuel_type: str | None
     )
 
 
-def attach_region(df: DataFrame, unit_map: DataFrame, order_col: str, unit_col: str = "duid",
+def attach_region(df: DataFrame, unit_map: DataFrame, order_col: str | Column, unit_col: str = "duid",
                   region_col: str = "region") -> DataFrame:
     """Add each unit's region from a unit map in which units may repeat; the last entry wins.
 
-    ``order_col`` orders the map's rows (its line number or load time).  The map
+    ``order_col`` orders the map's rows (its line number or load time, or a struct of several columns).  The map
     is reduced to one row per unit first (``max_by``), so a repeated unit never
     fans out the rows it is joined to; units missing from the map get null.
     """

@@ -20,6 +20,7 @@ from gridlens.functions.calendar import to_date_value, to_datetime_value, ts_lit
 from gridlens.functions.numeric import no_nan
 from gridlens.operators import archive as A
 from gridlens.operators import buildout as B
+from gridlens.operators import day_shapes as D
 from gridlens.operators import flexibility as X
 from gridlens.operators import notices as N
 from gridlens.operators import outages as O
@@ -293,6 +294,16 @@ def unit_flexibility_report(spark: SparkSession, base_dir: str, root: str | None
     return X.ramp_profile(ramps)
 
 
+def daily_pattern_change(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write each coal unit's mean half-hourly output per month, and return how often its days had each typical shape."""
+    root = _root(spark, root, base_dir)
+    fleet = outage_plans.current_unit_details(spark, base_dir).select("duid")
+    readings = X.latest_readings(read_table(spark, base_dir, "unit_scada").join(fleet, "duid", "left_semi"))
+    half_hours = materialize(D.half_hour_output(readings))
+    D.monthly_half_hours(half_hours).write.mode("overwrite").parquet(f"{root}/flexibility/half_hourly_output")
+    return D.shape_shares(D.day_profiles(half_hours))
+
+
 def export_unit_history(spark: SparkSession, base_dir: str, since: dt.date = dt.date(2000, 1, 1),
                         root: str | None = None) -> DataFrame:
     """Write each unit's readings since ``since`` to its own folder in one pass, and return them.

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.operators.archive import complete_batches
+
 # an href attribute and its double- or single-quoted value (group 1, quotes included)
 HREF = r"""(?:^|[^\w-])href\s*=\s*("[^"]*"|'[^']*')"""
 
@@ -41,6 +43,11 @@ def _cell_text(cell):
     return F.trim(F.regexp_replace(F.regexp_replace(cell, r"<[^>]*>", ""), "&nbsp;", " "))
 
 
+def _instruments(as_of: dt.date) -> list[str]:
+    """Calendar-year contracts of the next two years, such as ``CY26``."""
+    return [f"CY{(as_of.year + k) % 100:02d}" for k in (1, 2)]
+
+
 def extract_futures_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
     """Calendar-year futures quotes per region from table markup.
 
@@ -51,15 +58,15 @@ def extract_futures_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
     wins, so each quote is labelled by the instrument it was read from.
     Quotes that are not numbers stay null.
     """
-    wanted = [f"CY{(as_of.year + k) % 100:02d}" for k in (1, 2)]
+    wanted = _instruments(as_of)
     rows = pages.select(
         F.element_at(F.split(F.regexp_replace("url", r"/+$", ""), "/"), -1).alias("dataset"),
         F.posexplode(F.regexp_extract_all("html", F.lit(TABLE_ROW), 1)).alias("row_pos", "row"))
     cells = rows.select("dataset", "row_pos", F.transform(F.regexp_extract_all("row", F.lit(TABLE_CELL), 1),
                                                           _cell_text).alias("cells"))
     quotes = cells.where(F.size("cells") >= 2).select(
-        "dataset", "row_pos", F.col("cells")[0].alias("instrument"),
-        F.regexp_replace(F.element_at("cells", -1), ",", "").try_cast("double").alias("quote"))
+        "dataset", "row_pos", F.get("cells", 0).alias("instrument"),
+        F.regexp_replace(F.try_element_at("cells", F.lit(-1)), ",", "").try_cast("double").alias("quote"))
     region = F.create_map(*[F.lit(x) for kv in FUTURES_REGIONS.items() for x in kv])
     first = quotes.where(F.col("instrument").isin(*wanted)).groupBy("dataset", "instrument").agg(
         F.min_by("quote", "row_pos").alias("quote"))
@@ -68,6 +75,17 @@ def extract_futures_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
         F.lit(as_of).alias("quote_date")).where(F.col("region").isNotNull())
 
 
+def futures_table(pages: DataFrame, as_of: dt.date) -> DataFrame:
+    """``region, instrument, quote, quote_date`` of both contracts in every region, or no rows if any quote is missing.
+
+    A table with gaps would be mistaken for the whole market, so it is not published.
+    """
+    wanted = pages.sparkSession.createDataFrame(
+        [(region, instrument) for region in FUTURES_REGIONS.values() for instrument in _instruments(as_of)], "region string, instrument string")
+    quotes = wanted.join(extract_futures_quotes(pages, as_of), ["region", "instrument"], "left")
+    return complete_batches(quotes.withColumn("quote_date", F.lit(as_of)), ["quote_date"])
+
+
 # SQL statement of extract_file_links over the pages table (prefix https, extension .xlsx)
 FILE_LINKS_SQL = r"""
 WITH v AS (

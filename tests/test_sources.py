@@ -12,7 +12,7 @@ from gridlens.operators.outlook import reserve_outlook
 from gridlens.operators.retail import load_profile
 from gridlens.operators.timeline import timeline_lanes
 from gridlens.sources import files as S
-from gridlens.sources.pages import FILE_LINKS_SQL, extract_file_links, extract_futures_quotes
+from gridlens.sources.pages import FILE_LINKS_SQL, extract_file_links, extract_futures_quotes, futures_table
 from tests.oracle import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
@@ -58,6 +58,15 @@ def test_futures_first_row_per_instrument_wins(spark):
     assert got == {("NSW", "CY26"): 101.5, ("NSW", "CY27"): 1102.25, ("VIC", "CY26"): None}
 
 
+def test_a_futures_table_with_a_gap_is_not_published(spark):
+    # made-up futures pages for the test
+    page = lambda letter, last: (ord(letter), f"https://f/dataset/{letter}", f"<tr><td>CY26</td><td>50</td></tr><tr><td>CY27</td><td>{last}</td></tr>")
+    table = lambda *pages: futures_table(spark.createDataFrame(pages, PAGES), dt.date(2025, 7, 1)).collect()
+    whole = [page(letter, "60") for letter in "NQSV"]
+    assert sorted(map(tuple, table(*whole)))[0] == ("NSW", "CY26", 50.0, dt.date(2025, 7, 1)) and len(table(*whole)) == 8
+    assert table(*whole[:3], page("V", "n/a")) == [] == table(*whole[:3])
+
+
 def test_trading_timestamp_rolls_early_hours(spark):
     rows = [(dt.date(2024, 10, 9), "04:30:00"), (dt.date(2024, 10, 9), "04:29"), (dt.date(2024, 10, 9), "00:00"),
             (dt.date(2024, 10, 9), "23:30:00"), (dt.date(2024, 12, 31), "01:00"), (dt.date(2024, 10, 9), "25:00"),

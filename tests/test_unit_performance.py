@@ -17,7 +17,7 @@ from gridlens.operators.dispatch import offers_in_force
 from gridlens.operators.plan_history import plan_changes
 from gridlens.operators.prices import price_quantiles, price_summaries
 from gridlens.operators.reliability import peak_outages
-from gridlens.plans import jobs
+from gridlens.plans import jobs, outages, reliability
 from gridlens.streaming.alerts import follow_outages
 from tests.conftest import ts
 
@@ -191,3 +191,14 @@ def test_unreadable_times_give_null(spark):
     rows = spark.createDataFrame([(i, dt.date(2025, 1, 1), t) for i, t in enumerate(texts)], "i int, day date, t string")
     found = [r[0] for r in rows.orderBy("i").select(trading_timestamp_text("day", F.col("t"))).collect()]
     assert found == [ts("2025-01-02 04:29"), ts("2025-01-01 04:30:15")] + [None] * 7
+
+
+def test_outages_carry_the_region_of_the_newest_register(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    newest = {}
+    for r in sorted(reliability.generator_register(spark, folder).collect(), key=lambda r: (r.file_name, r.workbook_id, r.row_no)):
+        if r.duid is not None and r.region is not None:
+            newest[r.duid] = r.region.removesuffix("1")
+    status = outages.latest_outage_status(spark, folder).collect()
+    found = reliability.registered_outage_regions(spark, folder).collect()
+    assert status and sorted(map(tuple, found), key=str) == sorted(((*r, newest.get(r.duid)) for r in status), key=str)
