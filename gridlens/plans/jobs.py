@@ -35,7 +35,7 @@ from gridlens.plans import retail as retail_plans
 from gridlens.plans.buildout import INSTALLS_CUTOFF, RATES_FROM, RATES_TO
 from gridlens.plans.params import HISTORY_END, HISTORY_LOOKBACK_DAYS, OUTAGE_NOW, PRICE_AS_OF
 from gridlens.session import materialize, source_root
-from gridlens.sources.sinks import path_exists, publish, replace_partitions
+from gridlens.sources.sinks import finish_replacement, path_exists, publish, replace_partitions
 from gridlens.sources.files import read_price_feed, trading_rows, write_plan_collection
 from gridlens.sources.tables import read_table
 
@@ -72,6 +72,7 @@ def fold_into_archive(spark: SparkSession, incoming: DataFrame, path: str, keys:
     incoming = incoming.withColumn("month", F.date_format(time_col, "yyyy-MM"))
     # The first load folds into an empty archive, so repeats within one feed go as well.
     existing = incoming.limit(0)
+    finish_replacement(spark, path, "month")
     if path_exists(spark, path):
         touched = incoming.select("month").distinct()
         existing = spark.read.parquet(path).join(touched, "month", "left_semi").select(*cols, "month")

@@ -8,12 +8,13 @@ failure, leaves the same tables.
 Archives are partitioned by a coarse time column.  A merge rewrites only the
 partitions the incoming rows touch, and it never overwrites a path that the
 same plan is reading: the merged partitions are staged first, then copied over.
+A merge that stopped while copying is finished by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +64,34 @@ def read_report(spark: SparkSession, root: str, name: str, report_date: dt.date,
     return reader.parquet(path).where(F.col("report_date") == report_date.isoformat()).drop("report_date")
 
 
+def _stage_path(spark: SparkSession, path: str) -> str:
+    return work_path(spark, f"_replacing/{hashlib.sha1(path.rstrip('/').encode()).hexdigest()}")
+
+
+def _put_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
 def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite the partitions of ``path`` present in ``merged`` (staged first, since ``merged`` may read ``path``)."""
-    stage = work_path(spark, f"_staging/{uuid.uuid4().hex}")
-    merged.write.partitionBy(partition_col).parquet(stage)
+    """Overwrite the partitions of ``path`` present in ``merged`` (staged first, since ``merged`` may read ``path``).
+
+    The staged rows stay until all partitions are in place.  A job that stops in between leaves them for
+    :func:`finish_replacement`, which has to run before ``path`` is merged with anything else.
+    """
+    stage = _stage_path(spark, path)
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
     # with the schema given, a table without rows (and so without files) can be read back too
-    staged = spark.read.schema(merged.schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _put_partitions(spark.read.schema(merged.schema).parquet(stage), path, partition_col)
     remove_own(spark, stage)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put the partitions in place that a stopped :func:`replace_partitions` had staged in full; otherwise do nothing."""
+    stage = _stage_path(spark, path)
+    fs, folders = _fs(spark, f"{stage}/{partition_col}=*")
+    if not path_exists(spark, f"{stage}/_SUCCESS") or not len(fs.globStatus(folders)):
+        return
+    fields = spark.read.parquet(stage).schema.fields
+    # read as text, the partition values keep their folder names
+    schema = T.StructType([T.StructField(partition_col, T.StringType()) if f.name == partition_col else f for f in fields])
+    _put_partitions(spark.read.schema(schema).parquet(stage), path, partition_col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.sources.sinks import replace_partitions
+from gridlens.sources.sinks import finish_replacement, replace_partitions
 from gridlens.sources.tables import SCHEMAS
 from gridlens.streaming.generation import READINGS_SCHEMA, merge_readings
 
@@ -49,6 +49,7 @@ def follow_outages(
         readings = spark.read.schema(READINGS_SCHEMA).parquet(readings_path)
         valued = readings.join(days, "day", "left_semi").where(F.col("scadavalue").isNotNull())
         last = valued.groupBy("duid", "day").agg(F.max(F.struct("settlementdate", "scadavalue"))["scadavalue"].alias("last_mw"))
+        finish_replacement(spark, last_path, "day")
         replace_partitions(spark, last.select("duid", "last_mw", "day").hint("rebalance", "day"), last_path, "day")
 
         order = Window.partitionBy("duid").orderBy("day")  # one row per unit and day

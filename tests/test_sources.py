@@ -257,3 +257,23 @@ def test_plan_pages_stop_at_gap_failure_or_empty(spark):
     got = sorted((r.retailer, r.page, r.pos, r.plan.planId) for r in explode_plan_pages(df).collect())
     assert got == [("fails", 1, 1, "f"), ("gap", 1, 1, "a"), ("gap", 2, 1, "b"), ("gap", 2, 2, "c"),
                    ("retried", 1, 1, "h")]
+
+
+def test_an_archive_keeps_its_months_when_a_merge_stops_halfway(spark, tmp_path, monkeypatch):
+    from gridlens.plans.jobs import fold_into_archive
+    from gridlens.sources import sinks
+
+    path = f"{tmp_path}/archive"
+    fold = lambda *rows: fold_into_archive(spark, spark.createDataFrame(rows, "t timestamp_ntz, price double"), path, ["t"], "t")
+    may, june, late = dt.datetime(2025, 5, 1), dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2)
+    fold((may, 1.0), (june, 2.0))
+
+    def stop(rows, target, partition_col):
+        os.rename(f"{target}/month=2025-06", f"{tmp_path}/lost")  # the old month is gone, the new one not there yet
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_put_partitions", stop)
+        with pytest.raises(InterruptedError):
+            fold((late, 3.0))
+    assert sorted(map(tuple, fold((may, 4.0)).collect())) == [(may, 4.0), (june, 2.0), (late, 3.0)]
