@@ -50,13 +50,11 @@ def ingest_increments(
 
     The archive is Parquet partitioned by the month of ``time_col``.  Pass the
     same ``checkpoint_path`` on every run so each file is taken once; rerunning
-    after a stop resumes where the last committed batch ended.
+    after a stop resumes where the last committed batch ended.  ``glob`` picks
+    entries of ``source_dir`` by name: single files, or folders with all their files.
     """
     cols = [f.name for f in schema.fields]
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source_dir)
+    stream = spark.readStream.schema(schema).parquet(f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().withColumn("month", F.date_format(time_col, "yyyy-MM"))
@@ -74,6 +72,9 @@ def ingest_increments(
 
 
 def read_archive(spark: SparkSession, archive_path: str, schema: T.StructType) -> DataFrame:
+    """Every row of the archive; none before the first file has arrived."""
+    if not path_exists(spark, archive_path):
+        return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
     full = T.StructType([*schema.fields, T.StructField("month", T.StringType())])
     return spark.read.schema(full).parquet(archive_path).select(*cols)

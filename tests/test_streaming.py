@@ -33,6 +33,17 @@ def test_fold_is_a_set_union_and_replay_safe(spark, tmp_path):
     assert _rows(ingest_increments(spark, str(src / "*"), archive, str(tmp_path / "ckpt2"), SCHEMA)) == expected
 
 
+def test_tables_landed_as_folders_are_folded_too(spark, tmp_path):
+    row = (dt.datetime(2025, 6, 1, 0, 5), "NSW1", 0, 50.0, 7000.0)
+    fold = lambda: _rows(ingest_increments(
+        spark, str(tmp_path / "landed"), str(tmp_path / "archive"), str(tmp_path / "progress"), SCHEMA, glob="region_dispatch*.parquet"))
+    other = spark.createDataFrame([("x",)], "name string")
+    other.write.parquet(str(tmp_path / "landed" / "other.parquet"))
+    assert fold() == []
+    spark.createDataFrame([row], SCHEMA).write.parquet(str(tmp_path / "landed" / "region_dispatch.parquet"))
+    assert fold() == [row]
+
+
 def test_generation_mix_counts_late_and_revised_readings_once(spark, tmp_path):
     scada = SCHEMAS["unit_scada"]
     row = lambda time, unit, value: tuple({"settlementdate": time, "duid": unit, "scadavalue": value}[f.name] for f in scada.fields)
