@@ -20,7 +20,7 @@ def latest_unit_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ramp_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-to-row ramp in MW per minute, split into up and down."""
-    return X.ramp_rates(_readings(spark, base_dir))
+    return X.ramp_rates(X.daily_readings(read_table(spark, base_dir, "unit_scada")))
 
 
 def unit_ramp_profile(spark: SparkSession, base_dir: str) -> DataFrame:
