@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.sources.sinks import finish_replacement, replace_partitions
+from gridlens.sources.sinks import finish_replacement, read_partitions, replace_partitions
 from gridlens.sources.tables import SCHEMAS
 from gridlens.streaming.generation import READINGS_SCHEMA, merge_readings
 
@@ -46,8 +46,7 @@ def follow_outages(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = merge_readings(spark, batch.join(units.select("duid"), "duid", "left_semi"), readings_path)
-        readings = spark.read.schema(READINGS_SCHEMA).parquet(readings_path)
-        valued = readings.join(days, "day", "left_semi").where(F.col("scadavalue").isNotNull())
+        valued = read_partitions(spark, readings_path, READINGS_SCHEMA, "day", days).where(F.col("scadavalue").isNotNull())
         last = valued.groupBy("duid", "day").agg(F.max(F.struct("settlementdate", "scadavalue"))["scadavalue"].alias("last_mw"))
         finish_replacement(spark, last_path, "day")
         replace_partitions(spark, last.select("duid", "last_mw", "day").hint("rebalance", "day"), last_path, "day")
@@ -55,11 +54,14 @@ def follow_outages(
         order = Window.partitionBy("duid").orderBy("day")  # one row per unit and day
         ends = spark.read.schema(LAST_SCHEMA).parquet(last_path)
         ends = ends.withColumn("before_mw", F.lag("last_mw").over(order)).withColumn("next_day", F.lead("day").over(order))
-        following = ends.join(days, "day", "left_semi").where(F.col("next_day").isNotNull()).select(F.col("next_day").alias("day"))
-        changed = days.union(following).distinct()
-        events = outage_events(readings.join(changed, "day", "left_semi"), ends.select("duid", "day", "before_mw"), low_mw)
+        touched = spark.createDataFrame([(day,) for day in days], "day date")
+        following = ends.join(F.broadcast(touched), "day", "left_semi").where(F.col("next_day").isNotNull()).select("next_day").distinct()
+        changed = sorted({*days, *(row.next_day for row in following.collect())})
+        readings = read_partitions(spark, readings_path, READINGS_SCHEMA, "day", changed)
+        events = outage_events(readings, ends.select("duid", "day", "before_mw"), low_mw)
         # An empty row per day replaces the alerts of a day that has none any more.
-        blank = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields[:-1]], "day")
+        blank = spark.createDataFrame([(day,) for day in changed], "day date").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields[:-1]], "day")
         replace_partitions(spark, events.union(blank).hint("rebalance", "day"), alerts_path, "day")
 
     stream = spark.readStream.schema(SCHEMAS["unit_scada"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)

@@ -1,4 +1,4 @@
-"""Work on large tables is dealt over all shuffle partitions."""
+"""Work on large tables is dealt over all shuffle partitions, and streams read only the days that a batch touches."""
 
 import datetime as dt
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import dispatch as D
 from gridlens.operators import fleet, flexibility
 from gridlens.sources.tables import SCHEMAS
+from gridlens.streaming.generation import follow_generation
 
 AT = dt.datetime(2025, 6, 1, 10, 0)
 
@@ -47,3 +48,13 @@ def test_ownership_sums_telemetry_before_joining_it(spark):
     owners = fleet.ownership(register, _table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=6.0))
     assert "LeftSemi" not in owners._jdf.queryExecution().optimizedPlan().toString()
     assert owners.select("energy_mwh", F.col("n_units")).collect() == [(6.0, 1)]
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
+    untouched = tmp_path / "state" / "readings" / "day=2020-01-01"
+    untouched.mkdir(parents=True)
+    (untouched / "part-0.parquet").write_bytes(b"not a table")  # made up for the test: reading it would fail
+    _table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=6.0).write.parquet(str(tmp_path / "landed" / "first"))
+    units = spark.createDataFrame([("A1", "NSW1", "Coal")], "duid string, regionid string, fuel_type string")
+    mix = follow_generation(spark, str(tmp_path / "landed" / "*"), units, str(tmp_path / "state"))
+    assert mix.collect() == [(AT - dt.timedelta(hours=1), "NSW", "Coal", 6.0, 1)]
