@@ -9,29 +9,46 @@ from gridlens.functions.calendar import interval_day, minus_minutes
 from gridlens.functions.numeric import exact, no_nan
 from gridlens.operators.dispatch import effective_dispatch, flag_offline
 from gridlens.operators.prices import MARKET
-from gridlens.operators.sequences import islands, sequence_context
+from gridlens.operators.sequences import islands, numbered_runs, sequence_context
 from gridlens.session import materialize
 
 MEASURES = ("initialmw", "totalcleared", "availability")
 INTERVALS_PER_DAY = 288
 
 
+def outage_years(dispatch: DataFrame, units: DataFrame, low_mw: Column | float = 4.0) -> DataFrame:
+    """``duid, year, run, first, last, n_rows``: each outage's intervals per year, and a row with a null ``run`` for a unit's others.
+
+    ``units`` has ``duid`` and the columns of ``low_mw``, the output below which a unit counts as offline.  All that is asked
+    about outages and years follows from these few rows, so the dispatch history is put in order only once.
+    """
+    limits = units.select("duid", (low_mw if isinstance(low_mw, Column) else F.lit(low_mw)).alias("low_mw"))
+    rows = effective_dispatch(dispatch).join(limits, "duid").groupBy(
+        "duid", "low_mw", "settlementdate").agg(*[F.max(no_nan(m)).alias(m) for m in MEASURES])
+    flags = flag_offline(rows, low_mw=F.col("low_mw"))
+    runs = numbered_runs(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"))
+    return materialize(runs.groupBy("duid", F.year(minus_minutes("settlementdate", 1)).alias("year"), F.col("_run").alias("run")).agg(
+        F.min("settlementdate").alias("first"), F.max("settlementdate").alias("last"), F.count(F.lit(1)).alias("n_rows")))
+
+
+def whole_outages(years: DataFrame) -> DataFrame:
+    """``duid, first, last, n_rows`` of every outage in :func:`outage_years`, over all its years."""
+    return years.where(F.col("run").isNotNull()).groupBy("duid", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows")).drop("run")
+
+
 def station_reliability(dispatch: DataFrame, units: DataFrame, low_mw: Column) -> DataFrame:
     """Outages begun, days offline, share of time offline and longest outage per station and year.
 
     ``units`` has ``duid, stationid, region``; ``low_mw`` is the output below which a unit counts as offline, as an
     expression over those columns.  An outage belongs to the year it begins in, with its whole length.
     """
-    limits = units.select("duid", "stationid", low_mw.alias("low_mw"))
-    rows = effective_dispatch(dispatch).join(limits.select("duid", "low_mw"), "duid").groupBy(
-        "duid", "low_mw", "settlementdate").agg(*[F.max(no_nan(m)).alias(m) for m in MEASURES])
-    flags = flag_offline(rows, low_mw=F.col("low_mw"))
-    outages = islands(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"), "settlementdate")
-    begun = outages.join(limits, "duid").groupBy("stationid", F.year(minus_minutes("first", 1)).alias("year")).agg(
+    spans = outage_years(dispatch, units, low_mw)
+    stations = units.select("duid", "stationid")
+    begun = whole_outages(spans).join(stations, "duid").groupBy("stationid", F.year(minus_minutes("first", 1)).alias("year")).agg(
         F.count(F.lit(1)).alias("n_outages"), F.max("n_rows").alias("_longest"))
-    years = flags.groupBy("duid", F.year(minus_minutes("settlementdate", 1)).alias("year")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if("offline").alias("_offline"))
-    years = years.join(limits, "duid").groupBy("stationid", "year").agg(F.sum("_rows").alias("_rows"), F.sum("_offline").alias("_offline"))
+    years = spans.join(stations, "duid").groupBy("stationid", "year").agg(
+        F.sum("n_rows").alias("_rows"), F.sum(F.when(F.col("run").isNotNull(), F.col("n_rows")).otherwise(0)).alias("_offline"))
     same = years["stationid"].eqNullSafe(begun["stationid"]) & (years["year"] == begun["year"])
     return years.join(begun, same, "left").select(
         years["stationid"], years["year"], F.coalesce("n_outages", F.lit(0)).alias("n_outages"),

@@ -1,12 +1,13 @@
 """Work on large tables is dealt over all shuffle partitions, and streams read only the days that a batch touches."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators import dispatch as D
-from gridlens.operators import fleet, flexibility
+from gridlens.operators import fleet, flexibility, sequences
 from gridlens.sources.tables import SCHEMAS
 from gridlens.streaming.generation import follow_generation
 
@@ -58,3 +59,22 @@ def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     units = spark.createDataFrame([("A1", "NSW1", "Coal")], "duid string, regionid string, fuel_type string")
     mix = follow_generation(spark, str(tmp_path / "landed" / "*"), units, str(tmp_path / "state"))
     assert mix.collect() == [(AT - dt.timedelta(hours=1), "NSW", "Coal", 6.0, 1)]
+
+
+@pytest.fixture
+def landed(spark, tmp_path, monkeypatch):
+    """A reader of one-row tables from files, which are large beside the bytes that one task is given."""
+    monkeypatch.setattr(sequences, "TASK_BYTES", 50)
+
+    def read(table):
+        table.write.parquet(path := str(tmp_path / uuid.uuid4().hex))
+        return spark.read.schema(table.schema).parquet(path)
+
+    return read
+
+
+def test_larger_dispatch_tables_get_more_tasks(spark, landed):
+    least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = D.effective_dispatch(landed(_dispatch(spark)))
+    assert rows.rdd.getNumPartitions() > least
+    assert D.flag_offline(rows).rdd.getNumPartitions() > least

@@ -16,7 +16,7 @@ from gridlens.operators.components import connected_components
 from gridlens.operators.dispatch import offers_in_force
 from gridlens.operators.plan_history import plan_changes
 from gridlens.operators.prices import price_quantiles, price_summaries
-from gridlens.operators.reliability import peak_outages
+from gridlens.operators.reliability import outage_years, peak_outages, whole_outages
 from gridlens.plans import jobs, outages, reliability
 from gridlens.streaming.alerts import follow_outages
 from tests.conftest import ts
@@ -111,6 +111,16 @@ def test_peak_outages_count_every_interval(spark):
     assert {(r.region, r.year): (r.peak_mw, r.peak_at, r.n_units) for r in found} == best
 
 
+def test_outages_are_cut_at_the_turn_of_the_year_and_joined_again(spark):
+    at = lambda minutes: dt.datetime(2025, 1, 1) + dt.timedelta(minutes=minutes)
+    rows = [(at(m), "A", 0, mw, 50.0, 50.0) for m, mw in ((-10, 50.0), (-5, 1.0), (0, 1.0), (5, 1.0), (10, 50.0), (15, 50.0))]
+    dispatch = spark.createDataFrame(rows, "settlementdate timestamp_ntz, duid string, intervention long, initialmw double, totalcleared double, availability double")
+    years = outage_years(dispatch, spark.createDataFrame([("A",)], "duid string"))
+    found = {(r.year, r.run is not None): (r["first"], r["last"], r.n_rows) for r in years.collect()}
+    assert found == {(2024, False): (at(-10), at(-10), 1), (2024, True): (at(-5), at(0), 2), (2025, True): (at(5), at(5), 1), (2025, False): (at(10), at(15), 2)}
+    assert whole_outages(years).collect() == [("A", at(-5), at(5), 3)]
+
+
 def test_price_ranks_stay_within_a_hundredth(spark):
     rng = random.Random(1)
     rows = [(dt.datetime(2024, 12, 1) + dt.timedelta(minutes=5 * i), "NSW", round(rng.lognormvariate(4, 1), 1) if i % 9 else -20.0) for i in range(1, 20_000)]
