@@ -9,7 +9,7 @@ from gridlens.functions.calendar import interval_day, minus_minutes
 from gridlens.functions.numeric import exact, no_nan
 from gridlens.operators.dispatch import effective_dispatch, flag_offline
 from gridlens.operators.prices import MARKET
-from gridlens.operators.sequences import islands, numbered_runs, sequence_context
+from gridlens.operators.sequences import numbered_runs, sequence_context
 from gridlens.session import materialize
 
 MEASURES = ("initialmw", "totalcleared", "availability")
@@ -82,13 +82,11 @@ def peak_outages(dispatch: DataFrame, units: DataFrame) -> DataFrame:
     rises when an outage begins, so it is summed up over the beginnings and ends of outages, not over all intervals; every
     year also gets an event at its first interval for outages that last over the turn of the year.
     """
-    rows = effective_dispatch(dispatch).join(units.select("duid"), "duid", "left_semi").groupBy(
-        "duid", "settlementdate").agg(*[F.max(no_nan(m)).alias(m) for m in MEASURES])
-    flags = materialize(flag_offline(rows))
-    outages = islands(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"), "settlementdate")
+    spans = outage_years(dispatch, units)
+    outages = whole_outages(spans)
     regions = F.explode(F.array("region", F.lit(MARKET))).alias("region")
     year = lambda time: F.year(minus_minutes(time, 1)).alias("year")
-    years = flags.groupBy("duid", year("settlementdate")).agg(F.min("settlementdate").alias("_first")).join(units, "duid")
+    years = spans.groupBy("duid", "year").agg(F.min("first").alias("_first")).join(units, "duid")
     opening = years.groupBy("year").agg(F.min("_first").alias("time"))
     years = years.select(regions, "year").distinct().join(opening, "year")
 
