@@ -78,3 +78,8 @@ def test_larger_dispatch_tables_get_more_tasks(spark, landed):
     rows = D.effective_dispatch(landed(_dispatch(spark)))
     assert rows.rdd.getNumPartitions() > least
     assert D.flag_offline(rows).rdd.getNumPartitions() > least
+
+
+def test_larger_telemetry_gets_more_tasks_for_ramps(spark, landed):
+    readings = flexibility.daily_readings(landed(_table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=1.0)))
+    assert flexibility.ramp_rates(readings).rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
