@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import dispatch as D
 from gridlens.operators import fleet, flexibility, sequences
 from gridlens.sources.tables import SCHEMAS
+from gridlens.streaming.alerts import follow_outages
 from gridlens.streaming.generation import follow_generation
 
 AT = dt.datetime(2025, 6, 1, 10, 0)
@@ -83,3 +84,15 @@ def test_larger_dispatch_tables_get_more_tasks(spark, landed):
 def test_larger_telemetry_gets_more_tasks_for_ramps(spark, landed):
     readings = flexibility.daily_readings(landed(_table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=1.0)))
     assert flexibility.ramp_rates(readings).rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_later_batch_leaves_kept_readings_as_they_are(spark, tmp_path):
+    units = spark.createDataFrame([("A1", "Unit 1", "NSW")], "duid string, name string, region string")
+    found = []
+    for number, mw in enumerate((6.0, 1.0)):
+        time = AT + dt.timedelta(minutes=5 * number)
+        _table(spark, "unit_scada", settlementdate=time, duid="A1", scadavalue=mw).write.parquet(str(tmp_path / "landed" / str(number)))
+        alerts = follow_outages(spark, str(tmp_path / "landed" / "*"), units, str(tmp_path / "state")).collect()
+        found.append(set((tmp_path / "state" / "readings").glob("day=*/*.parquet")))
+    assert found[0] and found[0] < found[1]
+    assert alerts == [("A1", time, "out", 6.0, "Unit 1", "NSW")]
