@@ -27,11 +27,13 @@ def half_hour_output(readings: DataFrame) -> DataFrame:
     """``duid, day, slot, mw_sum, n_readings`` of every half hour with a reading; ``slot`` counts from 0 at midnight.
 
     ``readings`` hold one row per unit and time.  A reading belongs to the half hour in which its five minutes begin.
-    Readings that are null, infinite or above a billion megawatts are left out.
+    Readings that are null, infinite or above a billion megawatts are left out.  If ``readings`` have a ``day``, it is that of
+    the half hour, and a unit's day that lies in one task stays there.
     """
     start = minus_minutes("settlementdate", 5)
+    day = F.col("day") if "day" in readings.columns else F.to_date(start)
     slot = F.hour(start) * 2 + (F.minute(start) >= 30).cast("int")
-    return readings.select("duid", F.to_date(start).alias("day"), slot.alias("slot"), F.col("scadavalue").try_cast("decimal(18,9)").alias("mw")).where(
+    return readings.select("duid", day.alias("day"), slot.alias("slot"), F.col("scadavalue").try_cast("decimal(18,9)").alias("mw")).where(
         F.col("mw").isNotNull()).groupBy("duid", "day", "slot").agg(F.sum("mw").alias("mw_sum"), F.count("mw").alias("n_readings"))
 
 

@@ -5,7 +5,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from gridlens.functions.calendar import interval_day
 from gridlens.operators import day_shapes as D
+from gridlens.operators.flexibility import daily_readings
 
 READINGS = "duid string, settlementdate timestamp_ntz, scadavalue double"
 START = dt.datetime(2025, 1, 1)
@@ -67,3 +69,10 @@ def test_shapes_fit_as_well_as_the_best_of_many_plain_runs(spark):
     spread = shapes.max(axis=1) - shapes.min(axis=1)
     assert list(spread) == sorted(spread)
     assert shares(spark, rows, parts=1) == shares(spark, rows, parts=7)
+
+
+def test_a_day_that_lies_in_one_task_stays_there(spark):
+    readings = daily_readings(spark.createDataFrame(readings_of("A", 0, np.ones(48)), READINGS), interval_day("settlementdate"))
+    half_hours = D.half_hour_output(readings)
+    assert half_hours.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.day, r.n_readings) for r in half_hours.collect()} == {(START.date(), 2)}
