@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlens.operators import dispatch as D
@@ -86,6 +87,26 @@ def test_larger_telemetry_gets_more_tasks_for_ramps(spark, landed):
     assert flexibility.ramp_rates(readings).rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_task_keeps_its_readings_in_memory_once(spark):
+    readings = flexibility.daily_readings(_table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=1.0))
+    inside = F.lag("scadavalue").over(Window.partitionBy("duid", "day").orderBy("settlementdate"))
+    plan = readings.withColumn("previous", inside)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == 1
+
+
+def test_readings_are_dealt_straight_to_files_while_tasks_can_take_more(spark, landed, monkeypatch):
+    monkeypatch.setattr(sequences, "DIRECT_TASKS", 8)
+    readings = flexibility.daily_readings(landed(_table(spark, "unit_scada", settlementdate=AT, duid="A1", scadavalue=1.0)))
+    assert readings.rdd.getNumPartitions() == 8
+
+
+def test_repeated_readings_give_the_largest_number(spark):
+    rows = [("A1", AT, value) for value in (None, float("nan"), 2.0, 7.0, 7.0)] + [("A2", AT, float("nan")), ("A2", AT, None)]
+    readings = flexibility.latest_readings(spark.createDataFrame(rows, "duid string, settlementdate timestamp_ntz, scadavalue double"))
+    assert sorted(readings.collect()) == [("A1", AT, 7.0, 5), ("A2", AT, None, 2)]
+
+
 def test_a_later_batch_leaves_kept_readings_as_they_are(spark, tmp_path):
     units = spark.createDataFrame([("A1", "Unit 1", "NSW")], "duid string, name string, region string")
     found = []
