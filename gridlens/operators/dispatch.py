Move dispatch rows once in peak_outages

Symptom: peak_outages shuffled about six times the size of the dispatch table: every row went to a task by interval to find the binding run, and again by unit and day to find outages.
Evidence: On 0.04 GB, 233 MB were written to shuffles and 434 MB read; the two moves of all rows made up 177 MB of the writing.
Fix: Only rows of the coal fleet are moved, once, by unit and day. Intervals with several runs are looked up first, and each unit gets a mark of the highest one there. Repeated rows are merged in the same sort, without hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 555 s, shuffle 2.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 231 -> 248 MB; at 6 GB of input CPU 3760 -> 2326 s, shuffle 15.82 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.44 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 802 -> 560 s, shuffle 2.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 231 -> 248 MB.

@@ -9,6 +9,7 @@ aggregation, no sort of the group).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,15 +48,40 @@ def classify_unit_states(pasa: DataFrame) -> DataFrame:
         "pasaunitstate", unit_state_type(F.col("pasaunitstate")).alias("outage_type"), "n_rows")
 
 
-def effective_dispatch(dispatch: DataFrame) -> DataFrame:
+def effective_dispatch(dispatch: DataFrame, *keys: str) -> DataFrame:
     """Rows of the binding run: the highest intervention present at each settlementdate.
 
     The window partitions by settlementdate (one interval's rows, bounded by the
     number of units), and the following ``distinct`` reuses that partitioning.
+
+    With ``keys`` it is the highest intervention of each of them, whose rows then lie in one task; rows that repeat stay.
+    """
+    w = Window.partitionBy(*keys, "settlementdate")
+    if keys:
+        w = w.orderBy(F.desc("intervention"))
+    rows = spread(dispatch, *(keys or ["settlementdate"])).withColumn("_run", F.max("intervention").over(w)).where(
+        F.col("intervention") == F.col("_run")).drop("_run")
+    return rows if keys else rows.distinct()
+
+
+def unit_dispatch(dispatch: DataFrame, units: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``duid, day, settlementdate`` and ``measures`` of the binding run: one row per interval of each of ``units``.
+
+    Of several rows the largest value counts that is neither null nor NaN.  Only rows of ``units`` are moved, and only once: a
+    unit's day lies in one task.  Another unit's row may tell which run was binding, so each unit gets a mark of the highest
+    intervention at the few intervals that have several.
     """
-    w = Window.partitionBy("settlementdate")
-    return spread(dispatch, "settlementdate").withColumn("_run", F.max("intervention").over(w)).where(
-        F.col("intervention") == F.col("_run")).drop("_run").distinct()
+    units = units.select("duid")
+    several = dispatch.groupBy("settlementdate").agg(F.max("intervention").alias("intervention"), F.min("intervention").alias("_lowest")).where(
+        F.col("intervention") > F.col("_lowest")).drop("_lowest")
+    own = dispatch.join(units, "duid", "left_semi").select("duid", "settlementdate", "intervention", *measures, F.lit(True).alias("_own"))
+    rows = own.unionByName(several.crossJoin(units), allowMissingColumns=True).withColumn("day", F.to_date("settlementdate"))
+    # The same order as in effective_dispatch, so that rows are sorted only once and need no hash table.
+    w = Window.partitionBy("duid", "day", "settlementdate").orderBy(F.desc("intervention"))
+    every = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return effective_dispatch(rows, "duid", "day").select(
+        "duid", "day", "settlementdate", *[F.max(no_nan(m)).over(every).alias(m) for m in measures],
+        F.max("_own").over(every).alias("_own"), F.row_number().over(w).alias("_n")).where(F.col("_own") & (F.col("_n") == 1)).drop("_own", "_n")
 
 
 def window_rows(dispatch: DataFrame, units: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -73,11 +99,14 @@ def dispatch_order() -> list:
 
 def flag_offline(rows: DataFrame, low_mw: float = 4.0, idle_mw: float = 20.0, lookback_rows: int = 2) -> DataFrame:
     """Offline when output < ``low_mw``, or output < ``idle_mw`` while availability + target
-    summed over this and the ``lookback_rows`` preceding rows is 0 (a NULL term makes the sum NULL)."""
+    summed over this and the ``lookback_rows`` preceding rows is 0 (a NULL term makes the sum NULL).
+
+    Rows of :func:`unit_dispatch`, which have their ``day``, are not moved again."""
     lags = list(range(1, lookback_rows + 1))
     x = rows.withColumn("_at", F.col("availability") + F.col("totalcleared")).withColumn("_one", F.lit(1))
-    ctx = sequence_context(x, ["duid"], dispatch_order(), F.to_date("settlementdate"),
-                           columns=["_at", "_one"], lags=lags)
+    dealt = "day" in rows.columns
+    ctx = sequence_context(x, ["duid"], dispatch_order(), F.col("day") if dealt else F.to_date("settlementdate"),
+                           columns=["_at", "_one"], lags=lags, dealt=dealt)
     total = F.col("_at")
     for o in lags:
         total = total + F.when(F.col(f"_one__lag{o}").isNull(), F.lit(0.0)).otherwise(F.col(f"_at__lag{o}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import interval_day, minus_minutes
 from gridlens.functions.numeric import exact, no_nan
-from gridlens.operators.dispatch import effective_dispatch, flag_offline
+from gridlens.operators.dispatch import flag_offline, unit_dispatch
 from gridlens.operators.prices import MARKET
 from gridlens.operators.sequences import numbered_runs, sequence_context
 from gridlens.session import materialize
@@ -23,9 +23,7 @@ def outage_years(dispatch: DataFrame, units: DataFrame, low_mw: Column | float =
     about outages and years follows from these few rows, so the dispatch history is put in order only once.
     """
     limits = units.select("duid", (low_mw if isinstance(low_mw, Column) else F.lit(low_mw)).alias("low_mw"))
-    rows = effective_dispatch(dispatch).join(limits, "duid").groupBy(
-        "duid", "low_mw", "settlementdate").agg(*[F.max(no_nan(m)).alias(m) for m in MEASURES])
-    flags = flag_offline(rows, low_mw=F.col("low_mw"))
+    flags = flag_offline(unit_dispatch(dispatch, units, MEASURES).join(limits, "duid"), low_mw=F.col("low_mw"))
     runs = numbered_runs(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"))
     return materialize(runs.groupBy("duid", F.year(minus_minutes("settlementdate", 1)).alias("year"), F.col("_run").alias("run")).agg(
         F.min("settlementdate").alias("first"), F.max("settlementdate").alias("last"), F.count(F.lit(1)).alias("n_rows")))

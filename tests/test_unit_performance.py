@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import trading_timestamp_text
 from gridlens.operators import notices as N
+from gridlens.operators import reliability as reliability_operators
 from gridlens.operators.capability import capability_changes, cheapest_stretches
 from gridlens.operators.components import connected_components
-from gridlens.operators.dispatch import offers_in_force
+from gridlens.operators.dispatch import offers_in_force, unit_dispatch
 from gridlens.operators.plan_history import plan_changes
 from gridlens.operators.prices import price_quantiles, price_summaries
 from gridlens.operators.reliability import outage_years, peak_outages, whole_outages
@@ -82,6 +84,30 @@ def test_last_offer_stays_in_force_over_days_without_offers(spark):
         assert found["B", time].offer_day is None
 
 
+DISPATCH = "settlementdate timestamp_ntz, duid string, intervention long, initialmw double, totalcleared double, availability double"
+
+
+def test_unit_dispatch_takes_one_row_of_the_binding_run(spark):
+    at = lambda minutes: dt.datetime(2025, 3, 1) + dt.timedelta(minutes=minutes)
+    nan = float("nan")
+    rows = [(at(0), "A", 0, 7.0, 1.0, 1.0), (at(0), "B", 1, 9.0, 1.0, 1.0),  # another unit tells that A's only row was not binding
+            (at(5), "A", 0, 8.0, 1.0, 1.0), (at(5), "A", 1, 2.0, None, nan), (at(5), "A", 1, nan, 3.0, None), (at(5), "A", 1, 2.0, None, nan),
+            (at(10), "A", 0, 5.0, 6.0, 7.0), (at(10), "A", 0, 5.0, 6.0, 7.0), (at(10), "A", None, 99.0, 99.0, 99.0),
+            (at(15), "A", None, 1.0, 1.0, 1.0), (at(20), "A", 2, None, None, None), (at(20), None, 3, 1.0, 1.0, 1.0), (at(25), "A", 2, None, nan, None)]
+    units = spark.createDataFrame([("A",), ("C",)], "duid string")
+    found = unit_dispatch(spark.createDataFrame(rows, DISPATCH), units, ["initialmw", "totalcleared", "availability"])
+    day = at(0).date()
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", day, at(5), 2.0, 3.0, None), ("A", day, at(10), 5.0, 6.0, 7.0), ("A", day, at(25), None, None, None)]
+
+
+def test_outages_order_dispatch_by_unit_and_day_only(spark, monkeypatch):
+    monkeypatch.setattr(reliability_operators, "materialize", lambda df: df)
+    years = outage_years(spark.createDataFrame([], DISPATCH), spark.createDataFrame([("A",)], "duid string"))
+    dealt = re.findall(r"RepartitionByExpression \[(.*?)\]", years._jdf.queryExecution().optimizedPlan().toString())
+    assert dealt and all(keys.startswith("duid#") for keys in dealt)
+
+
 def test_peak_outages_count_every_interval(spark):
     start, rng = dt.datetime(2024, 12, 31, 12), random.Random(8)
     units = [("A", "NSW", 100.0), ("B", "NSW", 60.5), ("C", "SA", 100.0), ("D", "SA", None)]
