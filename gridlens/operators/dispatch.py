Number outages over stretches of rows in station_reliability

Symptom: station_reliability moved every dispatch row again to number outages, twice, although a unit changes its state only a few times a day.
Evidence: On 0.04 GB, Spark's event log showed 129 MB written to shuffles and 273 MB read; 55 MB of the writing were rows being numbered, and the history was put in order for each of the two uses.
Fix: Neighbouring rows of a unit's day in the same state are first merged into one row with its length. This small table is kept, and outages are numbered over it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 552 s, shuffle 3.09 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 231 -> 248 MB; at 6 GB of input CPU 4983 -> 2406 s, shuffle 24.01 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.44 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 963 -> 649 s, shuffle 3.09 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 231 -> 248 MB.

@@ -101,17 +101,17 @@ def flag_offline(rows: DataFrame, low_mw: float = 4.0, idle_mw: float = 20.0, lo
     """Offline when output < ``low_mw``, or output < ``idle_mw`` while availability + target
     summed over this and the ``lookback_rows`` preceding rows is 0 (a NULL term makes the sum NULL).
 
-    Rows of :func:`unit_dispatch`, which have their ``day``, are not moved again."""
+    Rows of :func:`unit_dispatch` keep their ``day`` and are not moved again."""
     lags = list(range(1, lookback_rows + 1))
     x = rows.withColumn("_at", F.col("availability") + F.col("totalcleared")).withColumn("_one", F.lit(1))
     dealt = "day" in rows.columns
-    ctx = sequence_context(x, ["duid"], dispatch_order(), F.col("day") if dealt else F.to_date("settlementdate"),
+    ctx = sequence_context(x, ["duid"], dispatch_order(), "day" if dealt else F.to_date("settlementdate"),
                            columns=["_at", "_one"], lags=lags, dealt=dealt)
     total = F.col("_at")
     for o in lags:
         total = total + F.when(F.col(f"_one__lag{o}").isNull(), F.lit(0.0)).otherwise(F.col(f"_at__lag{o}"))
     offline = (F.col("initialmw") < low_mw) | ((F.col("initialmw") < idle_mw) & (total == 0))
-    return ctx.select("duid", "settlementdate", "initialmw", "totalcleared", "availability",
+    return ctx.select("duid", *(["day"] if dealt else []), "settlementdate", "initialmw", "totalcleared", "availability",
                       F.coalesce(offline, F.lit(False)).alias("offline"))
 
 

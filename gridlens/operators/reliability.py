@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import interval_day, minus_minutes
@@ -24,9 +24,24 @@ def outage_years(dispatch: DataFrame, units: DataFrame, low_mw: Column | float =
     """
     limits = units.select("duid", (low_mw if isinstance(low_mw, Column) else F.lit(low_mw)).alias("low_mw"))
     flags = flag_offline(unit_dispatch(dispatch, units, MEASURES).join(limits, "duid"), low_mw=F.col("low_mw"))
-    runs = numbered_runs(flags, ["duid"], ["settlementdate"], F.to_date("settlementdate"), F.col("offline"))
-    return materialize(runs.groupBy("duid", F.year(minus_minutes("settlementdate", 1)).alias("year"), F.col("_run").alias("run")).agg(
-        F.min("settlementdate").alias("first"), F.max("settlementdate").alias("last"), F.count(F.lit(1)).alias("n_rows")))
+    # A few rows per unit and day: kept, so that the dispatch history is not put in order again for each use.
+    runs = numbered_runs(materialize(stretches(flags)), ["duid"], ["first"], F.col("day"), F.col("offline"))
+    return materialize(runs.groupBy("duid", "year", F.col("_run").alias("run")).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows")))
+
+
+def stretches(flags: DataFrame) -> DataFrame:
+    """``duid, day, year, offline, first, last, n_rows``: neighbouring rows of a unit's day that are all offline, or all not.
+
+    ``flags`` has one row per unit and interval, with its ``day``.
+    """
+    # Rows of one stretch have the same number of rows of the other kind before them.
+    so_far = Window.partitionBy("duid", "day").orderBy("settlementdate").rowsBetween(Window.unboundedPreceding, 0)
+    others = F.when(F.col("offline"), F.count_if(~F.col("offline")).over(so_far)).otherwise(F.count_if("offline").over(so_far))
+    year = F.year(minus_minutes("settlementdate", 1))
+    return flags.select("duid", "day", year.alias("year"), "offline", "settlementdate", others.alias("_others")).groupBy(
+        "duid", "day", "year", "offline", "_others").agg(
+        F.min("settlementdate").alias("first"), F.max("settlementdate").alias("last"), F.count(F.lit(1)).alias("n_rows")).drop("_others")
 
 
 def whole_outages(years: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def sequence_context(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    bucket: Column,
+    bucket: Column | str,
     columns: Sequence[str] = (),
     lags: Sequence[int] = (),
     leads: Sequence[int] = (),
@@ -73,19 +73,22 @@ def sequence_context(
     every ``r`` in ``running`` adds ``r__cum``: the sum of ``r`` over this row and
     all earlier rows of the key (NULL counts as 0).  Also adds ``_is_first`` and ``_is_last`` (the
     key's first and last row).  ``order`` must be a total order within a key.
-    ``bucket`` is an expression monotone in ``order`` (a day of the timestamp).
+    ``bucket`` is an expression monotone in ``order`` (a day of the timestamp), or the name of a column with it; rows then
+    come out in the order of that column, and what follows need not sort them again.
     With ``dealt`` the rows of a key's bucket already lie in one task and are not spread again.
     """
     n_lag = max(lags, default=0)
     n_lead = max(leads, default=0)
-    part = [*keys, "_bucket"]
+    named = isinstance(bucket, str)
+    day = bucket if named else "_bucket"
+    part = [*keys, day]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order))
     # Everything that needs the bucket's order is computed here, in one sort of the narrow rows.
     inside = [F.row_number().over(w_in).alias("_rn")]
     inside += [F.lag(F.col(c), o).over(w_in).alias(f"_{c}__lag{o}") for c in columns for o in lags]
     inside += [F.lead(F.col(c), o).over(w_in).alias(f"_{c}__lead{o}") for c in columns for o in leads]
     inside += [F.sum(F.coalesce(F.col(r), F.lit(0))).over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_{r}__local") for r in running]
-    rows = df.withColumn("_bucket", bucket)
+    rows = df if named else df.withColumn(day, bucket)
     x = (rows if dealt else spread(rows, *part)).select("*", *inside).withColumn(
         "_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
 
@@ -101,7 +104,7 @@ def sequence_context(
         aggs.append(F.max(F.when(rn == cnt, F.col(f"_{r}__local"))).alias(f"_{r}__bucket"))
     summary = x.where((rn > cnt - max(n_lag, 1)) | (rn <= n_lead)).groupBy(*part).agg(*aggs)
 
-    w_b = Window.partitionBy(*keys).orderBy("_bucket")
+    w_b = Window.partitionBy(*keys).orderBy(day)
     ctx_cols = [*part,
                 F.coalesce(F.sum("_n").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
                 F.coalesce(F.sum("_n").over(w_b.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after")]

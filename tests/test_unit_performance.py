@@ -108,6 +108,16 @@ def test_outages_order_dispatch_by_unit_and_day_only(spark, monkeypatch):
     assert dealt and all(keys.startswith("duid#") for keys in dealt)
 
 
+def test_outages_are_numbered_over_stretches_of_rows(spark, monkeypatch):
+    numbered, numbered_runs = [], reliability_operators.numbered_runs
+    monkeypatch.setattr(reliability_operators, "numbered_runs", lambda df, *args: numbered.append(df) or numbered_runs(df, *args))
+    start = dt.datetime(2025, 3, 1, 0, 5)
+    rows = [(start + dt.timedelta(minutes=5 * i), "A", 0, 1.0 if 100 <= i < 400 else 50.0, 50.0, 50.0) for i in range(500)]
+    years = outage_years(spark.createDataFrame(rows, DISPATCH), spark.createDataFrame([("A",)], "duid string"))
+    assert whole_outages(years).collect() == [("A", rows[100][0], rows[399][0], 300)]
+    assert numbered[0].count() == 4  # running and offline on the first day, offline and running on the second
+
+
 def test_peak_outages_count_every_interval(spark):
     start, rng = dt.datetime(2024, 12, 31, 12), random.Random(8)
     units = [("A", "NSW", 100.0), ("B", "NSW", 60.5), ("C", "SA", 100.0), ("D", "SA", None)]
